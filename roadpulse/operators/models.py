@@ -23,10 +23,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +34,7 @@ from roadpulse.functions.calendar import micros_between
 from roadpulse.functions.features import CATEGORICAL_FEATURES, filled_event_type, hour_bin, seeded_key, sigmoid
 from roadpulse.functions.rounding import round_half_even as rhe
 from roadpulse.functions.text import OTHERS
+from roadpulse.operators import linear
 from roadpulse.operators.order_stats import exact_quantiles, rank_cutoffs
 from roadpulse.operators.scoring import LinearModels, linear_score
 
@@ -224,39 +225,33 @@ def _weighted_groups(groups: DataFrame) -> tuple[DataFrame, float]:
 
 @dataclass
 class FittedClosure:
-    encoder: Encoder
-    intercept: float
-    coefficients: list[float]
+    slots: list[tuple[str, str | None]]
+    beta: list[float]
     trained_on_n: int
 
+    @property
+    def intercept(self) -> float:
+        return self.beta[0]
+
     def coefficient_rows(self) -> list[tuple[str, str | None, float]]:
-        rows = [("intercept", None, self.intercept)]
-        rows += [(f, c, w) for (f, c), w in zip(self.encoder.slots, self.coefficients)]
-        return rows
+        return [(f, c, float(w)) for (f, c), w in zip(self.slots, self.beta)]
 
 
-def fit_closure(groups: DataFrame, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-10) -> FittedClosure:
+def fit_closure(groups: DataFrame, c: float = 1.0) -> FittedClosure:
     """Class-balanced L2 logistic regression on aggregated (features, label) rows.
 
-    Minimises 0.5|w|^2 + C sum_i s_i logloss_i with an unpenalised intercept,
-    which in Spark's scaling is regParam = 1 / (C * sum of weights)."""
+    Minimises 0.5|w|^2 + C sum_i s_i logloss_i with an unpenalised intercept
+    and balancing weights s_i = N / (2 N_k) of these rows.  The weighted loss
+    of a group equals the sum over its rows, so the optimum is the raw rows' one."""
     weighted, total = _weighted_groups(groups)
-    encoder = fit_encoder(weighted)
-    data = encoder.transform(weighted)
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="closure",
-        weightCol="_w",
-        regParam=1.0 / (c * total),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
+    pos = weighted.groupBy(*CATEGORICAL_FEATURES).agg(
+        F.sum(F.when(F.col("closure") == 1, F.col("_w")).otherwise(0.0)).alias("_w1"),
+        F.sum(F.when(F.col("closure") == 1, 0.0).otherwise(F.col("_w"))).alias("_w0"),
     )
-    model = lr.fit(data)
-    return FittedClosure(encoder, float(model.intercept), [float(x) for x in model.coefficients.toArray()], int(total))
+    design = linear.build_design(pos)
+    rows = linear.with_slots(pos, design).checkpoint(eager=True)
+    beta = linear.logistic_newton(rows, design.size, c=c)
+    return FittedClosure(design.slots, [float(b) for b in beta], int(total))
 
 
 def coefficient_table(spark: SparkSession, rows: list[tuple[str, str | None, float]], decimals: int = 5) -> DataFrame:
@@ -343,45 +338,52 @@ def auc_value(scored: DataFrame, **kw) -> float | None:
 
 @dataclass
 class FittedDuration:
-    encoder: Encoder
-    model: object
-    intercept: float
-    coefficients: list[float]
+    slots: list[tuple[str, str | None]]
+    beta: list[float]
     trained_on_n: int
 
+    @property
+    def intercept(self) -> float:
+        return self.beta[0]
+
+    @property
+    def closure_weight(self) -> float:
+        return self.beta[-1]
+
     def coefficient_rows(self) -> list[tuple[str, str | None, float]]:
-        rows = [("intercept", None, self.intercept)]
-        rows += [(f, c, w) for (f, c), w in zip(self.encoder.slots, self.coefficients)]
-        return rows
+        return [(f, c, float(w)) for (f, c), w in zip(self.slots, self.beta)]
 
 
 def fit_duration(rows: DataFrame, alpha: float = 2.0) -> FittedDuration:
-    """Ridge regression of log duration: minimises sum (y - b - xw)^2 + alpha |w|^2.
-
-    Spark's normal-equation solver standardises the label internally, which
-    in the original scale makes its penalty regParam * n / std(y); hence
-    regParam = alpha * std_pop(y) / n."""
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("log_duration").alias("sd")).collect()[0]
-    n, sd = int(stats["n"]), float(stats["sd"] or 0.0)
-    if n == 0:
-        raise ValueError("no rows with a usable duration to fit the duration model")
-    encoder = fit_encoder(rows, with_closure=True)
-    data = encode(encoder, rows)
-    lr = LinearRegression(
-        featuresCol="features",
-        labelCol="log_duration",
-        solver="normal",
-        regParam=alpha * sd / n if sd > 0 else 0.0,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
+    """Ridge regression of log duration on the one-hot features and the closure
+    flag: minimises sum (y - b - xw)^2 + alpha |w|^2 through the normal
+    equations, built from rows aggregated by feature combination."""
+    groups = rows.groupBy(*CATEGORICAL_FEATURES, "closure").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("log_duration").alias("_sy")
     )
-    model = lr.fit(data)
-    return FittedDuration(encoder, model, float(model.intercept), [float(x) for x in model.coefficients.toArray()], n)
+    n = groups.agg(F.sum("_n")).collect()[0][0]
+    if not n:
+        raise ValueError("no rows with a usable duration to fit the duration model")
+    design = linear.build_design(groups, flags=("closure",))
+    slotted = linear.with_slots(groups, design, flags=("closure",)).checkpoint(eager=True)
+    beta = linear.ridge_normal_equations(slotted, design.size, alpha)
+    return FittedDuration(design.slots, [float(b) for b in beta], int(n))
 
 
 def predict_duration(fitted: FittedDuration, rows: DataFrame) -> DataFrame:
-    return fitted.model.transform(encode(fitted.encoder, rows)).withColumnRenamed("prediction", "_pred")
+    """Add ``_pred``: the fitted log duration of each row (unrounded weights)."""
+    spark = rows.sparkSession
+    models = as_linear_models(spark, duration_rows_=fitted.coefficient_rows())
+    scored = linear_score(
+        rows.withColumnRenamed("hour_bin", "_hour_bin")
+        .withColumnRenamed("event_type", "_event_type")
+        .withColumn("_closed", F.col("closure") == 1),
+        models,
+        "duration",
+        "_pred",
+        closure_col="_closed",
+    )
+    return scored.withColumnRenamed("_hour_bin", "hour_bin").withColumnRenamed("_event_type", "event_type").drop("_closed")
 
 
 def regression_metrics(predicted: DataFrame, pred_col: str = "_pred") -> dict:
@@ -406,6 +408,7 @@ def regression_metrics(predicted: DataFrame, pred_col: str = "_pred") -> dict:
 
 
 def residual_std(fitted: FittedDuration, rows: DataFrame) -> float:
+    """Population standard deviation of the in-sample log residuals."""
     return float(regression_metrics(predict_duration(fitted, rows))["residual_std"])
 
 

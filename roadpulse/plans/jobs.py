@@ -221,7 +221,7 @@ def _write_training(spark: SparkSession, result: TR.TrainingResult, bundle_dir:
     closure = {"intercept": round(result.closure.intercept, 5)}
     duration = {
         "intercept": round(result.duration.intercept, 5),
-        "closure": round(result.duration.coefficients[-1], 5),
+        "closure": round(result.duration.closure_weight, 5),
         "residual_std": round(result.residual_std, 4),
     }
     trained = {"closure": result.closure.trained_on_n, "duration": result.duration.trained_on_n}
