@@ -38,7 +38,7 @@ def _coordinate(c):
     return F.when(c.isNull() | F.isnan(c) | (c == F.lit(0.0)), F.lit(None).cast("double")).otherwise(c)
 
 
-def clean_incidents(store: DataFrame) -> DataFrame:
+def clean_incidents(store: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalise one row per incident; no row is dropped.
 
     Cause: null to 'others', white space stripped, any casing of 'debris'
@@ -72,6 +72,7 @@ def clean_incidents(store: DataFrame) -> DataFrame:
         cal.utc_hour(start).alias("hour"),
         cal.utc_weekday(start).alias("weekday"),
         cal.utc_month(start).alias("month"),
+        *keep,
     )
 
 

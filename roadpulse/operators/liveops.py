@@ -19,8 +19,10 @@ def triage_rows(
     cause_plan: DataFrame,
     models: LinearModels | None,
     as_of_hour: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Band, personnel and predicted hours per incident, keeping ``is_high``.
+    """Band, personnel and predicted hours per incident, keeping ``is_high``
+    and any ``keep`` columns of the input.
 
     Band and personnel follow the known facts: high priority with closure is
     critical (10), high only is high (8), closure only moderate (6), else low
@@ -34,7 +36,7 @@ def triage_rows(
     )
     personnel = F.when(high & closed, 10).when(high, 8).when(closed, 6).otherwise(4).cast("int")
     facts = cause_plan.select("cause", "is_planned", "median_duration_hr", F.lit(True).alias("_profiled"))
-    r = clean.select("incident_id", "cause", "corridor", "is_high", "closure", "hour").join(
+    r = clean.select("incident_id", "cause", "corridor", "is_high", "closure", "hour", *keep).join(
         F.broadcast(facts), "cause", "left"
     )
     if models is not None and models.duration:
@@ -50,7 +52,7 @@ def triage_rows(
             F.col("_profiled").isNull(), F.lit(UNKNOWN_CAUSE_HOURS)
         ).otherwise(F.col("median_duration_hr") * F.when(closed, F.lit(CLOSED_FACTOR)).otherwise(F.lit(1.0)))
     return r.select(
-        "incident_id", band.alias("band"), personnel.alias("personnel"), predicted.alias("predicted_hours"), "is_high"
+        "incident_id", band.alias("band"), personnel.alias("personnel"), predicted.alias("predicted_hours"), "is_high", *keep
     )
 
 

@@ -25,9 +25,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a Parquet folder or file of table ``name`` as a stream with its fixed schema."""
+    """Read Parquet files of table ``name`` as a stream with its fixed schema.
+
+    ``path`` is a folder of files, or a single file, which is streamed from its
+    folder with a file-name filter (file sources watch folders)."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, file_name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(folder)

@@ -1,0 +1,36 @@
+"""Per-incident state for streaming feed totals.
+
+The function runs inside Python workers; the module imports nothing from this
+package and is shipped by value, so executors need no installed copy of it.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+COLUMNS = ["incidents", "high_priority", "high_or_critical", "total_personnel"]
+
+
+def version_delta(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the latest version (by ``ts``) of one incident and emit how the feed
+    totals change: a first version adds itself, a newer one replaces the stored
+    contribution, an older or equal one changes nothing."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.loc[rows["ts"].idxmax()]
+    current = (int(newest["ts"]), int(newest["high"]), int(newest["hoc"]), int(newest["personnel"]))
+    if state.exists:
+        ts, high, hoc, personnel = state.get
+        if current[0] <= ts:
+            return
+        delta = (0, current[1] - high, current[2] - hoc, current[3] - personnel)
+    else:
+        delta = (1, current[1], current[2], current[3])
+    state.update(current)
+    yield pd.DataFrame([delta], columns=COLUMNS)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
