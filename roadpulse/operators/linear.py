@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.features import CATEGORICAL_FEATURES
+from roadpulse.session import materialize
 
 
 @dataclass
@@ -50,7 +51,7 @@ def build_design(rows: DataFrame, flags: tuple[str, ...] = ()) -> Design:
     order = {f: i for i, f in enumerate(CATEGORICAL_FEATURES)}
     feature_rank = F.create_map(*[x for f, i in order.items() for x in (F.lit(f), F.lit(i))])
     w = Window.orderBy(feature_rank[F.col("feature")], F.col("category"))
-    vocab = levels.withColumn("slot", F.row_number().over(w).cast("int")).checkpoint(eager=True)
+    vocab = materialize(levels.withColumn("slot", F.row_number().over(w).cast("int")), "design")
     listed = sorted(((r["slot"], r["feature"], r["category"]) for r in vocab.collect()))
     slots: list[tuple[str, str | None]] = [("intercept", None)] + [(f, c) for _, f, c in listed]
     for flag in flags:

@@ -37,6 +37,7 @@ from roadpulse.functions.text import OTHERS
 from roadpulse.operators import linear
 from roadpulse.operators.order_stats import exact_quantiles, rank_cutoffs
 from roadpulse.operators.scoring import LinearModels, linear_score
+from roadpulse.session import materialize
 
 MIN_CAUSE_ROWS = 10
 MIN_TRAIN_HOURS = 0.02
@@ -249,7 +250,7 @@ def fit_closure(groups: DataFrame, c: float = 1.0) -> FittedClosure:
         F.sum(F.when(F.col("closure") == 1, 0.0).otherwise(F.col("_w"))).alias("_w0"),
     )
     design = linear.build_design(pos)
-    rows = linear.with_slots(pos, design).checkpoint(eager=True)
+    rows = materialize(linear.with_slots(pos, design), "closure-design")
     beta = linear.logistic_newton(rows, design.size, c=c)
     return FittedClosure(design.slots, [float(b) for b in beta], int(total))
 
@@ -365,7 +366,7 @@ def fit_duration(rows: DataFrame, alpha: float = 2.0) -> FittedDuration:
     if not n:
         raise ValueError("no rows with a usable duration to fit the duration model")
     design = linear.build_design(groups, flags=("closure",))
-    slotted = linear.with_slots(groups, design, flags=("closure",)).checkpoint(eager=True)
+    slotted = materialize(linear.with_slots(groups, design, flags=("closure",)), "duration-design")
     beta = linear.ridge_normal_equations(slotted, design.size, alpha)
     return FittedDuration(design.slots, [float(b) for b in beta], int(n))
 

@@ -3,8 +3,9 @@
 ``kth_smallest`` finds exact k-th smallest keys per group by radix refinement:
 each pass counts rows per (group, next digit of the key) with map-side partial
 aggregation, so a group holding a third of all rows costs no more than any
-other, and only a few bounded count tables ever leave the executors.  A 63-bit
-key needs four passes of 16 bits; durations in microseconds need three.
+other, and only bounded count tables are ever ordered.  Durations in
+microseconds (38 bits) need two passes of 19-bit digits, 63-bit hash keys three
+of 21 bits; group sizes come from the first pass.
 
 ``exact_quantiles`` builds linear-interpolated percentiles on top of it, and
 ``rank_cutoffs`` gives the per-stratum thresholds used by seeded splits and
@@ -22,10 +23,72 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.session import materialize
+
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate table and cut its lineage."""
-    return df.checkpoint(eager=True)
+    return materialize(df, "order-stats")
+
+
+def _digit_plan(key_bits: int) -> list[int]:
+    """Digit widths, most significant first: two passes for keys of up to 40
+    bits (durations in microseconds), three for 63-bit hash keys."""
+    passes = 2 if key_bits <= 40 else 3
+    width = -(-key_bits // passes)
+    widths = [width] * passes
+    widths[-1] = key_bits - width * (passes - 1)
+    return widths
+
+
+def _narrow(values: DataFrame, group_cols: list[str], key_col: str) -> DataFrame:
+    return values.select(*group_cols, F.col(key_col).cast("long").alias("_key")).where(F.col("_key").isNotNull())
+
+
+def _locate(counts: DataFrame, state: DataFrame, group_cols: list[str], width: int) -> DataFrame:
+    """For each target, the digit whose cumulative count reaches its remaining rank."""
+    w = Window.partitionBy(*group_cols, "_t").orderBy("_digit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _checkpointed(
+        counts.join(state, group_cols + ["_prefix"])
+        .withColumn("_cum", F.sum("_cnt").over(w))
+        .where((F.col("_cum") >= F.col("_rem")) & (F.col("_cum") - F.col("_cnt") < F.col("_rem")))
+        .select(
+            *group_cols,
+            "_t",
+            (F.col("_rem") - (F.col("_cum") - F.col("_cnt"))).alias("_rem"),
+            F.shiftleft("_prefix", width).bitwiseOR(F.col("_digit")).alias("_prefix"),
+        )
+    )
+
+
+def _radix_select(vals: DataFrame, group_cols: list[str], make_targets, key_bits: int) -> DataFrame:
+    """Run the radix passes.  ``make_targets(sizes)`` turns per-group row counts
+    (``_n``) into targets (group cols, ``_t``, ``_k``); sizes come from the
+    first pass's count table, so the values are scanned once per pass."""
+    widths = _digit_plan(key_bits)
+    shift = key_bits - widths[0]
+    first = _checkpointed(
+        vals.groupBy(*group_cols, F.shiftrightunsigned("_key", shift).alias("_digit")).agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    sizes = first.groupBy(*group_cols).agg(F.sum("_cnt").alias("_n"))
+    targets = make_targets(sizes)
+    state = targets.select(*group_cols, "_t", F.col("_k").cast("long").alias("_rem"), F.lit(0).cast("long").alias("_prefix"))
+    state = _locate(first.withColumn("_prefix", F.lit(0).cast("long")), state, group_cols, widths[0])
+    for width in widths[1:]:
+        prefix_shift, shift = shift, shift - width
+        wanted = state.select(*group_cols, "_prefix").distinct()
+        counts = (
+            vals.select(
+                *group_cols,
+                F.shiftrightunsigned("_key", prefix_shift).alias("_prefix"),
+                F.shiftrightunsigned("_key", shift).bitwiseAND(F.lit((1 << width) - 1)).alias("_digit"),
+            )
+            .join(F.broadcast(wanted), group_cols + ["_prefix"], "left_semi")
+            .groupBy(*group_cols, "_prefix", "_digit")
+            .agg(F.count(F.lit(1)).alias("_cnt"))
+        )
+        state = _locate(counts, state, group_cols, width)
+    return state.select(*group_cols, "_t", F.col("_prefix").alias("_value")), sizes
 
 
 def kth_smallest(
@@ -34,7 +97,6 @@ def kth_smallest(
     key_col: str,
     targets: DataFrame,
     key_bits: int = 63,
-    digit_bits: int = 16,
 ) -> DataFrame:
     """Exact k-th smallest key per target.
 
@@ -44,44 +106,8 @@ def kth_smallest(
     targets with ``_value``, the key of that rank (duplicates counted).
     """
     group_cols = list(group_cols)
-    vals = values.select(*group_cols, F.col(key_col).cast("long").alias("_key")).where(
-        F.col("_key").isNotNull()
-    )
-    state = targets.select(
-        *group_cols, "_t", F.col("_k").cast("long").alias("_rem"), F.lit(0).cast("long").alias("_prefix")
-    )
-    shift = key_bits
-    while shift > 0:
-        width = min(digit_bits, shift)
-        new_shift = shift - width
-        wanted = state.select(*group_cols, "_prefix").distinct()
-        counts = (
-            vals.select(
-                *group_cols,
-                F.shiftrightunsigned("_key", shift).alias("_prefix"),
-                F.shiftrightunsigned("_key", new_shift).bitwiseAND(F.lit((1 << width) - 1)).alias("_digit"),
-            )
-            .join(F.broadcast(wanted), group_cols + ["_prefix"], "left_semi")
-            .groupBy(*group_cols, "_prefix", "_digit")
-            .agg(F.count(F.lit(1)).alias("_cnt"))
-        )
-        w = Window.partitionBy(*group_cols, "_t").orderBy("_digit").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        located = (
-            counts.join(state, group_cols + ["_prefix"])
-            .withColumn("_cum", F.sum("_cnt").over(w))
-            .where((F.col("_cum") >= F.col("_rem")) & (F.col("_cum") - F.col("_cnt") < F.col("_rem")))
-            .select(
-                *group_cols,
-                "_t",
-                (F.col("_rem") - (F.col("_cum") - F.col("_cnt"))).alias("_rem"),
-                (F.shiftleft("_prefix", width).bitwiseOR(F.col("_digit"))).alias("_prefix"),
-            )
-        )
-        state = _checkpointed(located)
-        shift = new_shift
-    return state.select(*group_cols, "_t", F.col("_prefix").alias("_value"))
+    found, _ = _radix_select(_narrow(values, group_cols, key_col), group_cols, lambda sizes: targets, key_bits)
+    return found
 
 
 def exact_quantiles(
@@ -101,32 +127,31 @@ def exact_quantiles(
     ``group_cols``, ``_n`` and ``q0``, ``q1``, ... in the order of ``probs``.
     """
     group_cols = list(group_cols)
-    vals = values.select(*group_cols, F.col(key_col).cast("long").alias("_key")).where(
-        F.col("_key").isNotNull()
-    )
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = _checkpointed(sizes)
-    picks = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        picks.append(
-            F.struct(
-                F.lit(i).alias("_q"),
-                (F.floor(pos) + 1).cast("long").alias("_lo"),
-                (F.ceil(pos) + 1).cast("long").alias("_hi"),
-                (pos - F.floor(pos)).alias("_frac"),
+    plans = {}
+
+    def make_targets(sizes: DataFrame) -> DataFrame:
+        picks = []
+        for i, p in enumerate(probs):
+            pos = F.lit(float(p)) * (F.col("_n") - 1)
+            picks.append(
+                F.struct(
+                    F.lit(i).alias("_q"),
+                    (F.floor(pos) + 1).cast("long").alias("_lo"),
+                    (F.ceil(pos) + 1).cast("long").alias("_hi"),
+                    (pos - F.floor(pos)).alias("_frac"),
+                )
             )
+        plan = sizes.select(*group_cols, "_n", F.explode(F.array(*picks)).alias("_p")).select(*group_cols, "_n", "_p.*")
+        plans["plan"] = plan
+        return (
+            plan.select(*group_cols, F.col("_lo").alias("_k"))
+            .union(plan.select(*group_cols, F.col("_hi").alias("_k")))
+            .distinct()
+            .withColumn("_t", F.col("_k"))
         )
-    plan = sizes.select(*group_cols, "_n", F.explode(F.array(*picks)).alias("_p")).select(
-        *group_cols, "_n", "_p.*"
-    )
-    ranks = (
-        plan.select(*group_cols, F.col("_lo").alias("_k"))
-        .union(plan.select(*group_cols, F.col("_hi").alias("_k")))
-        .distinct()
-        .withColumn("_t", F.col("_k"))
-    )
-    found = kth_smallest(vals, group_cols, "_key", ranks, key_bits=key_bits)
+
+    found, _ = _radix_select(_narrow(values, group_cols, key_col), group_cols, make_targets, key_bits)
+    plan = plans["plan"]
     lo = found.select(*group_cols, F.col("_t").alias("_lo"), to_value(F.col("_value")).alias("_vlo"))
     hi = found.select(*group_cols, F.col("_t").alias("_hi"), to_value(F.col("_value")).alias("_vhi"))
     joined = plan.join(lo, group_cols + ["_lo"]).join(hi, group_cols + ["_hi"])
@@ -149,22 +174,28 @@ def rank_cutoffs(
     group in key order.
     """
     group_cols = list(group_cols)
-    sizes = _checkpointed(values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")))
-    wanted = sizes.select(
-        *group_cols,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("_t"), F.rint(F.lit(float(f)) * F.col("_n")).cast("long").alias("_k"))
-                    for i, f in enumerate(fractions)
-                ]
-            )
-        ).alias("_c"),
-    ).select(*group_cols, "_n", "_c._t", "_c._k")
-    found = kth_smallest(values, group_cols, key_col, wanted.where(F.col("_k") >= 1))
+    wanted = {}
+
+    def make_targets(sizes: DataFrame) -> DataFrame:
+        all_targets = sizes.select(
+            *group_cols,
+            "_n",
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("_t"), F.rint(F.lit(float(f)) * F.col("_n")).cast("long").alias("_k"))
+                        for i, f in enumerate(fractions)
+                    ]
+                )
+            ).alias("_c"),
+        ).select(*group_cols, "_n", "_c._t", "_c._k")
+        wanted["all"] = all_targets
+        return all_targets.where(F.col("_k") >= 1)
+
+    found, _ = _radix_select(_narrow(values, group_cols, key_col), group_cols, make_targets, 63)
     return (
-        wanted.join(found, group_cols + ["_t"], "left")
+        wanted["all"]
+        .join(found, group_cols + ["_t"], "left")
         .groupBy(*group_cols, "_n")
         .pivot("_t", list(range(len(fractions))))
         .agg(F.first("_value"))
@@ -195,7 +226,7 @@ def prefix_scan(
         .sortWithinPartitions(*group_cols, *order_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered, "prefix-scan")
     part_totals = ordered.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_pcnt"), *[F.sum(c).alias(f"_psum_{c}") for c in sum_cols]
     )

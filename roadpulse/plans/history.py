@@ -1,8 +1,8 @@
 """An incident history and the profile tables derived from it, built on demand.
 
 The clean incident table is the shared ancestor of every profile, so it is
-computed once and checkpointed to the shared checkpoint folder; each profile
-table is small and is materialised the same way when first used.  Scoring jobs
+computed once and written as Parquet under the shared checkpoint folder; each
+profile table is small and is materialised the same way when first used.  Scoring jobs
 then join requests against these materialised tables instead of re-running
 the incident scan for each of them.
 """
@@ -25,24 +25,23 @@ from roadpulse.operators.scoring import (
     corridor_plan_table,
     load_models,
 )
-from roadpulse.session import checkpoint_root
+from roadpulse.session import materialize
 from roadpulse.sources.store import latest_versions
 from roadpulse.sources.tables import read_table
 
 
 def keep(df: DataFrame) -> DataFrame:
     """Materialise a derived table in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "history")
 
 
 class IncidentHistory:
     """Profiles of one incident history (the clean incident table)."""
 
-    def __init__(self, spark: SparkSession, clean: DataFrame, materialize: bool = True):
+    def __init__(self, spark: SparkSession, clean: DataFrame, persist: bool = True):
         self.spark = spark
-        self._materialize = materialize
-        self.clean = keep(clean) if materialize else clean
+        self._persist = persist
+        self.clean = keep(clean) if persist else clean
 
     @classmethod
     def from_store(cls, spark: SparkSession, store: DataFrame) -> IncidentHistory:
@@ -54,7 +53,7 @@ class IncidentHistory:
         return cls.from_store(spark, latest_versions(read_table(spark, folder, "raw_incidents")))
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return keep(df) if self._materialize else df
+        return keep(df) if self._persist else df
 
     @cached_property
     def cause_labels(self) -> DataFrame:
