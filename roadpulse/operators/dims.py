@@ -1,0 +1,21 @@
+"""Broadcast joins behind a size check.
+
+A join between history-sized rows and a dimension table (one row per cause,
+corridor, vocabulary level or target) broadcasts the dimension only after
+counting its rows.  Callers pass materialised dimensions, so the count is
+cheap; past the limit the join is left to Spark, which plans a shuffle join
+or converts it at run time (AQE) from the measured sizes.  Joins between two
+small aggregates carry no hint at all.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint if it holds at most ``limit`` rows."""
+    return F.broadcast(df) if df.count() <= limit else df

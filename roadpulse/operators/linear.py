@@ -68,7 +68,7 @@ def with_slots(groups: DataFrame, design: Design, flags: tuple[str, ...] = ()) -
         lookup = design.vocabulary.where(F.col("feature") == feature).select(
             F.col("category").alias(feature), F.col("slot").alias(name)
         )
-        df = df.join(F.broadcast(lookup), feature, "left")
+        df = df.join(lookup, feature, "left")
         parts.append(F.when(F.col(name).isNotNull(), F.array(F.col(name))).otherwise(F.array().cast("array<int>")))
     base = design.size - len(flags)
     for k, flag in enumerate(flags):
@@ -134,3 +134,73 @@ def logistic_newton(groups: DataFrame, p: int, c: float = 1.0, tol: float = 1e-1
         if np.max(np.abs(step)) < tol:
             break
     return beta
+
+
+def logistic_newton_folds(
+    groups: DataFrame,
+    p: int,
+    class_weights: dict[int, tuple[float, float]],
+    c: float = 1.0,
+    tol: float = 1e-12,
+    max_iter: int = 100,
+) -> dict[int, np.ndarray]:
+    """Fit one weighted logistic model per fold, each on the other folds' rows.
+
+    ``groups`` has one row per feature combination with ``_slots`` and arrays
+    ``_c0s`` and ``_c1s`` of negative and positive row counts per fold (fold g
+    at index g - 1); ``class_weights[g]`` is (w0, w1) for the model that leaves
+    out fold g.  Each Newton step scores every combination under every model
+    and sums all models' gradients and Hessians in the same Spark pass, so k
+    folds cost one job per step, not k."""
+    folds = sorted(class_weights)
+    betas = {g: np.zeros(p) for g in folds}
+    penalty = np.eye(p)
+    penalty[0, 0] = 0.0
+    active = list(folds)
+    total0 = F.aggregate("_c0s", F.lit(0).cast("long"), lambda a, x: a + x)
+    total1 = F.aggregate("_c1s", F.lit(0).cast("long"), lambda a, x: a + x)
+    data = groups.select("_slots", "_c0s", "_c1s", total0.alias("_t0"), total1.alias("_t1"))
+    for _ in range(max_iter):
+        if not active:
+            break
+        coef = F.create_map(*[x for g in active for x in (F.lit(g), F.array(*[F.lit(float(b)) for b in betas[g]]))])
+        w0 = F.create_map(*[x for g in active for x in (F.lit(g), F.lit(class_weights[g][0]))])
+        w1 = F.create_map(*[x for g in active for x in (F.lit(g), F.lit(class_weights[g][1]))])
+        rows = data.select("_slots", "_c0s", "_c1s", "_t0", "_t1", F.explode(F.array(*[F.lit(g) for g in active])).alias("_m"))
+        c0 = F.col("_t0") - F.element_at("_c0s", F.col("_m"))
+        c1 = F.col("_t1") - F.element_at("_c1s", F.col("_m"))
+        z = F.aggregate(
+            F.transform("_slots", lambda i: F.element_at(coef[F.col("_m")], i + 1)), F.lit(0.0), lambda a, x: a + x
+        )
+        pw0, pw1 = c0 * w0[F.col("_m")], c1 * w1[F.col("_m")]
+        scored = (
+            rows.withColumn("_wt", pw0 + pw1)
+            .withColumn("_wp", pw1)
+            .where(F.col("_wt") > 0)
+            .withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+        )
+        resid = F.lit(c) * (F.col("_wt") * F.col("_p") - F.col("_wp"))
+        curvature = F.lit(c) * F.col("_wt") * F.col("_p") * (F.lit(1.0) - F.col("_p"))
+        marked = F.concat(F.col("_slots"), F.array(F.lit(-1)))
+        sums = (
+            scored.select("_m", curvature.alias("_pw"), resid.alias("_sv"), F.explode("_slots").alias("_i"), marked.alias("_js"))
+            .select("_m", "_pw", "_sv", "_i", F.explode("_js").alias("_j"))
+            .groupBy("_m", "_i", "_j")
+            .agg(F.sum(F.when(F.col("_j") < 0, F.col("_sv")).otherwise(F.col("_pw"))).alias("_s"))
+            .collect()
+        )
+        hess = {g: np.zeros((p, p)) for g in active}
+        grad = {g: np.zeros(p) for g in active}
+        for r in sums:
+            if r["_j"] < 0:
+                grad[r["_m"]][r["_i"]] = r["_s"]
+            else:
+                hess[r["_m"]][r["_i"], r["_j"]] = r["_s"]
+        still = []
+        for g in active:
+            step = np.linalg.solve(hess[g] + penalty, grad[g] + penalty @ betas[g])
+            betas[g] = betas[g] - step
+            if np.max(np.abs(step)) >= tol:
+                still.append(g)
+        active = still
+    return betas

@@ -35,8 +35,9 @@ from roadpulse.functions.features import CATEGORICAL_FEATURES, filled_event_type
 from roadpulse.functions.rounding import round_half_even as rhe
 from roadpulse.functions.text import OTHERS
 from roadpulse.operators import linear
+from roadpulse.operators.dims import small
 from roadpulse.operators.order_stats import exact_quantiles, rank_cutoffs
-from roadpulse.operators.scoring import LinearModels, linear_score
+from roadpulse.operators.scoring import LinearModels, linear_score, load_models
 from roadpulse.session import materialize
 
 MIN_CAUSE_ROWS = 10
@@ -57,7 +58,7 @@ def feature_rows(clean: DataFrame, min_cause_rows: int = MIN_CAUSE_ROWS) -> Data
     counts = clean.groupBy("cause").agg(F.count(F.lit(1)).alias("_cause_n"))
     hours = F.col("duration_hr")
     trainable = hours.between(MIN_TRAIN_HOURS, MAX_HOURS)
-    return clean.join(F.broadcast(counts), "cause").select(
+    return clean.join(small(materialize(counts, "cause-counts")), "cause").select(
         "incident_id",
         F.when(F.col("_cause_n") < min_cause_rows, F.lit(OTHERS)).otherwise(F.col("cause")).alias("cause"),
         "corridor",
@@ -107,7 +108,7 @@ def attach_cutoffs(rows: DataFrame, cuts: DataFrame, strata: list[str]) -> DataF
     """Join per-stratum cut keys to the rows; without strata the single row of
     cut keys is a handful of scalars and is inlined as literals."""
     if strata:
-        return rows.join(F.broadcast(cuts), strata)
+        return rows.join(small(materialize(cuts, "cutoffs")), strata)
     found = cuts.collect()
     values = found[0].asDict() if found else {c: None for c in cuts.columns}
     for name in cuts.columns:
@@ -255,6 +256,63 @@ def fit_closure(groups: DataFrame, c: float = 1.0) -> FittedClosure:
     return FittedClosure(design.slots, [float(b) for b in beta], int(total))
 
 
+def fit_closure_folds(groups: DataFrame, k: int, c: float = 1.0) -> dict[int, FittedClosure]:
+    """Closure models of k-fold cross-validation, one per left-out fold.
+
+    ``groups`` are (fold, features, label) counts.  One design over all rows
+    serves every fold: a level missing from a fold's training rows has no data
+    there, so its penalised weight is exactly 0, as for an unseen level."""
+    per = groups.groupBy("fold", "closure").agg(F.sum("_cnt").alias("_n")).collect()
+    counts = {(r["fold"], r["closure"]): r["_n"] for r in per}
+    weights = {}
+    for g in range(1, k + 1):
+        n1 = sum(v for (f, y), v in counts.items() if f != g and y == 1)
+        n0 = sum(v for (f, y), v in counts.items() if f != g and y == 0)
+        if n0 == 0 or n1 == 0:
+            raise ValueError(f"training rows of fold {g} hold a single class; a classifier cannot be fitted")
+        weights[g] = ((n0 + n1) / (2.0 * n0), (n0 + n1) / (2.0 * n1))
+    per_fold = groups.groupBy("fold", *CATEGORICAL_FEATURES).agg(
+        F.sum(F.when(F.col("closure") == 1, F.col("_cnt")).otherwise(0)).alias("_c1"),
+        F.sum(F.when(F.col("closure") == 1, 0).otherwise(F.col("_cnt"))).alias("_c0"),
+    )
+    design = linear.build_design(per_fold)
+    slotted = materialize(linear.with_slots(per_fold, design), "fold-design")
+    fold_ids = list(range(1, k + 1))
+    combined = slotted.groupBy("_slots").agg(
+        *[
+            F.array(*[F.sum(F.when(F.col("fold") == g, F.col(col)).otherwise(0)).cast("long") for g in fold_ids]).alias(f"{col}s")
+            for col in ("_c0", "_c1")
+        ]
+    )
+    betas = linear.logistic_newton_folds(materialize(combined, "fold-combos"), design.size, weights, c=c)
+    fits = {
+        g: FittedClosure(design.slots, [float(b) for b in betas[g]], int(sum(v for (f, _), v in counts.items() if f != g)))
+        for g in betas
+    }
+    return fits, slotted
+
+
+def fold_aucs(fits: dict[int, FittedClosure], slotted: DataFrame) -> dict[int, tuple[int, float | None]]:
+    """(test rows, AUC) of each fold's model on its own fold, in one pass.
+
+    ``slotted`` has ``fold``, ``_slots``, ``_c0`` and ``_c1`` in the design the
+    fits were made in."""
+    coef = F.create_map(*[x for g, f in fits.items() for x in (F.lit(g), F.array(*[F.lit(b) for b in f.beta]))])
+    z = F.aggregate(F.transform("_slots", lambda i: F.element_at(coef[F.col("fold")], i + 1)), F.lit(0.0), lambda a, x: a + x)
+    scored = slotted.select("fold", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("_s"), "_c0", "_c1")
+    per_score = scored.groupBy("fold", "_s").agg(F.sum("_c1").alias("_pos"), F.sum("_c0").alias("_neg"))
+    below = Window.partitionBy("fold").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    credit = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    rows = credit.groupBy("fold").agg(
+        (
+            F.sum(F.col("_pos").cast("double") * (F.col("_neg_below").cast("double") + F.lit(0.5) * F.col("_neg")))
+            / F.nullif(F.sum("_pos").cast("double") * F.sum("_neg").cast("double"), F.lit(0.0))
+        ).alias("auc"),
+        F.sum(F.col("_pos") + F.col("_neg")).alias("n"),
+    ).collect()
+    return {r["fold"]: (int(r["n"]), r["auc"]) for r in rows}
+
+
 def coefficient_table(spark: SparkSession, rows: list[tuple[str, str | None, float]], decimals: int = 5) -> DataFrame:
     """(feature, category, weight) rounded half to even."""
     df = spark.createDataFrame(rows, "feature string, category string, weight double")
@@ -266,8 +324,6 @@ def as_linear_models(spark: SparkSession, closure_rows=None, duration_rows_=None
     data = [("closure", f, c, float(w)) for f, c, w in (closure_rows or [])]
     data += [("duration", f, c, float(w)) for f, c, w in (duration_rows_ or [])]
     df = spark.createDataFrame(data, "model string, feature string, category string, value double")
-    from roadpulse.operators.scoring import load_models
-
     return load_models(df)
 
 

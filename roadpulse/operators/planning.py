@@ -36,7 +36,7 @@ def expected_hotspots(
     per_day = per_day.withColumn("weekday", F.weekday("date").cast("int"))
     shares = weekday_shares.select("cause", "weekday", F.col("share").alias("_share"))
     pct = cause_prof.select("cause", F.col("pct_high_priority").alias("_pct"))
-    joined = per_day.join(F.broadcast(shares), ["cause", "weekday"], "left").join(F.broadcast(pct), "cause", "left")
+    joined = per_day.join(shares, ["cause", "weekday"], "left").join(pct, "cause", "left")
     expected = F.col("rate_per_week") * F.coalesce(F.col("_share"), F.lit(1.0 / 7.0))
     return joined.select(
         "date",
@@ -55,7 +55,7 @@ def daily_outlook(expected: DataFrame, cause_prof: DataFrame, top: int = 3, min_
     picks = top_per_group(best, ["date"], [F.desc("risk"), F.asc("corridor"), F.asc("cause")], top)
     picks = picks.where(F.col("expected") > F.lit(min_expected))
     facts = cause_prof.select("cause", "label", "peak_hour", "is_planned")
-    return picks.join(F.broadcast(facts), "cause", "left").select(
+    return picks.join(facts, "cause", "left").select(
         "date", "rank", "cause", "label", "corridor", "expected", "risk", "peak_hour", "is_planned"
     )
 
@@ -70,7 +70,7 @@ def project_outlook(
     """Plan every daily pick at its cause's peak hour, scale 1, no closure; dates
     without a pick keep one row with null pick and plan columns."""
     known = bundle.cause_profile.select("cause", F.lit(True).alias("_known"))
-    requests = outlook.join(F.broadcast(known), "cause", "left").select(
+    requests = outlook.join(known, "cause", "left").select(
         F.lit(None).cast("long").alias("request_id"),
         "cause",
         "corridor",

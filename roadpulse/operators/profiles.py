@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.calendar import MICROS_PER_DAY, utc_date
 from roadpulse.functions.rounding import round_half_even as rhe
 from roadpulse.functions.text import NON_CORRIDOR, cause_label
 from roadpulse.operators.clean import duration_micros
@@ -67,8 +68,6 @@ def headline_kpis(clean: DataFrame) -> DataFrame:
     )
     median_rows = duration_quantiles(clean, [], [0.5]).collect()
     median = median_rows[0]["q0"] if median_rows else None
-    from roadpulse.functions.calendar import utc_date
-
     return totals.select(
         "total_events",
         "planned_events",
@@ -195,8 +194,6 @@ def zone_corridors(corridor_prof: DataFrame) -> DataFrame:
 
 def observation_days(clean: DataFrame) -> int | None:
     """Whole days from the first to the last start (a scalar), None without starts."""
-    from roadpulse.functions.calendar import MICROS_PER_DAY
-
     row = clean.agg(
         F.floor(
             (F.max(F.unix_micros("start_ts")) - F.min(F.unix_micros("start_ts"))) / F.lit(MICROS_PER_DAY)
@@ -228,7 +225,7 @@ def hotspot_rates(
     )
     top = ranked(pairs, [F.desc("_rate"), F.asc("corridor"), F.asc("cause")], limit)
     causes = cause_prof.select("cause", "peak_hour", "is_planned")
-    return top.join(F.broadcast(causes), "cause", "left").select(
+    return top.join(causes, "cause", "left").select(
         "rank", "corridor", "cause", "n", rhe(F.col("_rate"), 3).alias("rate_per_week"), "peak_hour", "is_planned"
     )
 

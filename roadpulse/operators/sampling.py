@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.features import seeded_key
 from roadpulse.functions.text import cause_label, short_address
+from roadpulse.operators.dims import small
 
 
 def _finite_or_zero(c):
@@ -22,7 +23,7 @@ def stratified_feed(clean: DataFrame, selectable: DataFrame, size: int = 24, see
     fields are kept: the address is shortened and coordinates default to 0.0.
     """
     pool = clean.where(F.col("address").isNotNull()).join(
-        F.broadcast(selectable.select("cause")), "cause", "left_semi"
+        small(selectable.select("cause")), "cause", "left_semi"
     )
     # Per-cause candidates: no cause ever needs more than `size` rows, so the
     # window keeps `size` per cause and Spark prunes map-side before the shuffle.
@@ -44,7 +45,7 @@ def stratified_feed(clean: DataFrame, selectable: DataFrame, size: int = 24, see
         .withColumn("_take", F.least(F.col("_take"), F.lit(size) - F.col("_before")))
         .select("cause", "_take")
     )
-    return candidates.join(F.broadcast(quotas), "cause").where(F.col("_pick") <= F.col("_take")).select(
+    return candidates.join(quotas, "cause").where(F.col("_pick") <= F.col("_take")).select(
         "incident_id",
         "cause",
         cause_label(F.col("cause")).alias("label"),

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.features import hour_bin, sigmoid
 from roadpulse.functions.rounding import clamp01, round_half_up_int
+from roadpulse.operators.dims import BROADCAST_ROW_LIMIT, small
 from roadpulse.operators.profiles import UNZONED, top_per_group
 
 # Event size labels and the scale each gives a planned event.
 SIZE_SCALES = {"Small": 0.7, "Medium": 1.0, "Large": 1.4, "Mega": 1.8}
 DEFAULT_REQUEST_HOUR = 18
 DEFAULT_SPREAD = 0.5
-BROADCAST_ROW_LIMIT = 2_000_000
 
 PLAN_COLUMNS = [
     "status",
@@ -42,15 +42,6 @@ PLAN_COLUMNS = [
 ]
 
 
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension table only when its row count is within ``limit``.
-
-    Callers pass materialised tables, so the count is cheap; beyond the limit
-    the join stays a regular shuffle join chosen by Spark.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 # ---------------------------------------------------------------- requests
 
 
@@ -98,6 +89,7 @@ class LinearModels:
     weights: DataFrame
     closure: dict
     duration: dict
+    small_levels: bool = True
 
     @property
     def complete(self) -> bool:
@@ -117,7 +109,8 @@ def load_models(weights: DataFrame) -> LinearModels:
     for r in scalars:
         params.setdefault(r["model"], {})[r["feature"]] = r["value"]
     levels = weights.where(F.col("category").isNotNull()).select("model", "feature", "category", "value")
-    return LinearModels(levels, params.get("closure", {}), params.get("duration", {}))
+    checked = levels.count() <= BROADCAST_ROW_LIMIT
+    return LinearModels(levels, params.get("closure", {}), params.get("duration", {}), checked)
 
 
 def linear_score(df: DataFrame, models: LinearModels, model: str, out: str, closure_col: str | None = None) -> DataFrame:
@@ -131,7 +124,7 @@ def linear_score(df: DataFrame, models: LinearModels, model: str, out: str, clos
         table = models.weights.where((F.col("model") == model) & (F.col("feature") == feature)).select(
             F.col("category").alias(col), F.col("value").alias(wname)
         )
-        df = df.join(F.broadcast(table), col, "left")
+        df = df.join(F.broadcast(table) if models.small_levels else table, col, "left")
         z = z + F.coalesce(F.col(wname), F.lit(0.0))
         temp.append(wname)
     if closure_col is not None:
@@ -250,7 +243,7 @@ def corridor_staging(corridor_prof: DataFrame, junction_pts: DataFrame, station_
         "_tier",
         F.when(F.col("_own").isNotNull(), F.lit(1)).when(F.col("_sib_j").isNotNull(), F.lit(2)).otherwise(F.lit(3)),
     )
-    staged = staged.join(F.broadcast(all_stations), "_tier", "left")
+    staged = staged.join(all_stations, "_tier", "left")
     points = (
         F.when(F.col("_tier") == 1, F.col("_own"))
         .when(F.col("_tier") == 2, F.col("_sib_j"))
@@ -356,10 +349,10 @@ def _attach_corridor(r: DataFrame, corridor_plan: DataFrame) -> DataFrame:
     unknown = corridor_plan.where(F.col("corridor").isNull()).select(
         F.lit(True).alias("_unknown_corridor"), *[F.col(f).alias(f"_u_{f}") for f in fields]
     )
-    r = r.join(F.broadcast(known), r["corridor"] == known["_kc"], "left").withColumn(
+    r = r.join(small(known), r["corridor"] == known["_kc"], "left").withColumn(
         "_unknown_corridor", F.col("_kc").isNull()
     )
-    r = r.join(F.broadcast(unknown), "_unknown_corridor", "left")
+    r = r.join(small(unknown), "_unknown_corridor", "left")
     for f in fields:
         r = r.withColumn(f, F.when(F.col("_unknown_corridor"), F.col(f"_u_{f}")).otherwise(F.col(f"_k_{f}")))
     return r.drop("_kc", "_unknown_corridor", *[f"_k_{f}" for f in fields], *[f"_u_{f}" for f in fields])
@@ -384,7 +377,7 @@ def plan_deployments(requests: DataFrame, bundle: PlanningBundle, models: Linear
     are given.  Every join is a broadcast of a per-cause or per-corridor table.
     """
     use_models = models is not None and models.complete
-    r = requests.join(F.broadcast(bundle.cause_plan), "cause", "left")
+    r = requests.join(small(bundle.cause_plan), "cause", "left")
     if use_models:
         r = with_model_columns(r, models)
     r = _attach_corridor(r, bundle.corridor_plan)
@@ -441,7 +434,7 @@ def plan_deployments(requests: DataFrame, bundle: PlanningBundle, models: Linear
 def predict_requests(normalized: DataFrame, bundle: PlanningBundle, models: LinearModels) -> DataFrame:
     """Closure probability and duration with its range for requests with a known cause."""
     r = normalized.where(F.col("status") == "ok").join(
-        F.broadcast(bundle.cause_plan.select("cause", "is_planned")), "cause", "left"
+        small(bundle.cause_plan.select("cause", "is_planned")), "cause", "left"
     )
     r = with_model_columns(r, models)
     return r.select("request_id", "z_closure", "closure_prob", "z_duration", "hours", "low_hours", "high_hours")
@@ -451,7 +444,7 @@ def closure_support(predicted: DataFrame, normalized: DataFrame, pair_counts: Da
     """Closure hint per scored request: whole percent, low flag, pair history."""
     reqs = normalized.select("request_id", "cause", "corridor", "requires_closure")
     joined = predicted.select("request_id", "closure_prob").join(reqs, "request_id").join(
-        F.broadcast(pair_counts.select("corridor", "cause", F.col("n").alias("_pair_n"))),
+        small(pair_counts.select("corridor", "cause", F.col("n").alias("_pair_n"))),
         ["corridor", "cause"],
         "left",
     )

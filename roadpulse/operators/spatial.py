@@ -40,7 +40,7 @@ def corridor_heat(grid: DataFrame, corridor_prof: DataFrame, corridor: str | Non
     centroids = corridor_prof.select(
         "corridor", F.col("lat").alias("centroid_lat"), F.col("lon").alias("centroid_lon")
     )
-    return cells.join(F.broadcast(centroids), "corridor", "left").select(
+    return cells.join(centroids, "corridor", "left").select(
         "lat",
         "lon",
         "cause",

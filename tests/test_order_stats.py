@@ -42,7 +42,9 @@ def test_exact_quantiles_match_numpy(spark):
     rng = random.Random(11)
     rows = [("hot", rng.randint(0, 10**9)) for _ in range(3000)] + [("x", v) for v in (1, 2, 4, 10)] + [("one", 7)]
     df = spark.createDataFrame(rows, "g string, us long")
-    out = exact_quantiles(df, ["g"], "us", [0.5, 0.75], lambda c: c.cast("double")).collect()
+    out = exact_quantiles(df, ["g"], "us", [0.5, 0.75], lambda c: c.cast("double"), in_memory_rows=0).collect()
+    in_memory = exact_quantiles(df, ["g"], "us", [0.5, 0.75], lambda c: c.cast("double")).collect()
+    assert sorted(map(tuple, in_memory)) == sorted(map(tuple, out))
     for r in out:
         vals = np.array([v for g, v in rows if g == r["g"]], dtype=float)
         assert r["_n"] == len(vals)
