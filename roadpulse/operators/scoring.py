@@ -196,6 +196,39 @@ def _point(kind: str, source: Column) -> Column:
     )
 
 
+POINT_LIST_TYPE = "array<struct<_r:int,kind:string,name:string,lat:double,lon:double,source_corridor:string>>"
+# Largest station list inlined into plans as a literal; longer lists are joined.
+MAX_INLINE_STATIONS = 20_000
+
+
+def _all_stations(station_pts: DataFrame):
+    """Every station point of every corridor, by corridor then rank: the tier-3
+    list shared by all corridors that need it.  Bounded by the station table,
+    it is inlined as one literal array; past the bound it stays a one-row table
+    joined on the tier."""
+    ordered = station_pts.select("corridor", "rank", "name", "lat", "lon")
+    if ordered.count() > MAX_INLINE_STATIONS:
+        return station_pts.agg(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("corridor", "rank", _point("station", F.col("corridor")).alias("p")))),
+                lambda s: s["p"],
+            ).alias("_all_s")
+        ).withColumn("_tier", F.lit(3))
+    rows = sorted(ordered.collect(), key=lambda r: (r["corridor"], r["rank"]))
+    items = [
+        F.struct(
+            F.lit(r["rank"]).cast("int").alias("_r"),
+            F.lit("station").alias("kind"),
+            F.lit(r["name"]).cast("string").alias("name"),
+            F.lit(r["lat"]).cast("double").alias("lat"),
+            F.lit(r["lon"]).cast("double").alias("lon"),
+            F.lit(r["corridor"]).cast("string").alias("source_corridor"),
+        )
+        for r in rows
+    ]
+    return F.array(*items) if items else F.array().cast(POINT_LIST_TYPE)
+
+
 def corridor_staging(corridor_prof: DataFrame, junction_pts: DataFrame, station_pts: DataFrame) -> DataFrame:
     """Per corridor (and the unknown row): staging tier and ordered point list.
 
@@ -225,12 +258,7 @@ def corridor_staging(corridor_prof: DataFrame, junction_pts: DataFrame, station_
         .groupBy(F.col("corridor").alias("_sibling"))
         .agg(F.array_sort(F.collect_list(_point("junction", F.col("corridor")))).alias("_sib_j"))
     )
-    all_stations = station_pts.agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("corridor", "rank", _point("station", F.col("corridor")).alias("p")))),
-            lambda s: s["p"],
-        ).alias("_all_s")
-    ).withColumn("_tier", F.lit(3))
+    all_stations = _all_stations(station_pts)
 
     staged = (
         corridors.join(own_j, "corridor", "left")
@@ -243,11 +271,15 @@ def corridor_staging(corridor_prof: DataFrame, junction_pts: DataFrame, station_
         "_tier",
         F.when(F.col("_own").isNotNull(), F.lit(1)).when(F.col("_sib_j").isNotNull(), F.lit(2)).otherwise(F.lit(3)),
     )
-    staged = staged.join(all_stations, "_tier", "left")
+    if isinstance(all_stations, DataFrame):
+        staged = staged.join(all_stations, "_tier", "left")
+        fallback = F.coalesce(F.col("_all_s"), F.array())
+    else:
+        fallback = all_stations
     points = (
         F.when(F.col("_tier") == 1, F.col("_own"))
         .when(F.col("_tier") == 2, F.col("_sib_j"))
-        .otherwise(F.coalesce(F.col("_all_s"), F.array()))
+        .otherwise(fallback)
     )
     return staged.select(
         "corridor",
@@ -341,21 +373,14 @@ class PlanningBundle:
 
 
 def _attach_corridor(r: DataFrame, corridor_plan: DataFrame) -> DataFrame:
-    """Join corridor facts; unknown corridors take the unknown row's facts."""
+    """Join corridor facts; a corridor without a profile takes the facts of the
+    null-named row that stands for any unknown corridor (null-safe equi-join)."""
     fields = ["zone", "density_norm", "staging_tier", "staging_points", "staging_source", "diversion_corridor", "diversion_reduction_pct"]
-    known = corridor_plan.where(F.col("corridor").isNotNull()).select(
-        F.col("corridor").alias("_kc"), *[F.col(f).alias(f"_k_{f}") for f in fields]
-    )
-    unknown = corridor_plan.where(F.col("corridor").isNull()).select(
-        F.lit(True).alias("_unknown_corridor"), *[F.col(f).alias(f"_u_{f}") for f in fields]
-    )
-    r = r.join(small(known), r["corridor"] == known["_kc"], "left").withColumn(
-        "_unknown_corridor", F.col("_kc").isNull()
-    )
-    r = r.join(small(unknown), "_unknown_corridor", "left")
-    for f in fields:
-        r = r.withColumn(f, F.when(F.col("_unknown_corridor"), F.col(f"_u_{f}")).otherwise(F.col(f"_k_{f}")))
-    return r.drop("_kc", "_unknown_corridor", *[f"_k_{f}" for f in fields], *[f"_u_{f}" for f in fields])
+    names = corridor_plan.where(F.col("corridor").isNotNull()).select(F.col("corridor").alias("_kc"))
+    facts = corridor_plan.select(F.col("corridor").alias("_fc"), *fields)
+    keyed = r.join(small(names), r["corridor"] == F.col("_kc"), "left")
+    joined = keyed.join(small(facts), keyed["_kc"].eqNullSafe(F.col("_fc")), "left")
+    return joined.drop("_kc", "_fc")
 
 
 def band_of(raw_score: Column) -> Column:
