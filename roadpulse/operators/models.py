@@ -48,6 +48,8 @@ FOLD_SEED = 4242
 FOREST_TREES = 300
 FOREST_DEPTH = 10
 FOREST_SEED = 42
+# Memory for tree node statistics per pass over the (aggregated) training rows.
+FOREST_MEMORY_MB = 512
 
 
 # ---------------------------------------------------------------- features
@@ -484,6 +486,7 @@ def forest_closure_auc(train_groups: DataFrame, test_groups: DataFrame, trees: i
         maxDepth=depth,
         seed=seed,
         featureSubsetStrategy="sqrt",
+        maxMemoryInMB=FOREST_MEMORY_MB,
     )
     model = rf.fit(encoder.transform(weighted))
     scored = model.transform(encoder.transform(test_groups)).withColumn("_p", vector_to_array("probability")[1])
@@ -506,6 +509,7 @@ def forest_duration(train: DataFrame, test: DataFrame, trees: int = FOREST_TREES
         maxDepth=depth,
         seed=seed,
         featureSubsetStrategy="all",
+        maxMemoryInMB=FOREST_MEMORY_MB,
     )
     model = rf.fit(encode(encoder, groups))
     predicted = model.transform(encode(encoder, test)).withColumnRenamed("prediction", "_pred")
