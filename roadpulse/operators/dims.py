@@ -1,21 +1,21 @@
-"""Broadcast joins behind a size check.
+"""Joins of history-sized rows with dimension tables.
 
-A join between history-sized rows and a dimension table (one row per cause,
-corridor, vocabulary level or target) broadcasts the dimension only after
-counting its rows.  Callers pass materialised dimensions, so the count is
-cheap; past the limit the join is left to Spark, which plans a shuffle join
-or converts it at run time (AQE) from the measured sizes.  Joins between two
-small aggregates carry no hint at all.
+Dimension tables (one row per cause, corridor, vocabulary level or target) are
+materialised as Parquet before they are joined, so Spark's planner knows their
+real size: it broadcasts a dimension whose files are below
+``spark.sql.autoBroadcastJoinThreshold`` and plans a shuffle join otherwise,
+and adaptive execution re-plans from measured sizes at run time.  No explicit
+hint is placed, so nothing is broadcast on faith; ``small`` only documents at
+the call site that the right side is a dimension.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
+def small(df: DataFrame) -> DataFrame:
+    """A dimension side of a join; the planner decides broadcast by its size."""
+    return df

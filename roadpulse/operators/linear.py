@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.features import CATEGORICAL_FEATURES
+from roadpulse.functions.literals import json_literal
 from roadpulse.session import materialize
 
 
@@ -108,7 +109,7 @@ def ridge_normal_equations(groups: DataFrame, p: int, alpha: float) -> np.ndarra
 
 def linear_predictor(beta: np.ndarray) -> Column:
     """b + sum of the weights of a row's active slots."""
-    weights = F.array(*[F.lit(float(b)) for b in beta])
+    weights = json_literal([float(b) for b in beta], "array<double>")
     return F.aggregate(F.transform("_slots", lambda i: F.element_at(weights, i + 1)), F.lit(0.0), lambda a, x: a + x)
 
 
@@ -163,16 +164,16 @@ def logistic_newton_folds(
     for _ in range(max_iter):
         if not active:
             break
-        coef = F.create_map(*[x for g in active for x in (F.lit(g), F.array(*[F.lit(float(b)) for b in betas[g]]))])
-        w0 = F.create_map(*[x for g in active for x in (F.lit(g), F.lit(class_weights[g][0]))])
-        w1 = F.create_map(*[x for g in active for x in (F.lit(g), F.lit(class_weights[g][1]))])
+        by_fold = {g: [float(b) for b in betas[g]] for g in folds}
+        coef = json_literal({str(g): v for g, v in by_fold.items()}, "map<string, array<double>>")
+        w0 = json_literal({str(g): class_weights[g][0] for g in folds}, "map<string, double>")
+        w1 = json_literal({str(g): class_weights[g][1] for g in folds}, "map<string, double>")
         rows = data.select("_slots", "_c0s", "_c1s", "_t0", "_t1", F.explode(F.array(*[F.lit(g) for g in active])).alias("_m"))
         c0 = F.col("_t0") - F.element_at("_c0s", F.col("_m"))
         c1 = F.col("_t1") - F.element_at("_c1s", F.col("_m"))
-        z = F.aggregate(
-            F.transform("_slots", lambda i: F.element_at(coef[F.col("_m")], i + 1)), F.lit(0.0), lambda a, x: a + x
-        )
-        pw0, pw1 = c0 * w0[F.col("_m")], c1 * w1[F.col("_m")]
+        key = F.col("_m").cast("string")
+        z = F.aggregate(F.transform("_slots", lambda i: F.element_at(coef[key], i + 1)), F.lit(0.0), lambda a, x: a + x)
+        pw0, pw1 = c0 * w0[key], c1 * w1[key]
         scored = (
             rows.withColumn("_wt", pw0 + pw1)
             .withColumn("_wp", pw1)

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import micros_between
 from roadpulse.functions.features import CATEGORICAL_FEATURES, filled_event_type, hour_bin, seeded_key, sigmoid
+from roadpulse.functions.literals import json_literal
 from roadpulse.functions.rounding import round_half_even as rhe
 from roadpulse.functions.text import OTHERS
 from roadpulse.operators import linear
@@ -299,8 +300,9 @@ def fold_aucs(fits: dict[int, FittedClosure], slotted: DataFrame) -> dict[int, t
 
     ``slotted`` has ``fold``, ``_slots``, ``_c0`` and ``_c1`` in the design the
     fits were made in."""
-    coef = F.create_map(*[x for g, f in fits.items() for x in (F.lit(g), F.array(*[F.lit(b) for b in f.beta]))])
-    z = F.aggregate(F.transform("_slots", lambda i: F.element_at(coef[F.col("fold")], i + 1)), F.lit(0.0), lambda a, x: a + x)
+    coef = json_literal({str(g): f.beta for g, f in fits.items()}, "map<string, array<double>>")
+    key = F.col("fold").cast("string")
+    z = F.aggregate(F.transform("_slots", lambda i: F.element_at(coef[key], i + 1)), F.lit(0.0), lambda a, x: a + x)
     scored = slotted.select("fold", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("_s"), "_c0", "_c1")
     per_score = scored.groupBy("fold", "_s").agg(F.sum("_c1").alias("_pos"), F.sum("_c0").alias("_neg"))
     below = Window.partitionBy("fold").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.features import hour_bin, sigmoid
+from roadpulse.functions.literals import json_literal
 from roadpulse.functions.rounding import clamp01, round_half_up_int
-from roadpulse.operators.dims import BROADCAST_ROW_LIMIT, small
+from roadpulse.operators.dims import small
 from roadpulse.operators.profiles import UNZONED, top_per_group
 
 # Event size labels and the scale each gives a planned event.
@@ -89,7 +90,6 @@ class LinearModels:
     weights: DataFrame
     closure: dict
     duration: dict
-    small_levels: bool = True
 
     @property
     def complete(self) -> bool:
@@ -109,8 +109,7 @@ def load_models(weights: DataFrame) -> LinearModels:
     for r in scalars:
         params.setdefault(r["model"], {})[r["feature"]] = r["value"]
     levels = weights.where(F.col("category").isNotNull()).select("model", "feature", "category", "value")
-    checked = levels.count() <= BROADCAST_ROW_LIMIT
-    return LinearModels(levels, params.get("closure", {}), params.get("duration", {}), checked)
+    return LinearModels(levels, params.get("closure", {}), params.get("duration", {}))
 
 
 def linear_score(df: DataFrame, models: LinearModels, model: str, out: str, closure_col: str | None = None) -> DataFrame:
@@ -124,7 +123,7 @@ def linear_score(df: DataFrame, models: LinearModels, model: str, out: str, clos
         table = models.weights.where((F.col("model") == model) & (F.col("feature") == feature)).select(
             F.col("category").alias(col), F.col("value").alias(wname)
         )
-        df = df.join(F.broadcast(table) if models.small_levels else table, col, "left")
+        df = df.join(small(table), col, "left")
         z = z + F.coalesce(F.col(wname), F.lit(0.0))
         temp.append(wname)
     if closure_col is not None:
@@ -207,26 +206,20 @@ def _all_stations(station_pts: DataFrame):
     it is inlined as one literal array; past the bound it stays a one-row table
     joined on the tier."""
     ordered = station_pts.select("corridor", "rank", "name", "lat", "lon")
-    if ordered.count() > MAX_INLINE_STATIONS:
+    fetched = ordered.limit(MAX_INLINE_STATIONS + 1).collect()
+    if len(fetched) > MAX_INLINE_STATIONS:
         return station_pts.agg(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("corridor", "rank", _point("station", F.col("corridor")).alias("p")))),
                 lambda s: s["p"],
             ).alias("_all_s")
         ).withColumn("_tier", F.lit(3))
-    rows = sorted(ordered.collect(), key=lambda r: (r["corridor"], r["rank"]))
+    rows = sorted(fetched, key=lambda r: (r["corridor"], r["rank"]))
     items = [
-        F.struct(
-            F.lit(r["rank"]).cast("int").alias("_r"),
-            F.lit("station").alias("kind"),
-            F.lit(r["name"]).cast("string").alias("name"),
-            F.lit(r["lat"]).cast("double").alias("lat"),
-            F.lit(r["lon"]).cast("double").alias("lon"),
-            F.lit(r["corridor"]).cast("string").alias("source_corridor"),
-        )
+        {"_r": r["rank"], "kind": "station", "name": r["name"], "lat": r["lat"], "lon": r["lon"], "source_corridor": r["corridor"]}
         for r in rows
     ]
-    return F.array(*items) if items else F.array().cast(POINT_LIST_TYPE)
+    return json_literal(items, POINT_LIST_TYPE)
 
 
 def corridor_staging(corridor_prof: DataFrame, junction_pts: DataFrame, station_pts: DataFrame) -> DataFrame:
@@ -396,6 +389,12 @@ def band_of(raw_score: Column) -> Column:
 def plan_deployments(requests: DataFrame, bundle: PlanningBundle, models: LinearModels | None = None) -> DataFrame:
     """Severity, band, duration range, personnel, staging and diversion per request.
 
+    The severity score is ``s * (0.30 P + 0.25 T + 0.20 K + 0.15 D + 0.10 H)``
+    with P the cause's high-priority share, T the expected duration over 12
+    hours, K the closure flag or probability, D the corridor density and H the
+    hour's share relative to the cause's peak; the five terms are returned as
+    ``term_*`` columns next to the raw and clamped scores.
+
     ``requests`` holds normalised rows (cause, corridor, hour, scale,
     requires_closure, status) plus any columns to carry through.  Rows whose
     status is not 'ok' keep null plan columns.  Models are used only when both
@@ -436,9 +435,11 @@ def plan_deployments(requests: DataFrame, bundle: PlanningBundle, models: Linear
 
     plan = r.withColumn("_raw", raw)
     carried = [col for col in requests.columns if col != "status"]
+    terms = [("term_priority", p), ("term_duration", t), ("term_closure", k), ("term_density", d), ("term_hour", h)]
     return plan.select(
         *carried,
         "status",
+        *[when_ok(expr).alias(name) for name, expr in terms],
         when_ok(F.lit(use_models)).alias("used_models"),
         when_ok(F.col("closure_prob") if use_models else F.lit(None).cast("double")).alias("closure_prob"),
         when_ok(F.col("_raw")).alias("raw_score"),

@@ -3,7 +3,9 @@
 ``write_profiles`` overwrites the profile tables and leaves model tables alone;
 ``attach_models`` overwrites only the model tables.  The JSON exports are built
 by Spark from the stored tables (each table becomes one sorted array) and
-written as a single text document.
+written as a single text document.  ``load_bundle`` and ``tables_from_json``
+read either form back, and ``planning_bundle`` and ``bundle_models`` turn the
+tables into what scoring needs.
 """
 
 from __future__ import annotations
@@ -12,9 +14,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from roadpulse.functions.features import HOUR_BINS
+from roadpulse.operators.scoring import (
+    LinearModels,
+    PlanningBundle,
+    cause_plan_table,
+    corridor_plan_table,
+    load_models,
+)
 
 PROFILE_TABLES = [
     "kpis",
@@ -188,3 +198,45 @@ def export_summary_json(spark: SparkSession, bundle_dir: str, out_path: str | No
         doc.coalesce(1).write.mode("overwrite").text(out_path)
         doc = spark.read.text(out_path).select(F.col("value").alias("document"))
     return doc
+
+
+def load_bundle(spark: SparkSession, bundle_dir: str) -> dict[str, DataFrame]:
+    """Every stored table of a bundle, by name; model tables are optional."""
+    tables = {}
+    for name in PROFILE_TABLES + MODEL_TABLES:
+        df = read_bundle_table(spark, bundle_dir, name)
+        if df is not None:
+            tables[name] = df.drop("hour_bins") if name == "models" else df
+    return tables
+
+
+def tables_from_json(documents: DataFrame, schemas: dict[str, StructType]) -> dict[str, DataFrame]:
+    """Tables of exported bundle documents (a ``document`` column), for clients
+    that only have the JSON form: each key is parsed with its table's schema
+    and exploded back into rows."""
+    out = {}
+    for name, schema in schemas.items():
+        parsed = documents.select(
+            F.explode(F.from_json(F.get_json_object("document", f"$.{name}"), ArrayType(schema))).alias("_row")
+        )
+        out[name] = parsed.select("_row.*")
+    return out
+
+
+def planning_bundle(tables: dict[str, DataFrame]) -> PlanningBundle:
+    """The scoring view of a stored bundle (profiles only; models load separately)."""
+    return PlanningBundle(
+        cause_plan=cause_plan_table(tables["cause_profile"], tables["cause_hour_shares"]),
+        corridor_plan=corridor_plan_table(tables["corridor_profile"], tables["junction_points"], tables["station_points"]),
+        cause_profile=tables["cause_profile"],
+        pair_counts=tables["pair_counts"],
+        corridor_profile=tables["corridor_profile"],
+    )
+
+
+def bundle_models(tables: dict[str, DataFrame]) -> LinearModels | None:
+    """The bundle's models in the published weight layout, if it has them."""
+    coefficients = tables.get("coefficients")
+    if coefficients is None:
+        return None
+    return load_models(coefficients.select("model", "feature", "category", F.col("weight").alias("value")))
