@@ -1,11 +1,9 @@
 """Rounding rules as Spark column expressions.
 
-Published figures are rounded half to even on the exact binary value of the
-double (as Python's ``round`` does), not on its shortest decimal spelling (as
-Spark's ``bround`` does).  ``round_half_even`` does that without leaving the
-JVM: it scales by ``10**d``, recovers the rounding error of that product with
-Dekker's error-free product, and only when the rounded product sits exactly on
-a half does the sign of the error decide the direction.
+Published figures are rounded half to even after scaling: ``rint(x * 10**d) /
+10**d``.  For the ratios of counts behind most figures this rounds the exact
+rational value correctly (3/160 = 0.01875 gives 0.0188), which rounding the
+binary value of the double would not.
 
 Browser-side rules round halves towards +infinity: ``floor(x + 0.5)``.
 """
@@ -15,33 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPLITTER = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves
-
-
-def _split(x: Column) -> tuple[Column, Column]:
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    return hi, x - hi
-
 
 def round_half_even(x: Column | str, decimals: int) -> Column:
-    """Round the exact value of a double half to even at ``decimals`` places."""
+    """Scale by ``10**decimals``, round half to even, scale back."""
     x = F.col(x) if isinstance(x, str) else x
+    scale = F.lit(float(10**decimals))
+    return F.rint(x * scale) / scale
+
+
+def round_half_even_py(x: float | None, decimals: int) -> float | None:
+    """The same rule for a Python float."""
+    if x is None:
+        return None
     scale = float(10**decimals)
-    p = x * F.lit(scale)
-    x_hi, x_lo = _split(x)
-    s_hi, s_lo = _split(F.lit(scale))
-    # exact product x*scale == p + err (Dekker), valid far from overflow
-    err = (((x_hi * s_hi - p) + x_hi * s_lo) + x_lo * s_hi) + x_lo * s_lo
-    nearest = F.rint(p)
-    on_half = F.abs(p - F.floor(p)) == F.lit(0.5)
-    adjusted = (
-        F.when(on_half & (err > 0), F.floor(p) + 1)
-        .when(on_half & (err < 0), F.floor(p))
-        .otherwise(nearest)
-    )
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(1e300))
-    return F.when(finite, adjusted / F.lit(scale)).otherwise(x)
+    return float(round(x * scale)) / scale
 
 
 def round_half_up_int(x: Column | str) -> Column:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.rounding import round_half_even
+from roadpulse.functions.rounding import round_half_even, round_half_even_py
 from roadpulse.operators import audit, liveops, planning, profiles, scoring, spatial
 from roadpulse.operators import models as M
 from roadpulse.operators.clean import CLEAN_COLUMNS
@@ -218,11 +218,11 @@ def _write_training(spark: SparkSession, result: TR.TrainingResult, bundle_dir:
     coefficients = spark.createDataFrame(
         result.coefficient_rows(), "model string, feature string, category string, weight double"
     ).select("model", "feature", "category", round_half_even(F.col("weight"), 5).alias("weight"))
-    closure = {"intercept": round(result.closure.intercept, 5)}
+    closure = {"intercept": round_half_even_py(result.closure.intercept, 5)}
     duration = {
-        "intercept": round(result.duration.intercept, 5),
-        "closure": round(result.duration.closure_weight, 5),
-        "residual_std": round(result.residual_std, 4),
+        "intercept": round_half_even_py(result.duration.intercept, 5),
+        "closure": round_half_even_py(result.duration.closure_weight, 5),
+        "residual_std": round_half_even_py(result.residual_std, 4),
     }
     trained = {"closure": result.closure.trained_on_n, "duration": result.duration.trained_on_n}
     models = B.models_table(spark, closure, duration, trained)

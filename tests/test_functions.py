@@ -4,23 +4,29 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from roadpulse.functions.features import hour_bin
-from roadpulse.functions.rounding import clamp01, round_half_even, round_half_up_int
+from roadpulse.functions.rounding import clamp01, round_half_even, round_half_even_py, round_half_up_int
 from roadpulse.functions.text import cause_label, clean_cause, clean_corridor, short_address
 from roadpulse.operators.scoring import request_hour, size_scale
 
 
-def test_round_half_even_matches_python_round(spark):
+def test_round_half_even_scales_then_rounds(spark):
     rng = random.Random(7)
-    tricky = [2.675, 1.005, 0.125, 0.375, 2.5, -2.5, 12.25, 18.75, 0.0, -0.0, 1e-9, 123456.785, 5.015, 33.335]
-    values = tricky + [rng.uniform(-1000, 1000) for _ in range(3000)] + [rng.randint(0, 4000) / 400 for _ in range(2000)]
+    tricky = [2.675, 1.005, 0.125, 0.375, 2.5, -2.5, 12.25, 18.75, 0.0, 3 / 160, 1 / 8, 5 / 16, 123456.785, 0.01875]
+    values = tricky + [rng.uniform(-1000, 1000) for _ in range(2000)] + [rng.randint(0, 4000) / 400 for _ in range(2000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for d in (1, 2, 3, 4, 5):
         got = df.select(round_half_even(F.col("x"), d).alias("r")).collect()
-        for v, r in zip(values, got):
-            assert r["r"] == round(v, d), (v, d, r["r"])
+        expected = np.round(np.array(values), d)
+        for v, r, e in zip(values, got, expected):
+            assert r["r"] == e == round_half_even_py(v, d), (v, d, r["r"], e)
+    shares = spark.createDataFrame([(3, 160), (1, 8), (5, 16)], "a long, b long")
+    got = [r["r"] for r in shares.select(round_half_even(F.col("a") / F.col("b"), 4).alias("r")).collect()]
+    assert got == [0.0188, 0.125, 0.3125]
 
 
 def test_round_half_up_and_clamp(spark):
