@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.features import hour_bin
 from roadpulse.functions.rounding import round_half_up_int
-from roadpulse.operators.dims import small
 from roadpulse.operators.order_stats import prefix_scan
 from roadpulse.operators.scoring import LinearModels, linear_score
 
@@ -38,7 +37,7 @@ def triage_rows(
     personnel = F.when(high & closed, 10).when(high, 8).when(closed, 6).otherwise(4).cast("int")
     facts = cause_plan.select("cause", "is_planned", "median_duration_hr", F.lit(True).alias("_profiled"))
     r = clean.select("incident_id", "cause", "corridor", "is_high", "closure", "hour", *keep).join(
-        small(facts), "cause", "left"
+        facts, "cause", "left"
     )
     if models is not None and models.duration:
         hour = F.lit(as_of_hour).cast("int") if as_of_hour is not None else F.col("hour")

@@ -36,7 +36,6 @@ from roadpulse.functions.literals import json_literal
 from roadpulse.functions.rounding import round_half_even as rhe
 from roadpulse.functions.text import OTHERS
 from roadpulse.operators import linear
-from roadpulse.operators.dims import small
 from roadpulse.operators.order_stats import exact_quantiles, rank_cutoffs
 from roadpulse.operators.scoring import LinearModels, linear_score, load_models
 from roadpulse.session import materialize
@@ -61,7 +60,7 @@ def feature_rows(clean: DataFrame, min_cause_rows: int = MIN_CAUSE_ROWS) -> Data
     counts = clean.groupBy("cause").agg(F.count(F.lit(1)).alias("_cause_n"))
     hours = F.col("duration_hr")
     trainable = hours.between(MIN_TRAIN_HOURS, MAX_HOURS)
-    return clean.join(small(materialize(counts, "cause-counts")), "cause").select(
+    return clean.join(materialize(counts, "cause-counts"), "cause").select(
         "incident_id",
         F.when(F.col("_cause_n") < min_cause_rows, F.lit(OTHERS)).otherwise(F.col("cause")).alias("cause"),
         "corridor",
@@ -111,7 +110,7 @@ def attach_cutoffs(rows: DataFrame, cuts: DataFrame, strata: list[str]) -> DataF
     """Join per-stratum cut keys to the rows; without strata the single row of
     cut keys is a handful of scalars and is inlined as literals."""
     if strata:
-        return rows.join(small(materialize(cuts, "cutoffs")), strata)
+        return rows.join(materialize(cuts, "cutoffs"), strata)
     found = cuts.collect()
     values = found[0].asDict() if found else {c: None for c in cuts.columns}
     for name in cuts.columns:

@@ -23,7 +23,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.operators.dims import small
 from roadpulse.session import materialize
 
 
@@ -88,7 +87,7 @@ def _radix_select(vals: DataFrame, group_cols: list[str], make_targets, key_bits
                 F.shiftrightunsigned("_key", prefix_shift).alias("_prefix"),
                 F.shiftrightunsigned("_key", shift).bitwiseAND(F.lit((1 << width) - 1)).alias("_digit"),
             )
-            .join(small(wanted), group_cols + ["_prefix"], "left_semi")
+            .join(wanted, group_cols + ["_prefix"], "left_semi")
             .groupBy(*group_cols, "_prefix", "_digit")
             .agg(F.count(F.lit(1)).alias("_cnt"))
         )
@@ -219,7 +218,7 @@ def rank_cutoffs(
         targets = make_targets(sizes)
         w = Window.partitionBy(*group_cols).orderBy("_key")
         ranked = narrow.withColumn("_k", F.row_number().over(w).cast("long"))
-        found = ranked.join(small(targets.select(*group_cols, "_t", "_k")), group_cols + ["_k"]).select(
+        found = ranked.join(targets.select(*group_cols, "_t", "_k"), group_cols + ["_k"]).select(
             *group_cols, "_t", F.col("_key").alias("_value")
         )
     else:

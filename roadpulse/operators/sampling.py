@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.features import seeded_key
 from roadpulse.functions.text import cause_label, short_address
-from roadpulse.operators.dims import small
 
 
 def _finite_or_zero(c):
@@ -23,7 +22,7 @@ def stratified_feed(clean: DataFrame, selectable: DataFrame, size: int = 24, see
     fields are kept: the address is shortened and coordinates default to 0.0.
     """
     pool = clean.where(F.col("address").isNotNull()).join(
-        small(selectable.select("cause")), "cause", "left_semi"
+        selectable.select("cause"), "cause", "left_semi"
     )
     # Per-cause candidates: no cause ever needs more than `size` rows, so the
     # window keeps `size` per cause and Spark prunes map-side before the shuffle.

@@ -1,8 +1,10 @@
 """Bulk scoring of forecast requests: normalisation, model scores, deployment plans.
 
-Requests of any volume are scored by joining them to small, materialised
-profile tables (one row per cause or per corridor) that are broadcast, so the
-request side is never shuffled.  Staging points and diversions are resolved
+Requests of any volume are scored by joining them to small profile tables (one
+row per cause or per corridor).  Those tables are materialised as Parquet
+before use, so Spark's planner knows their real size and broadcasts them below
+``spark.sql.autoBroadcastJoinThreshold`` (a shuffle join above it, re-planned
+by adaptive execution); the request side is never shuffled.  Staging points and diversions are resolved
 once per corridor, not per request.  Linear models are applied from their
 published weights: level weights by broadcast joins, scalar parameters inlined.
 """
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 from roadpulse.functions.features import hour_bin, sigmoid
 from roadpulse.functions.literals import json_literal
 from roadpulse.functions.rounding import clamp01, round_half_up_int
-from roadpulse.operators.dims import small
 from roadpulse.operators.profiles import UNZONED, top_per_group
 
 # Event size labels and the scale each gives a planned event.
@@ -65,7 +66,7 @@ def normalize_requests(requests: DataFrame, cause_prof: DataFrame, keep: tuple[s
     """Scorable rows: hour, scale (sizes apply to planned causes only), closure flag
     and a status, 'unknown_cause' when the cause has no profile (exact match)."""
     causes = cause_prof.select("cause", F.col("is_planned").alias("_cause_planned"), F.lit(True).alias("_known"))
-    joined = requests.join(small(causes), "cause", "left")
+    joined = requests.join(causes, "cause", "left")
     return joined.select(
         "request_id",
         "cause",
@@ -123,7 +124,7 @@ def linear_score(df: DataFrame, models: LinearModels, model: str, out: str, clos
         table = models.weights.where((F.col("model") == model) & (F.col("feature") == feature)).select(
             F.col("category").alias(col), F.col("value").alias(wname)
         )
-        df = df.join(small(table), col, "left")
+        df = df.join(table, col, "left")
         z = z + F.coalesce(F.col(wname), F.lit(0.0))
         temp.append(wname)
     if closure_col is not None:
@@ -371,8 +372,8 @@ def _attach_corridor(r: DataFrame, corridor_plan: DataFrame) -> DataFrame:
     fields = ["zone", "density_norm", "staging_tier", "staging_points", "staging_source", "diversion_corridor", "diversion_reduction_pct"]
     names = corridor_plan.where(F.col("corridor").isNotNull()).select(F.col("corridor").alias("_kc"))
     facts = corridor_plan.select(F.col("corridor").alias("_fc"), *fields)
-    keyed = r.join(small(names), r["corridor"] == F.col("_kc"), "left")
-    joined = keyed.join(small(facts), keyed["_kc"].eqNullSafe(F.col("_fc")), "left")
+    keyed = r.join(names, r["corridor"] == F.col("_kc"), "left")
+    joined = keyed.join(facts, keyed["_kc"].eqNullSafe(F.col("_fc")), "left")
     return joined.drop("_kc", "_fc")
 
 
@@ -401,7 +402,7 @@ def plan_deployments(requests: DataFrame, bundle: PlanningBundle, models: Linear
     are given.  Every join is a broadcast of a per-cause or per-corridor table.
     """
     use_models = models is not None and models.complete
-    r = requests.join(small(bundle.cause_plan), "cause", "left")
+    r = requests.join(bundle.cause_plan, "cause", "left")
     if use_models:
         r = with_model_columns(r, models)
     r = _attach_corridor(r, bundle.corridor_plan)
@@ -460,7 +461,7 @@ def plan_deployments(requests: DataFrame, bundle: PlanningBundle, models: Linear
 def predict_requests(normalized: DataFrame, bundle: PlanningBundle, models: LinearModels) -> DataFrame:
     """Closure probability and duration with its range for requests with a known cause."""
     r = normalized.where(F.col("status") == "ok").join(
-        small(bundle.cause_plan.select("cause", "is_planned")), "cause", "left"
+        bundle.cause_plan.select("cause", "is_planned"), "cause", "left"
     )
     r = with_model_columns(r, models)
     return r.select("request_id", "z_closure", "closure_prob", "z_duration", "hours", "low_hours", "high_hours")
@@ -470,7 +471,7 @@ def closure_support(predicted: DataFrame, normalized: DataFrame, pair_counts: Da
     """Closure hint per scored request: whole percent, low flag, pair history."""
     reqs = normalized.select("request_id", "cause", "corridor", "requires_closure")
     joined = predicted.select("request_id", "closure_prob").join(reqs, "request_id").join(
-        small(pair_counts.select("corridor", "cause", F.col("n").alias("_pair_n"))),
+        pair_counts.select("corridor", "cause", F.col("n").alias("_pair_n")),
         ["corridor", "cause"],
         "left",
     )
