@@ -9,6 +9,7 @@ error, because a machine-local folder would not be visible to other executors.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -62,3 +63,41 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class Workspace:
+    """Temporary tables of one run, under the shared checkpoint folder.
+
+    ``save`` writes a table as Parquet and reads it back, which cuts the lineage
+    and survives lost executors.  ``drop`` removes tables that nothing will read
+    again; what is left goes when the Python process ends.  Only folders written
+    here are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = run_folder(spark, name)
+        self._tables: set[str] = set()
+        atexit.register(self.close)
+
+    def save(self, df: DataFrame, table: str) -> DataFrame:
+        path = f"{self.path}/{table}"
+        df.write.parquet(path)
+        self._tables.add(table)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *tables: str) -> None:
+        for table in self._tables & set(tables):
+            _delete(self.spark, f"{self.path}/{table}")
+            self._tables.discard(table)
+
+    def close(self) -> None:
+        """Remove every table that is left; a stopped session leaves them to the cluster."""
+        if self._tables and self.spark.sparkContext._jsc is not None:
+            _delete(self.spark, self.path)
+            self._tables.clear()
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
