@@ -6,6 +6,8 @@ batches at once; no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,6 +50,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0] if len(column) else np.zeros(1, np.int64)
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about ``most`` bytes of text, or a single row."""
+    for batch in batches:
+        offsets = text_bytes(batch[column])[1]
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin and end of every word in ``data``, and the rows' offsets into the words."""
     inside = np.zeros(len(data) - 6, bool)

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import repeats
+from roadpulse.llm import arrays, repeats
 from roadpulse.session import Workspace
 
 
 def _strip(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in arrays.portions(batches):
         data, bounds, *_ = repeats.symbols(batch["text"], "byte")
         gone = repeats.covered(batch["runs"], bounds, width)
         edges = gone.copy()

@@ -50,7 +50,7 @@ def _placed(grams: np.ndarray) -> np.ndarray:
 
 def _runs(batches: Iterator[pa.RecordBatch], unit: str, width: int, gram: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows that share their least gram, at the same place."""
-    for batch in batches:
+    for batch in arrays.portions(batches):
         hashed, bounds = symbols(batch["text"], unit)[:2]
         found = []
         for begin in range(0, len(hashed) - width + 1, CHUNK):
@@ -87,7 +87,7 @@ def _runs(batches: Iterator[pa.RecordBatch], unit: str, width: int, gram: int) -
 
 def _cut(batches: Iterator[pa.RecordBatch], unit: str, width: int) -> Iterator[pa.RecordBatch]:
     """The texts of the runs listed in each row's ``parts``."""
-    for batch in batches:
+    for batch in arrays.portions(batches):
         _, bounds, begins, ends, data = symbols(batch["text"], unit)
         parts = batch["parts"]
         row = np.repeat(np.arange(len(parts)), np.asarray(parts.value_lengths()))
