@@ -123,8 +123,8 @@ def near_duplicates(
     docs: DataFrame,
     words: int = 5,
     percent: int = 80,
-    bands: int = 40,
-    rows: int = 8,
+    bands: int = 48,
+    rows: int = 7,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -134,8 +134,8 @@ def near_duplicates(
     fewer than ``words`` words is one shingle.  Documents are linked when
     100 * intersection >= ``percent`` * union; ``component_id`` is the least id reachable
     over links.  Null and blank texts have no shingles, are linked with nothing and stay.
-    Ids must be unique.  At a similarity of 0.85, a pair fails to share any of the 40
-    bands of 8 with a chance of 3 in a million; at 0.8, of 5 in 10,000.
+    Ids must be unique.  At a similarity of 0.8, a pair shares none of the 48 bands of 7
+    with a chance of about 1 in 80,000; at 0.85, of 1 in 100 million.
     """
     space = Workspace(docs.sparkSession, "near-dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
