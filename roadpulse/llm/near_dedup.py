@@ -12,18 +12,19 @@ compared with the others too, so no link between different texts depends on the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import arrays
 from roadpulse.llm.components import components
 from roadpulse.session import Workspace
 
-#: Bits of a set's coarse sketch, in longs.
-COARSE = 4
+#: A set's coarse sketch keeps so many bits of each bin's hash, for 64 times so many bins.
+DEPTH, COARSE = 4, 8
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +83,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int
         some = np.flatnonzero(sizes)
         sums = np.zeros((2, len(batch)), np.uint64)
         keys = np.zeros((len(some), bands), np.uint64)
-        coarse = np.zeros((len(some), COARSE), np.uint64)
+        coarse = np.zeros((len(some), DEPTH, COARSE), np.uint64)
         if len(some):
             sums[0, some] = np.add.reduceat(arrays.mix(shingles), bounds[some])
             sums[1, some] = np.add.reduceat(arrays.mix(~shingles), bounds[some])
@@ -94,13 +95,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int
                 for r in range(rows):
                     band = arrays.pair(band, drawn[:, r::rows])
                 keys[a : a + 1000] = band
-                bits = (arrays.mix(drawn[:, : 64 * COARSE]) & np.uint64(1)).astype(np.uint8)
-                coarse[a : a + 1000] = np.packbits(bits, axis=1).view(np.uint64)
+                mixed = arrays.mix(drawn[:, : 64 * COARSE])
+                for bit in range(DEPTH):
+                    coarse[a : a + 1000, bit] = np.packbits((mixed >> np.uint64(bit) & np.uint64(1)).astype(bool), axis=1).view(np.uint64)
         lists = np.append(0, np.cumsum(np.where(sizes > 0, 1, 0)))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes), arrays.as_long(sums[0]), arrays.as_long(sums[1]),
              pa.ListArray.from_arrays(pa.array((lists * bands).astype(np.int32)), arrays.as_long(keys.ravel())),
-             pa.ListArray.from_arrays(pa.array((lists * COARSE).astype(np.int32)), arrays.as_long(coarse.ravel()))],
+             pa.ListArray.from_arrays(pa.array((lists * DEPTH * COARSE).astype(np.int32)), arrays.as_long(coarse.ravel()))],
             ["doc_id", "n", "set_a", "set_b", "bands", "coarse"],
         )
 
@@ -123,8 +125,8 @@ def near_duplicates(
     docs: DataFrame,
     words: int = 5,
     percent: int = 80,
-    bands: int = 48,
-    rows: int = 7,
+    bands: int = 64,
+    rows: int = 8,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -134,8 +136,9 @@ def near_duplicates(
     fewer than ``words`` words is one shingle.  Documents are linked when
     100 * intersection >= ``percent`` * union; ``component_id`` is the least id reachable
     over links.  Null and blank texts have no shingles, are linked with nothing and stay.
-    Ids must be unique.  At a similarity of 0.8, a pair shares none of the 48 bands of 7
-    with a chance of about 1 in 80,000; at 0.85, of 1 in 100 million.
+    Ids must be unique.  At a similarity of 0.8, a pair shares none of the 64 bands of 8
+    with a chance of about 1 in 130,000; at 0.85, of 1 in a billion.  ``bands * rows`` must be
+    at least 512.
     """
     space = Workspace(docs.sparkSession, "near-dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -167,28 +170,38 @@ def near_duplicates(
     links = confirmed(stars, "links")
     found = space.save(components(links, space, "first"), "found")
 
-    # Buckets that still hold several components: compare across them.
+    # Buckets that still hold several components: compare across them, each pair in the
+    # first bucket that it shares.
     labelled = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    mixed = space.save(
-        labelled.join(split.select("key"), "key").join(leads.select("doc_id", "n", "coarse"), "doc_id"), "mixed"
+    split = labelled.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("component"))).alias("main"),
     )
-    main = mixed.where("doc_id = hub").select("key", F.col("component").alias("main"))
-    outside = mixed.join(main, "key").where("component != main").select(
-        "key", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("n").alias("n_a"), F.col("coarse").alias("coarse_a")
+    mixed = space.save(
+        labelled.join(split.where("low != high").select("key", "main"), "key").join(
+            leads.select("doc_id", "n", "bands", "coarse"), "doc_id"
+        ),
+        "mixed",
     )
-    # Of 64 * COARSE coarse bits, sets at the threshold differ in a share of (1 - similarity) / 2;
-    # six standard deviations more rule a pair out before its texts are fetched.
-    share, size = (100 - percent) / 200, 64 * COARSE
-    most = int(size * share + 6 * (size * share * (1 - share)) ** 0.5) + 1
-    differ = sum((F.bit_count(F.col("coarse")[i].bitwiseXOR(F.col("coarse_a")[i])) for i in range(COARSE)), F.lit(0))
+    outside = mixed.where("component != main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "bands", "coarse")])
+    # Bins of sets at the threshold differ in a share of 1 - similarity, and one in 2**DEPTH
+    # of those looks alike; five standard deviations more rule a pair out before its texts
+    # are fetched.
+    share, size = (100 - percent) / 100 * (1 - 0.5**DEPTH), 64 * COARSE
+    most = int(size * share + 5 * (size * share * (1 - share)) ** 0.5) + 1
+    differ = F.lit(0)
+    for i in range(COARSE):
+        places = range(i, DEPTH * COARSE, COARSE)
+        differ = differ + F.bit_count(reduce(Column.bitwiseOR, [F.col("coarse")[j].bitwiseXOR(F.col("coarse_a")[j]) for j in places]))
     across = (
         outside.join(mixed, "key")
         .where((F.col("component") != F.col("component_a")) & (F.col("doc_id") != F.col("hub")))
+        .where((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_a")))
         .where((100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & (differ <= most))
-        .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b"))
+        .where(F.array_intersect("bands", "bands_a")[0] == F.col("key"))
+        .select(F.greatest("doc_id_a", "doc_id").alias("a"), F.least("doc_id_a", "doc_id").alias("b"))
         .distinct()
     )
     more = confirmed(across, "more")
