@@ -13,6 +13,8 @@ and gets its own slice of the automaton.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,26 @@ from roadpulse.session import Workspace
 END = np.uint64(0x5851F42D4C957F2D)
 
 
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's rows by block, compressed together: texts travel twice."""
+    for batch in batches:
+        block = np.asarray(batch["block"])
+        order = np.argsort(block, kind="stable")
+        found, first = np.unique(block[order], return_index=True)
+        packed = []
+        for some in np.split(order, first[1:]):
+            sink = pa.BufferOutputStream()
+            rows = batch.select(["doc_id", "text", "held_out"]).take(pa.array(some))
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(rows)
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(packed, pa.binary())], ["block", "bundle"])
+
+
+def _unbundle(table: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in table["bundle"]).combine_chunks()
+
+
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all rows' words, an end mark after each row's, and the rows' offsets."""
     data, offsets = arrays.text_bytes(table["text"])
@@ -50,27 +72,28 @@ def _grams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> list[tuple[np.
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Ascending hashes as differences, byte by byte, which Spark's codec shortens."""
-    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """First bytes, then second bytes and so on: Spark's codec shortens those that are mostly zero."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+def _unpack(packed: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _ask(table: pa.Table, order: int, bits: int) -> pa.Table:
     """A block's distinct n-grams with their counts in training rows, by range of hashes."""
+    block, table = table["block"][0].as_py(), _unbundle(table)
     tokens, bounds = _tokens(table)
     learned = np.repeat(~np.asarray(table["held_out"]), np.diff(bounds))
     out = []
-    block = table["block"][0].as_py()
     for n, (at, grams) in enumerate(_grams(tokens, bounds, order)):
         known, place = np.unique(grams, return_inverse=True)
         counts = np.bincount(place, weights=learned[at], minlength=len(known)).astype(np.int32)
         cuts = np.searchsorted(known >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
         for part in np.flatnonzero(np.diff(cuts)):
             some = slice(cuts[part], cuts[part + 1])
-            out.append((n, int(part), block, _pack(known[some]), counts[some].tobytes()))
+            out.append((n, int(part), block, _pack(np.diff(known[some], prepend=np.uint64(0))), _pack(counts[some])))
     return pa.table(
         [pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
         ["n", "part", "block", "grams", "counts"],
@@ -80,12 +103,12 @@ def _ask(table: pa.Table, order: int, bits: int) -> pa.Table:
 def _answer(table: pa.Table) -> pa.Table:
     """Total counts of one range of n-grams, for each block that asked; with the range's
     number of distinct n-grams and of all in training rows on its first row."""
-    grams = [_unpack(x.as_py()) for x in table["grams"]]
+    grams = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in table["grams"]]
     known, place = np.unique(np.concatenate(grams), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["counts"]])
+    counts = np.concatenate([_unpack(x, np.int32) for x in table["counts"]])
     totals = np.bincount(place, weights=counts, minlength=len(known)).astype(np.int64)
     cuts = np.cumsum([0] + [len(x) for x in grams])
-    replies = [totals[place[a:b]].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    replies = [_pack(totals[place[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     first = np.arange(len(table)) == 0
     return pa.table(
         [table["n"], table["part"], table["block"], pa.array(replies, pa.binary()),
@@ -96,16 +119,14 @@ def _answer(table: pa.Table) -> pa.Table:
 
 def _score(docs: pa.Table, answers: pa.Table, order: int, size: int, types: int, prior: float) -> pa.Table:
     """Read each document of a block through the block's slice of the automaton."""
+    docs = _unbundle(docs)
     tokens, bounds = _tokens(docs)
     answers = answers.sort_by([("n", "ascending"), ("part", "ascending")])
     level = np.asarray(answers["n"])
     chance = context = None
     for n, (at, grams) in enumerate(_grams(tokens, bounds, order)):
         replies = answers["totals"].filter(pa.array(level == n))
-        totals = np.concatenate(
-            [np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(8, -1).T).view(np.int64).ravel() for x in replies]
-            or [np.zeros(0, np.int64)]
-        )
+        totals = np.concatenate([_unpack(x, np.int64) for x in replies] or [np.zeros(0, np.int64)])
         seen = np.zeros(len(tokens), np.int64)
         if len(at):
             seen[at] = totals[np.unique(grams, return_inverse=True)[1]]
@@ -129,7 +150,7 @@ def score_texts(
     held_out: str = "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0",
     order: int = 2,
     prior: float = 20.0,
-    block_bytes: int = 12 << 20,
+    block_bytes: int = 8 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -149,15 +170,13 @@ def score_texts(
     dealt = texts.select(
         "doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"),
-    )
-    asked = space.save(
-        dealt.groupBy("block").applyInArrow(lambda x: _ask(x, order, bits), "n int, part int, block long, grams binary, counts binary"),
-        "asked",
+    ).mapInArrow(_bundle, "block long, bundle binary")
+    asked = dealt.groupBy("block").applyInArrow(
+        lambda x: _ask(x, order, bits), "n int, part int, block long, grams binary, counts binary"
     )
     answers = space.save(
         asked.groupBy("n", "part").applyInArrow(_answer, "n int, part int, block long, totals binary, types long, tokens long"), "answers"
     )
-    space.drop("asked")
     types, size = (x or 0 for x in answers.where("n = 0").agg(F.sum("types"), F.sum("tokens")).first())
     return (
         dealt.groupBy("block")
