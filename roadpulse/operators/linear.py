@@ -113,7 +113,7 @@ def linear_predictor(beta: np.ndarray) -> Column:
     return F.aggregate(F.transform("_slots", lambda i: F.element_at(weights, i + 1)), F.lit(0.0), lambda a, x: a + x)
 
 
-def logistic_newton(groups: DataFrame, p: int, c: float = 1.0, tol: float = 1e-12, max_iter: int = 100) -> np.ndarray:
+def logistic_newton(groups: DataFrame, p: int, c: float = 1.0, tol: float = 1e-7, max_iter: int = 100) -> np.ndarray:
     """Minimise 0.5 |w|^2 + C sum_i s_i logloss_i, intercept unpenalised.
 
     ``groups`` has ``_slots``, ``_w1`` (summed weights of positive rows) and
@@ -133,8 +133,8 @@ def logistic_newton(groups: DataFrame, p: int, c: float = 1.0, tol: float = 1e-1
         step = np.linalg.solve(hess + penalty, grad + penalty @ beta)
         beta = beta - step
         if np.max(np.abs(step)) < tol:
-            break
-    return beta
+            return beta
+    raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
 
 
 def logistic_newton_folds(
@@ -142,7 +142,7 @@ def logistic_newton_folds(
     p: int,
     class_weights: dict[int, tuple[float, float]],
     c: float = 1.0,
-    tol: float = 1e-12,
+    tol: float = 1e-7,
     max_iter: int = 100,
 ) -> dict[int, np.ndarray]:
     """Fit one weighted logistic model per fold, each on the other folds' rows.
@@ -204,4 +204,6 @@ def logistic_newton_folds(
             if np.max(np.abs(step)) >= tol:
                 still.append(g)
         active = still
+    if active:
+        raise RuntimeError(f"the logistic fits of folds {active} did not converge in {max_iter} steps")
     return betas

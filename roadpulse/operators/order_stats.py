@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from roadpulse.session import materialize
 
 
-# Largest group whose values may be held in one task for an exact percentile.
-IN_MEMORY_GROUP_ROWS = 1_000_000
-
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate table and cut its lineage."""
@@ -121,7 +118,6 @@ def exact_quantiles(
     probs: Sequence[float],
     to_value: Callable[[Column], Column],
     key_bits: int = 63,
-    in_memory_rows: int = IN_MEMORY_GROUP_ROWS,
 ) -> DataFrame:
     """Exact linear-interpolated percentiles per group.
 
@@ -130,20 +126,9 @@ def exact_quantiles(
     probability ``p`` over ``m`` rows the position is ``p * (m - 1)`` and the
     result interpolates between the neighbouring order statistics.  Returns
     ``group_cols``, ``_n`` and ``q0``, ``q1``, ... in the order of ``probs``.
-
-    When the largest group holds at most ``in_memory_rows`` rows, Spark's exact
-    ``percentile`` aggregate (which keeps a group's values in one task) answers
-    in one pass; larger groups go through radix selection, whose memory does not
-    grow with the group.
     """
     group_cols = list(group_cols)
     narrow = _narrow(values, group_cols, key_col)
-    largest = narrow.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
-    if largest is None or largest <= in_memory_rows:
-        quantiles = F.percentile(to_value(F.col("_key")), [float(p) for p in probs])
-        return narrow.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_q")).select(
-            *group_cols, "_n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]
-        )
     plans = {}
 
     def make_targets(sizes: DataFrame) -> DataFrame:
@@ -183,14 +168,12 @@ def rank_cutoffs(
     group_cols: Sequence[str],
     key_col: str,
     fractions: Sequence[float],
-    in_memory_rows: int = IN_MEMORY_GROUP_ROWS,
 ) -> DataFrame:
     """Per group, the key at rank ``round(f * n)`` for each fraction ``f``.
 
     Returns ``group_cols``, ``_n`` and ``c0``, ``c1``, ... (null where the rank
     is 0).  Rows with key <= c_j are the first ``round(f_j * n)`` rows of the
-    group in key order.  Groups up to ``in_memory_rows`` rows are ranked with a
-    window in one pass; larger ones go through radix selection.
+    group in key order.
     """
     group_cols = list(group_cols)
     narrow = _narrow(values, group_cols, key_col)
@@ -212,17 +195,7 @@ def rank_cutoffs(
         wanted["all"] = all_targets
         return all_targets.where(F.col("_k") >= 1)
 
-    sizes = materialize(narrow.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")), "group-sizes")
-    largest = sizes.agg(F.max("_n")).collect()[0][0]
-    if largest is None or largest <= in_memory_rows:
-        targets = make_targets(sizes)
-        w = Window.partitionBy(*group_cols).orderBy("_key")
-        ranked = narrow.withColumn("_k", F.row_number().over(w).cast("long"))
-        found = ranked.join(targets.select(*group_cols, "_t", "_k"), group_cols + ["_k"]).select(
-            *group_cols, "_t", F.col("_key").alias("_value")
-        )
-    else:
-        found, _ = _radix_select(narrow, group_cols, make_targets, 63)
+    found, _ = _radix_select(narrow, group_cols, make_targets, 63)
     return (
         wanted["all"]
         .join(found, group_cols + ["_t"], "left")

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.features import hour_bin, sigmoid
-from roadpulse.functions.literals import json_literal
 from roadpulse.functions.rounding import clamp01, round_half_up_int
 from roadpulse.operators.profiles import UNZONED, top_per_group
 
@@ -196,31 +195,11 @@ def _point(kind: str, source: Column) -> Column:
     )
 
 
-POINT_LIST_TYPE = "array<struct<_r:int,kind:string,name:string,lat:double,lon:double,source_corridor:string>>"
-# Largest station list inlined into plans as a literal; longer lists are joined.
-MAX_INLINE_STATIONS = 20_000
-
-
-def _all_stations(station_pts: DataFrame):
-    """Every station point of every corridor, by corridor then rank: the tier-3
-    list shared by all corridors that need it.  Bounded by the station table,
-    it is inlined as one literal array; past the bound it stays a one-row table
-    joined on the tier."""
-    ordered = station_pts.select("corridor", "rank", "name", "lat", "lon")
-    fetched = ordered.limit(MAX_INLINE_STATIONS + 1).collect()
-    if len(fetched) > MAX_INLINE_STATIONS:
-        return station_pts.agg(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("corridor", "rank", _point("station", F.col("corridor")).alias("p")))),
-                lambda s: s["p"],
-            ).alias("_all_s")
-        ).withColumn("_tier", F.lit(3))
-    rows = sorted(fetched, key=lambda r: (r["corridor"], r["rank"]))
-    items = [
-        {"_r": r["rank"], "kind": "station", "name": r["name"], "lat": r["lat"], "lon": r["lon"], "source_corridor": r["corridor"]}
-        for r in rows
-    ]
-    return json_literal(items, POINT_LIST_TYPE)
+def _all_stations(station_pts: DataFrame) -> DataFrame:
+    """Every station point of every corridor, by corridor then rank: one row, which all
+    corridors of tier 3 share."""
+    listed = F.collect_list(F.struct("corridor", "rank", _point("station", F.col("corridor")).alias("p")))
+    return station_pts.agg(F.transform(F.array_sort(listed), lambda s: s["p"]).alias("_all_s")).withColumn("_tier", F.lit(3))
 
 
 def corridor_staging(corridor_prof: DataFrame, junction_pts: DataFrame, station_pts: DataFrame) -> DataFrame:
@@ -252,7 +231,6 @@ def corridor_staging(corridor_prof: DataFrame, junction_pts: DataFrame, station_
         .groupBy(F.col("corridor").alias("_sibling"))
         .agg(F.array_sort(F.collect_list(_point("junction", F.col("corridor")))).alias("_sib_j"))
     )
-    all_stations = _all_stations(station_pts)
 
     staged = (
         corridors.join(own_j, "corridor", "left")
@@ -265,15 +243,11 @@ def corridor_staging(corridor_prof: DataFrame, junction_pts: DataFrame, station_
         "_tier",
         F.when(F.col("_own").isNotNull(), F.lit(1)).when(F.col("_sib_j").isNotNull(), F.lit(2)).otherwise(F.lit(3)),
     )
-    if isinstance(all_stations, DataFrame):
-        staged = staged.join(all_stations, "_tier", "left")
-        fallback = F.coalesce(F.col("_all_s"), F.array())
-    else:
-        fallback = all_stations
+    staged = staged.join(_all_stations(station_pts), "_tier", "left")
     points = (
         F.when(F.col("_tier") == 1, F.col("_own"))
         .when(F.col("_tier") == 2, F.col("_sib_j"))
-        .otherwise(fallback)
+        .otherwise(F.coalesce("_all_s", F.array()))
     )
     return staged.select(
         "corridor",

@@ -89,25 +89,30 @@ def ingest_incident_export(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantined
 
 
-def read_incident_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_incident_csv(spark: SparkSession, path: str, multiline: bool = False, max_columns: int = 64) -> DataFrame:
     """Read headered incident CSV files as text, selecting columns by name.
 
-    ``source_file`` and ``line_no`` identify each line (the line number counts
-    data lines from 1 within a file).  Multi-line records are opt-in because
-    they stop Spark from splitting files."""
+    Each file's own first line names its columns, so files may order them
+    differently.  ``source_file`` and ``line_no`` identify each line (the line
+    number counts data lines from 1 within a file).  Multi-line records are
+    opt-in because they stop Spark from splitting files."""
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(", ".join(f"_c{i} string" for i in range(max_columns)))
         .option("escape", '"')
         .option("multiLine", multiline)
         .csv(path)
-        .withColumn("source_file", F.input_file_name())
+        .select(
+            F.array(*[f"_c{i}" for i in range(max_columns)]).alias("_values"),
+            F.input_file_name().alias("source_file"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
     )
-    present = set(raw.columns)
+    scanned = prefix_scan(raw, ["source_file"], ["_mid"])
+    headers = scanned.where("_seq = 1").select("source_file", F.transform("_values", F.trim).alias("_names"))
     cols = [
-        (F.col(f.name) if f.name in present else F.lit(None).cast("string")).alias(f.name)
+        F.get("_values", F.array_position("_names", F.lit(f.name)).cast("int") - 1).alias(f.name)
         for f in INCIDENT_EXPORT.fields
         if f.name not in ("source_file", "line_no")
     ]
-    numbered = raw.select(*cols, "source_file", F.monotonically_increasing_id().alias("_mid"))
-    scanned = prefix_scan(numbered, ["source_file"], ["_mid"])
-    return scanned.withColumn("line_no", F.col("_seq")).drop("_mid", "_seq")
+    lines = scanned.where("_seq > 1").join(headers, "source_file")
+    return lines.select(*cols, "source_file", (F.col("_seq") - 1).alias("line_no"))

@@ -69,3 +69,13 @@ def test_store_keeps_latest_version(spark):
             incident(2, event_cause="c")]
     out = {r["incident_id"]: r for r in latest_versions(store(spark, rows)).collect()}
     assert out[1]["event_cause"] == "b" and out[2]["event_cause"] == "c" and len(out) == 2
+
+
+def test_csv_files_with_other_column_orders(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as a, open(f"{scratch}/b.csv", "w") as b:
+        a.write('incident_id,event_cause,corridor\n1,debris,"Ring, North"\n2,,Hill\n')
+        b.write("corridor,other,event_cause,incident_id\nLake,x,accident,3\n")
+    rows = read_incident_csv(spark, scratch).orderBy("incident_id").collect()
+    assert [(r.incident_id, r.event_cause, r.corridor, r.line_no, r.zone) for r in rows] == [
+        ("1", "debris", "Ring, North", 1, None), ("2", None, "Hill", 2, None), ("3", "accident", "Lake", 1, None)
+    ]
