@@ -150,7 +150,8 @@ def near_duplicates(
         "sketches",
     )
     some = sketches.where("n > 0")
-    classes = some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("lead"))
+    # Written before the join, so that Spark can split a class that many documents belong to.
+    classes = space.save(some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("lead")), "classes")
     members = space.save(some.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("doc_id", "lead"), "members")
     leads = sketches.join(members.where("doc_id = lead").select("doc_id"), "doc_id").select("doc_id", "n", "bands", "coarse")
     buckets = leads.select("doc_id", F.explode("bands").alias("key"))
