@@ -78,7 +78,8 @@ def drop_boilerplate(
         return ~F.array_contains(F.col("gone"), F.struct(*_line_key(trimmed)))
 
     split = F.split("text", "\n")
-    cleaned = rows.join(space.save(marked, "marked"), "doc_id", "left").select(
+    # This table grows with the corpus, so it is merged at every size and never broadcast.
+    cleaned = rows.join(space.save(marked, "marked").hint("merge"), "doc_id", "left").select(
         "doc_id",
         "text",
         F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
