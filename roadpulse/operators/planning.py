@@ -120,15 +120,20 @@ def score_bookings(bookings: DataFrame, bundle: PlanningBundle, models: LinearMo
         "band",
         "raw_score",
         "personnel",
+        "duration_high_hr",
     )
 
 
+def without_removed(bookings: DataFrame, removals: DataFrame) -> DataFrame:
+    return bookings.join(removals.select("request_id").distinct(), "request_id", "left_anti")
+
+
 def plan_week(
     bookings: DataFrame, removals: DataFrame | None, bundle: PlanningBundle, models: LinearModels | None
 ) -> DataFrame:
     """Plan every booked event not withdrawn, numbered by date, hour (null last), id."""
     if removals is not None:
-        bookings = bookings.join(removals.select("request_id").distinct(), "request_id", "left_anti")
+        bookings = without_removed(bookings, removals)
     scored = score_bookings(bookings, bundle, models)
     keyed = scored.withColumn("_hour_last", F.coalesce(F.col("hour"), F.lit(2**31 - 1)))
     seq = prefix_scan(keyed, [], ["date", "_hour_last", "hour", "request_id"])
@@ -171,3 +176,41 @@ def zone_conflicts(plan: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2)
         .select("date", "zone", "n", F.transform("_items", lambda x: x["_label"]).alias("labels"))
     )
+
+
+def peak_staffing(scored: DataFrame) -> DataFrame:
+    """Most personnel needed at once per zone and day, over bookings that overlap.
+
+    Bookings start on the hour, so one that lasts 2.3 hours counts at three starts.
+    Each adds its personnel when it starts and takes them away when it is over; the
+    running sum per zone is a distributed prefix scan over hours, not bookings.
+    Only hours at which a booking starts count; the earliest wins a tie.
+    """
+    start = F.unix_date("date").cast("long") * 24 + F.col("hour")
+    end = start + F.greatest(F.lit(1), F.ceil("duration_high_hr"))
+    people = F.col("personnel").cast("long")
+    one = F.lit(1).cast("long")
+    changes = F.array(
+        F.struct(start.alias("at"), people.alias("people"), one.alias("running"), F.lit(True).alias("starts")),
+        F.struct(end.alias("at"), (-people).alias("people"), (-one).alias("running"), F.lit(False).alias("starts")),
+    )
+    moments = (
+        scored.where("hour between 0 and 23")
+        .select("zone", F.inline(changes))
+        .groupBy("zone", "at")
+        .agg(F.sum("people").alias("people"), F.sum("running").alias("running"), F.max("starts").alias("starts"))
+    )
+    totals = prefix_scan(moments, ["zone"], ["at"], ["people", "running"]).where("starts")
+    hour = (F.col("at") % 24).cast("int")
+    best = F.struct(F.col("_run_people").alias("people"), (-hour).alias("before"), F.col("_run_running").alias("running"))
+    return (
+        totals.groupBy("zone", F.date_from_unix_date(F.floor(F.col("at") / 24).cast("int")).alias("date"))
+        .agg(F.max(best).alias("_top"))
+        .select(
+            "zone",
+            "date",
+            F.col("_top.people").alias("peak_personnel"),
+            (-F.col("_top.before")).alias("peak_hour"),
+            F.col("_top.running").alias("running"),
+        )
+    )

@@ -187,6 +187,16 @@ def corridor_pair_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("corridor", "cause").agg(F.count(F.lit(1)).alias("n"))
 
 
+def corridor_hour_profile(clean: DataFrame) -> DataFrame:
+    """Incidents per corridor and UTC start hour, all 24 hours, with the corridor's
+    peak hour (the earliest on a tie)."""
+    counts = clean.groupBy("corridor").agg(F.array(*[F.count_if(F.col("hour") == h) for h in range(24)]).alias("_counts"))
+    peak = (F.array_position("_counts", F.array_max("_counts")) - 1).cast("int")
+    return counts.select("corridor", peak.alias("peak_hour"), F.posexplode("_counts").alias("hour", "n")).select(
+        "corridor", "hour", "n", "peak_hour"
+    )
+
+
 def zone_corridors(corridor_prof: DataFrame) -> DataFrame:
     """Corridors under each modal zone, sorted by code point."""
     return corridor_prof.groupBy("zone").agg(F.sort_array(F.collect_list("corridor")).alias("corridors"))

@@ -16,12 +16,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.calendar import utc_date
 from roadpulse.functions.features import hour_bin, sigmoid
 from roadpulse.functions.rounding import clamp01, round_half_up_int
 from roadpulse.operators.profiles import UNZONED, top_per_group
 
 # Event size labels and the scale each gives a planned event.
 SIZE_SCALES = {"Small": 0.7, "Medium": 1.0, "Large": 1.4, "Mega": 1.8}
+#: Label, signal and advice of each severity band.
+BAND_ADVICE = {
+    "low": ("Low", "green", "Routine — standard patrol coverage is sufficient."),
+    "moderate": ("Moderate", "amber", "Notable impact expected — assign a dedicated response team."),
+    "high": ("High", "amber", "Significant congestion risk — pre-position personnel & barricades."),
+    "critical": ("Critical", "red", "Major disruption likely — full deployment plan, divert through-traffic."),
+}
 DEFAULT_REQUEST_HOUR = 18
 DEFAULT_SPREAD = 0.5
 
@@ -80,6 +88,27 @@ def normalize_requests(requests: DataFrame, cause_prof: DataFrame, keep: tuple[s
     )
 
 
+def request_quality(requests: DataFrame, cause_prof: DataFrame, corridor_prof: DataFrame) -> DataFrame:
+    """Faulty requests per UTC submission date: times that are not exactly HH:MM,
+    sizes outside the list, causes and corridors without a profile.  A null time or
+    size means the default and is no fault."""
+    causes = cause_prof.select("cause", F.lit(True).alias("_cause_known"))
+    corridors = corridor_prof.select("corridor", F.lit(True).alias("_corridor_known"))
+    return (
+        requests.where("requested_at is not null")
+        .join(causes, "cause", "left")
+        .join(corridors, "corridor", "left")
+        .groupBy(utc_date(F.col("requested_at")).alias("submitted_on"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(~F.col("time").rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z")).alias("malformed_times"),
+            F.count_if(~F.col("size").isin(*SIZE_SCALES)).alias("unknown_sizes"),
+            F.count_if(F.col("_cause_known").isNull()).alias("unknown_causes"),
+            F.count_if(F.col("_corridor_known").isNull()).alias("unknown_corridors"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- models
 
 
@@ -432,19 +461,42 @@ def plan_deployments(requests: DataFrame, bundle: PlanningBundle, models: Linear
     )
 
 
-def predict_requests(normalized: DataFrame, bundle: PlanningBundle, models: LinearModels) -> DataFrame:
-    """Closure probability and duration with its range for requests with a known cause."""
-    r = normalized.where(F.col("status") == "ok").join(
-        bundle.cause_plan.select("cause", "is_planned"), "cause", "left"
+def explain_plans(plans: DataFrame) -> DataFrame:
+    """The factors behind each plan's severity score, with its band in words.
+    ``plans`` are rows of ``plan_deployments``; those without a plan stay, all null."""
+    known = F.col("status") == "ok"
+    words = {name: F.lit(None).cast("string") for name in ("band_label", "signal", "advice")}
+    for band, texts in BAND_ADVICE.items():
+        for name, text in zip(words, texts):
+            words[name] = F.when(F.col("band") == band, F.lit(text)).otherwise(words[name])
+    return plans.select(
+        "request_id",
+        F.col("term_priority").alias("priority_norm"),
+        F.col("term_duration").alias("duration_norm"),
+        F.col("term_closure").alias("closure_norm"),
+        F.col("term_density").alias("density_norm"),
+        F.col("term_hour").alias("hour_norm"),
+        F.when(known, F.col("scale")).alias("scale"),
+        "raw_score",
+        "band",
+        *[column.alias(name) for name, column in words.items()],
     )
+
+
+def predict_requests(
+    normalized: DataFrame, cause_plan: DataFrame, models: LinearModels, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Closure probability and duration with its range for requests with a known
+    cause, with any ``keep`` columns of the request."""
+    r = normalized.where(F.col("status") == "ok").join(cause_plan.select("cause", "is_planned"), "cause", "left")
     r = with_model_columns(r, models)
-    return r.select("request_id", "z_closure", "closure_prob", "z_duration", "hours", "low_hours", "high_hours")
+    return r.select("request_id", "z_closure", "closure_prob", "z_duration", "hours", "low_hours", "high_hours", *keep)
 
 
-def closure_support(predicted: DataFrame, normalized: DataFrame, pair_counts: DataFrame, min_n: int = 15) -> DataFrame:
-    """Closure hint per scored request: whole percent, low flag, pair history."""
-    reqs = normalized.select("request_id", "cause", "corridor", "requires_closure")
-    joined = predicted.select("request_id", "closure_prob").join(reqs, "request_id").join(
+def closure_support(predicted: DataFrame, pair_counts: DataFrame, min_n: int = 15) -> DataFrame:
+    """Closure hint per scored request: whole percent, low flag, pair history.
+    ``predicted`` keeps the request's cause, corridor and requires_closure."""
+    joined = predicted.join(
         pair_counts.select("corridor", "cause", F.col("n").alias("_pair_n")),
         ["corridor", "cause"],
         "left",

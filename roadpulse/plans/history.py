@@ -124,10 +124,15 @@ class IncidentHistory:
         """Model feature rows (with helper columns), materialised for the fits."""
         return self._keep(feature_rows(self.clean))
 
+    @cached_property
+    def cause_plan(self) -> DataFrame:
+        """Per-cause facts for scoring; triage needs no other table."""
+        return self._keep(cause_plan_table(self.cause_profile, self.hour_shares))
+
     @cached_property
     def planning(self) -> PlanningBundle:
         return PlanningBundle(
-            cause_plan=self._keep(cause_plan_table(self.cause_profile, self.hour_shares)),
+            cause_plan=self.cause_plan,
             corridor_plan=self._keep(
                 corridor_plan_table(self.corridor_profile, self.junction_points, self.station_points)
             ),

@@ -2,10 +2,10 @@
 
 Each function takes a ``SparkSession`` and the folder holding the Parquet
 tables (``raw_incidents.parquet``, ``model_weights.parquet`` and so on) and
-returns the query's result as a DataFrame.  Jobs that persist tables (the
-profile bundle, the incident store, plans, streaming sinks) write them to a
-fresh run folder under the session's shared checkpoint folder and return the
-rows read back from what they wrote.
+returns the query's result as a DataFrame.  Jobs that persist tables return the
+rows read back from what they wrote.  They write to the folder given as an
+argument, so that later runs can go on from it, or else to a fresh run folder
+under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.rounding import round_half_even, round_half_even_py
-from roadpulse.operators import audit, liveops, planning, profiles, scoring, spatial
+from roadpulse.operators import audit, clean, liveops, planning, profiles, scoring, spatial
 from roadpulse.operators import models as M
 from roadpulse.operators.clean import CLEAN_COLUMNS
 from roadpulse.plans import bundle as B
@@ -24,7 +24,7 @@ from roadpulse.plans import training as TR
 from roadpulse.plans.history import IncidentHistory, keep, published_models
 from roadpulse.session import run_folder
 from roadpulse.sources import export as export_src
-from roadpulse.sources.store import STORE_COLUMNS, latest_versions
+from roadpulse.sources.store import STORE_COLUMNS, apply_deliveries, latest_versions
 from roadpulse.sources.tables import read_table
 
 OUTLOOK_START = dt.date(2024, 5, 6)
@@ -51,20 +51,17 @@ def ingest_incident_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/incidents")
 
 
-def upsert_incident_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all delivery batches into the store (latest version per incident)."""
-    store = latest_versions(read_table(spark, folder, "raw_incidents"))
-    out = run_folder(spark, "incident_store")
-    store.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*STORE_COLUMNS)
+def upsert_incident_store(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the delivery batches that the store in ``store_dir`` lacks into it
+    (latest version per incident)."""
+    deliveries = read_table(spark, folder, "raw_incidents")
+    return apply_deliveries(deliveries, store_dir or run_folder(spark, "incident_store")).select(*STORE_COLUMNS)
 
 
 def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The clean incident table, written for reuse by profiles and training."""
-    history = _history(spark, folder)
-    out = run_folder(spark, "clean_incidents")
-    history.clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    cleaned = clean.clean_incidents(latest_versions(read_table(spark, folder, "raw_incidents")))
+    return keep(cleaned.select(*CLEAN_COLUMNS))
 
 
 # ---------------------------------------------------------------- profiles
@@ -98,6 +95,11 @@ def corridor_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _history(spark, folder).pair_counts
 
 
+def corridor_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each road's own daily pattern, for staffing by corridor and hour."""
+    return profiles.corridor_hour_profile(_history(spark, folder).clean)
+
+
 def zone_corridors(spark: SparkSession, folder: str) -> DataFrame:
     return _history(spark, folder).zone_corridors
 
@@ -163,8 +165,9 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.approx_duration_quantiles(_history(spark, folder).clean)
 
 
-def stratified_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return _history(spark, folder).feed
+def stratified_feed(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
+    """Draw the demonstration feed and write it into the bundle."""
+    return B.write_table(_history(spark, folder).feed, bundle_dir or run_folder(spark, "bundle"), "feed")
 
 
 def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,10 +241,14 @@ def train_validate_models(spark: SparkSession, folder: str, trees: int = M.FORES
     return spark.read.parquet(B.table_dir(bundle_dir, "metrics"))
 
 
-def attach_models_to_bundle(spark: SparkSession, folder: str, trees: int = M.FOREST_TREES) -> DataFrame:
-    """Build the profile bundle, then add the refitted models without touching it."""
-    bundle_dir = run_folder(spark, "bundle")
-    build_profile_bundle(spark, folder, bundle_dir)
+def attach_models_to_bundle(
+    spark: SparkSession, folder: str, trees: int = M.FOREST_TREES, bundle_dir: str | None = None
+) -> DataFrame:
+    """Add refitted models to the bundle in ``bundle_dir``, leaving its profiles as
+    they are; without one, build the profiles first."""
+    if bundle_dir is None:
+        bundle_dir = run_folder(spark, "bundle")
+        build_profile_bundle(spark, folder, bundle_dir)
     result = _training(spark, folder, trees)
     return _write_training(spark, result, bundle_dir)
 
@@ -266,9 +273,17 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     return M.class_weights(_history(spark, folder).features)
 
 
-def fit_closure_model(spark: SparkSession, folder: str) -> DataFrame:
-    table, _ = TR.fit_closure_model(_history(spark, folder).features)
-    return table
+def _write_fit(coefficients: DataFrame, model: str, trained_on_n: int, model_dir: str | None) -> DataFrame:
+    """Write a model's coefficients and the number of rows it was trained on."""
+    spark = coefficients.sparkSession
+    out = model_dir or run_folder(spark, f"{model}_model")
+    B.write_table(spark.createDataFrame([(model, trained_on_n)], "model string, trained_on_n bigint"), out, "trained_on")
+    return B.write_table(coefficients, out, "coefficients")
+
+
+def fit_closure_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    table, fitted = TR.fit_closure_model(_history(spark, folder).features)
+    return _write_fit(table, "closure", fitted.trained_on_n, model_dir)
 
 
 def cross_validate_closure(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,9 +301,9 @@ def forest_closure_benchmark(spark: SparkSession, folder: str, trees: int = M.FO
     return table
 
 
-def fit_duration_model(spark: SparkSession, folder: str) -> DataFrame:
-    table, _, _ = TR.fit_duration_model(_history(spark, folder).features)
-    return table
+def fit_duration_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    table, fitted, _ = TR.fit_duration_model(_history(spark, folder).features)
+    return _write_fit(table, "duration", fitted.trained_on_n, model_dir)
 
 
 def cross_validate_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,8 +336,23 @@ def evaluate_duration_model(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def _normalized(spark: SparkSession, folder: str, history: IncidentHistory) -> DataFrame:
-    return scoring.normalize_requests(read_table(spark, folder, "raw_requests"), history.cause_profile)
+def _planning(
+    spark: SparkSession, folder: str, bundle_dir: str | None = None, with_models: bool = True
+) -> tuple[scoring.PlanningBundle, scoring.LinearModels | None]:
+    """What plans are scored with: the stored bundle in ``bundle_dir`` when given,
+    without going back to incidents, else profiles of the folder's history.  A
+    bundle without models is used with the published ones."""
+    if bundle_dir is None:
+        return _history(spark, folder).planning, _models(spark, folder, with_models)
+    tables = B.load_bundle(spark, bundle_dir)
+    stored = B.bundle_models(tables) if with_models else None
+    return B.planning_bundle(tables), stored or _models(spark, folder, with_models)
+
+
+def _normalized(
+    spark: SparkSession, folder: str, profiled: IncidentHistory | scoring.PlanningBundle
+) -> DataFrame:
+    return scoring.normalize_requests(read_table(spark, folder, "raw_requests"), profiled.cause_profile)
 
 
 def normalize_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,21 +361,39 @@ def normalize_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_requests(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
-    return scoring.predict_requests(_normalized(spark, folder, history), history.planning, published_models(spark, folder))
+    return scoring.predict_requests(_normalized(spark, folder, history), history.cause_plan, published_models(spark, folder))
+
+
+def request_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Faulty forecast requests per submission day, to watch the request feed."""
+    history = _history(spark, folder)
+    requests = read_table(spark, folder, "raw_requests")
+    return scoring.request_quality(requests, history.cause_profile, history.corridor_profile)
 
 
 def closure_support(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
-    norm = _normalized(spark, folder, history)
-    predicted = scoring.predict_requests(norm, history.planning, published_models(spark, folder))
-    return scoring.closure_support(predicted, norm, history.pair_counts)
+    predicted = scoring.predict_requests(
+        _normalized(spark, folder, history),
+        history.cause_plan,
+        published_models(spark, folder),
+        keep=("cause", "corridor", "requires_closure"),
+    )
+    return scoring.closure_support(predicted, history.pair_counts)
 
 
-def plan_deployments(spark: SparkSession, folder: str, with_models: bool = True) -> DataFrame:
+def explain_deployments(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
+    """Why each request got its severity: the score's factors and the band's advice."""
+    bundle, models = _planning(spark, folder, bundle_dir)
+    return scoring.explain_plans(scoring.plan_deployments(_normalized(spark, folder, bundle), bundle, models))
+
+
+def plan_deployments(
+    spark: SparkSession, folder: str, with_models: bool = True, bundle_dir: str | None = None
+) -> DataFrame:
     """Flagship: a deployment plan for every forecast request."""
-    history = _history(spark, folder)
-    norm = _normalized(spark, folder, history)
-    plan = scoring.plan_deployments(norm, history.planning, _models(spark, folder, with_models))
+    bundle, models = _planning(spark, folder, bundle_dir, with_models)
+    plan = scoring.plan_deployments(_normalized(spark, folder, bundle), bundle, models)
     out = run_folder(spark, "deployment_plans")
     plan.select("request_id", *scoring.PLAN_COLUMNS).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -385,39 +433,46 @@ def project_outlook(spark: SparkSession, folder: str, with_models: bool = True)
     return spark.read.parquet(out)
 
 
-def _week_plan(spark: SparkSession, folder: str, with_models: bool = True) -> DataFrame:
-    h = _history(spark, folder)
+def plan_week(spark: SparkSession, folder: str, with_models: bool = True, bundle_dir: str | None = None) -> DataFrame:
+    """Plan every booked event that was not withdrawn."""
+    bundle, models = _planning(spark, folder, bundle_dir, with_models)
     bookings = read_table(spark, folder, "planned_events")
     removals = read_table(spark, folder, "planned_removals")
-    plan = planning.plan_week(bookings, removals, h.planning, _models(spark, folder, with_models))
+    plan = planning.plan_week(bookings, removals, bundle, models)
     out = run_folder(spark, "week_plan")
     plan.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def plan_week(spark: SparkSession, folder: str, with_models: bool = True) -> DataFrame:
-    return _week_plan(spark, folder, with_models)
-
-
 def week_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.week_summary(_week_plan(spark, folder))
+    return planning.week_summary(plan_week(spark, folder))
 
 
 def zone_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.zone_conflicts(_week_plan(spark, folder))
+    return planning.zone_conflicts(plan_week(spark, folder))
+
+
+def peak_staffing(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
+    """Most personnel that booked events of a zone need at once, per day."""
+    bundle, models = _planning(spark, folder, bundle_dir)
+    bookings = read_table(spark, folder, "planned_events")
+    standing = planning.without_removed(bookings, read_table(spark, folder, "planned_removals"))
+    return planning.peak_staffing(planning.score_bookings(standing, bundle, models))
 
 
 # ---------------------------------------------------------------- live operations
 
 
 def _triage(spark: SparkSession, folder: str, h: IncidentHistory, as_of_hour: int | None = None) -> DataFrame:
-    return liveops.triage_rows(h.clean, h.planning.cause_plan, published_models(spark, folder), as_of_hour)
+    return liveops.triage_rows(h.clean, h.cause_plan, published_models(spark, folder), as_of_hour)
 
 
-def triage_live_feed(spark: SparkSession, folder: str, as_of_hour: int | None = None) -> DataFrame:
+def triage_live_feed(
+    spark: SparkSession, folder: str, as_of_hour: int | None = None, predictions_dir: str | None = None
+) -> DataFrame:
     """Triage every current incident and write the prediction table."""
     h = _history(spark, folder)
-    out = run_folder(spark, "triage")
+    out = predictions_dir or run_folder(spark, "triage")
     _triage(spark, folder, h, as_of_hour).drop("is_high").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -427,15 +482,17 @@ def feed_totals(spark: SparkSession, folder: str) -> DataFrame:
     return liveops.feed_totals(_triage(spark, folder, h))
 
 
-def _predictions(spark: SparkSession, folder: str) -> DataFrame:
+def _predictions(spark: SparkSession, folder: str, predictions_dir: str | None) -> DataFrame:
+    """The prediction table that triage wrote, or a new one."""
+    if predictions_dir is not None:
+        return spark.read.parquet(predictions_dir)
     h = _history(spark, folder)
     return keep(_triage(spark, folder, h).select("incident_id", "predicted_hours"))
 
 
-def outcome_errors(spark: SparkSession, folder: str) -> DataFrame:
-    return liveops.outcome_errors(read_table(spark, folder, "outcomes"), _predictions(spark, folder))
+def outcome_errors(spark: SparkSession, folder: str, predictions_dir: str | None = None) -> DataFrame:
+    return liveops.outcome_errors(read_table(spark, folder, "outcomes"), _predictions(spark, folder, predictions_dir))
 
 
-def track_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    errors = liveops.outcome_errors(read_table(spark, folder, "outcomes"), _predictions(spark, folder))
-    return liveops.track_forecast_accuracy(errors)
+def track_forecast_accuracy(spark: SparkSession, folder: str, predictions_dir: str | None = None) -> DataFrame:
+    return liveops.track_forecast_accuracy(outcome_errors(spark, folder, predictions_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.schema import INCIDENT_STORE
+from roadpulse.sources.tables import folder_numbers
 
 STORE_COLUMNS = [f.name for f in INCIDENT_STORE.fields]
 
@@ -38,3 +39,28 @@ def upsert_incident_store(store: DataFrame | None, batch: DataFrame) -> DataFram
     incoming = batch.select(*STORE_COLUMNS)
     merged = incoming if store is None else store.select(*STORE_COLUMNS).unionByName(incoming)
     return latest_versions(merged)
+
+
+def apply_deliveries(deliveries: DataFrame, store_dir: str) -> DataFrame:
+    """Apply the batches that the store in ``store_dir`` has not seen; return the store.
+
+    Every change writes a new ``version=<n>`` folder with the incidents and then the
+    ``ingested_at`` of each applied batch.  A version counts once its batches are
+    written, so a run that stopped midway changes nothing and the next one starts at
+    the first unapplied batch.  Earlier versions stay readable.
+    """
+    spark = deliveries.sparkSession
+    store, pending = None, deliveries
+    batches = deliveries.select("ingested_at").distinct()
+    complete = folder_numbers(spark, store_dir, "version", "batches/_SUCCESS")
+    if complete:
+        current = f"{store_dir}/version={complete[-1]}"
+        store, applied = spark.read.parquet(f"{current}/incidents"), spark.read.parquet(f"{current}/batches")
+        pending = deliveries.join(applied, "ingested_at", "left_anti")
+        if pending.isEmpty():
+            return store
+        batches = batches.unionByName(applied).distinct()
+    target = f"{store_dir}/version={max(folder_numbers(spark, store_dir, 'version'), default=0) + 1}"
+    upsert_incident_store(store, pending).write.parquet(f"{target}/incidents")
+    batches.write.parquet(f"{target}/batches")
+    return spark.read.parquet(f"{target}/incidents")

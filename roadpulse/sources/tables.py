@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,15 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def folder_numbers(spark: SparkSession, parent: str, name: str, marker: str = "") -> list[int]:
+    """Numbers of the ``name=<number>`` folders in ``parent``, ascending; with
+    ``marker``, of those that hold this file."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/{name}=*/{marker}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+    return sorted(int(re.findall(rf"/{name}=(\d+)", path)[-1]) for path in found)
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files of table ``name`` as a stream with its fixed schema.
 

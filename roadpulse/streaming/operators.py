@@ -21,9 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.operators import liveops, planning
 from roadpulse.operators.clean import clean_incidents
 from roadpulse.operators.scoring import LinearModels, PlanningBundle
-from roadpulse.sources.store import STORE_COLUMNS
-from roadpulse.streaming.sinks import EpochLog, previous_row
-from roadpulse.streaming.versions import version_delta
+from roadpulse.sources.store import STORE_COLUMNS, upsert_incident_store
+from roadpulse.streaming.sinks import EpochLog
 
 
 def _start(stream: DataFrame, sink, checkpoint: str, name: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
@@ -36,21 +35,41 @@ def _start(stream: DataFrame, sink, checkpoint: str, name: str, available_now: b
 
 
 def start_incident_ingest(deliveries: DataFrame, log: EpochLog, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch's latest delivery per incident to the log."""
+    """Append every delivered version to the log, without personal data."""
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        slim = batch.where(F.col("incident_id").isNotNull()).select(*STORE_COLUMNS)
-        latest = slim.groupBy("incident_id").agg(
-            F.max_by(F.struct(*[F.col(c) for c in STORE_COLUMNS if c != "incident_id"]), F.col("ingested_at")).alias("_r")
-        )
-        log.write(latest.select("incident_id", "_r.*"), epoch_id)
+        log.write(batch.where(F.col("incident_id").isNotNull()).select(*STORE_COLUMNS), epoch_id)
 
     return _start(deliveries, sink, checkpoint, "incident_ingest", available_now)
 
 
 def incident_store(spark: SparkSession, log: EpochLog) -> DataFrame:
-    """The store as of the processed batches: greatest ingested_at per incident."""
-    latest = log.latest(spark, ["incident_id"], ["ingested_at"])
-    return latest.select(*STORE_COLUMNS)
+    """The store as of the processed batches: greatest ingested_at per incident, from
+    the last snapshot and the epochs after it."""
+    fresh = log.read(spark, after=log.compacted(spark)).select(*STORE_COLUMNS)
+    snapshot = log.snapshot(spark, "incidents")
+    return upsert_incident_store(snapshot, fresh)
+
+
+def compact_incident_store(spark: SparkSession, log: EpochLog) -> DataFrame:
+    """Fold the log into a new snapshot: one row per incident and its number of
+    distinct ``versions``.
+
+    The snapshot's ``incidents`` are written last and count from then on, so readers
+    see the old state or the new one, and a stop midway loses nothing.  The keys of all
+    folded versions stay in ``versions``, so that a copy delivered later isn't counted
+    again.  ``folded`` holds the total of versions that others replaced.
+    """
+    last = log.epochs(spark)[-1]
+    fresh = log.read(spark, after=log.compacted(spark)).where(F.col("epoch") <= last)
+    keys = fresh.select("incident_id", "ingested_at")
+    known = log.snapshot(spark, "versions")
+    target = log.new_snapshot(spark, last)
+    (keys if known is None else keys.unionByName(known)).distinct().write.parquet(f"{target}/versions")
+    counts = spark.read.parquet(f"{target}/versions").groupBy("incident_id").agg(F.count(F.lit(1)).alias("versions"))
+    counts.agg(F.coalesce(F.sum(F.col("versions") - 1), F.lit(0)).alias("folded")).write.parquet(f"{target}/folded")
+    merged = upsert_incident_store(log.snapshot(spark, "incidents"), fresh)
+    merged.join(counts, "incident_id").write.parquet(f"{target}/incidents")
+    return spark.read.parquet(f"{target}/incidents")
 
 
 # ---------------------------------------------------------------- triage
@@ -81,44 +100,10 @@ def triage_result(spark: SparkSession, log: EpochLog) -> DataFrame:
 
 # ---------------------------------------------------------------- feed totals
 
-_TOTALS = "incidents long, high_priority long, high_or_critical long, total_personnel long"
-_TOTALS_STATE = "ts long, high long, hoc long, personnel long"
-
-
-def feed_total_deltas(triaged: DataFrame) -> DataFrame:
-    """Per arriving version, the change it makes to the feed totals: a newer
-    version replaces the older one's contribution, an older one changes nothing."""
-    slim = triaged.select(
-        "incident_id",
-        F.unix_micros("ingested_at").alias("ts"),
-        F.col("is_high").cast("long").alias("high"),
-        F.col("band").isin("high", "critical").cast("long").alias("hoc"),
-        F.col("personnel").cast("long").alias("personnel"),
-    )
-    return slim.groupBy("incident_id").applyInPandasWithState(
-        version_delta, _TOTALS, _TOTALS_STATE, "append", "NoTimeout"
-    )
-
-
-def start_feed_totals(deltas: DataFrame, log: EpochLog, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Add each batch's deltas to the previous totals; one row per epoch."""
-    cols = ["incidents", "high_priority", "high_or_critical", "total_personnel"]
-
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        change = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])
-        before = previous_row(spark, log, epoch_id)
-        if before is not None:
-            change = change.unionByName(before.select(*cols)).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
-        log.write(change, epoch_id)
-
-    return _start(deltas, sink, checkpoint, "feed_totals", available_now)
-
 
 def feed_totals_result(spark: SparkSession, log: EpochLog) -> DataFrame:
-    cols = ["incidents", "high_priority", "high_or_critical", "total_personnel"]
-    latest = previous_row(spark, log, 2**62)
-    return latest.select(*cols)
+    """Feed totals over the triage log: each incident counts once, by its latest version."""
+    return liveops.feed_totals(log.latest(spark, ["incident_id"], ["ingested_at"]))
 
 
 # ---------------------------------------------------------------- accuracy

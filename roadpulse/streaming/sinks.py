@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from roadpulse.sources.tables import folder_numbers
+
 
 class EpochLog:
     """A folder of per-epoch Parquet outputs of one streaming query."""
@@ -28,11 +30,39 @@ class EpochLog:
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(self.epoch_path(epoch_id))
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
+    def epochs(self, spark: SparkSession) -> list[int]:
+        """Completely written epochs, ascending."""
+        return folder_numbers(spark, self.path, "epoch", "_SUCCESS")
+
+    def read(self, spark: SparkSession, after: int = -1) -> DataFrame | None:
+        """Rows of the epochs later than ``after``; None while nothing was written."""
         try:
-            return spark.read.option("basePath", self.path).parquet(f"{self.path}/epoch=*")
+            log = spark.read.option("basePath", self.path).parquet(f"{self.path}/epoch=*")
         except AnalysisException:
             return None
+        return log.where(F.col("epoch") > after)
+
+    def _snapshots(self, spark: SparkSession) -> list[int]:
+        return folder_numbers(spark, f"{self.path}-snapshots", "run", "epoch=*/incidents/_SUCCESS")
+
+    def _current(self, spark: SparkSession) -> str | None:
+        runs = self._snapshots(spark)
+        return f"{self.path}-snapshots/run={runs[-1]}" if runs else None
+
+    def compacted(self, spark: SparkSession) -> int:
+        """The last epoch that the current snapshot holds, -1 without a snapshot."""
+        current = self._current(spark)
+        return folder_numbers(spark, current, "epoch")[-1] if current else -1
+
+    def snapshot(self, spark: SparkSession, table: str) -> DataFrame | None:
+        """A table of the current snapshot."""
+        current = self._current(spark)
+        return spark.read.parquet(f"{current}/epoch={self.compacted(spark)}/{table}") if current else None
+
+    def new_snapshot(self, spark: SparkSession, epoch_id: int) -> str:
+        """An unused folder for a snapshot of all epochs up to ``epoch_id``."""
+        runs = folder_numbers(spark, f"{self.path}-snapshots", "run")
+        return f"{self.path}-snapshots/run={max(runs, default=0) + 1}/epoch={epoch_id}"
 
     def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
         """Per key, the row that is greatest by ``order`` (then by epoch)."""
@@ -46,13 +76,3 @@ class EpochLog:
             .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), ranked).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload if c != "epoch"])
         )
-
-
-def previous_row(spark: SparkSession, log: EpochLog, epoch_id: int) -> DataFrame | None:
-    """The single row written by the latest epoch before ``epoch_id``."""
-    df = log.read(spark)
-    if df is None:
-        return None
-    before = df.where(F.col("epoch") < int(epoch_id))
-    w = Window.orderBy(F.desc("epoch"))
-    return before.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")

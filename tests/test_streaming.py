@@ -11,6 +11,7 @@ from roadpulse.operators import liveops, planning
 from roadpulse.plans.history import IncidentHistory, published_models
 from roadpulse.sources.store import latest_versions
 from roadpulse.sources.tables import read_table, stream_table
+from roadpulse.streaming import jobs as stream_jobs
 from roadpulse.streaming import operators as S
 from roadpulse.streaming.sinks import EpochLog
 
@@ -58,10 +59,9 @@ def test_ingest_and_triage_survive_restart(spark, sf0001, scratch, history):
         stream = stream_table(spark, landing, "raw_incidents", max_files_per_trigger=1)
         _run(S.start_incident_ingest(stream, store_log, checkpoints["store"]))
         stream = stream_table(spark, landing, "raw_incidents", max_files_per_trigger=1)
-        _run(S.start_triage(stream, history.planning.cause_plan, models, triage_log, checkpoints["triage"]))
+        _run(S.start_triage(stream, history.cause_plan, models, triage_log, checkpoints["triage"]))
         stream = stream_table(spark, landing, "raw_incidents", max_files_per_trigger=1)
-        triaged = S.triaged_versions(stream, history.planning.cause_plan, models)
-        _run(S.start_feed_totals(S.feed_total_deltas(triaged), totals_log, checkpoints["totals"]))
+        _run(S.start_triage(stream, history.cause_plan, models, totals_log, checkpoints["totals"]))
 
     _stage(staged[:3], landing)
     run_all()
@@ -75,18 +75,18 @@ def test_ingest_and_triage_survive_restart(spark, sf0001, scratch, history):
     assert stream_store.count() == batch_store.count()
     assert stream_store.exceptAll(batch_store).count() == 0
 
-    batch_triage = liveops.triage_live_feed(history.clean, history.planning.cause_plan, models)
+    batch_triage = liveops.triage_live_feed(history.clean, history.cause_plan, models)
     stream_triage = S.triage_result(spark, triage_log)
     assert stream_triage.exceptAll(batch_triage).count() == 0 and batch_triage.exceptAll(stream_triage).count() == 0
 
-    batch_totals = liveops.feed_totals(liveops.triage_rows(history.clean, history.planning.cause_plan, models)).collect()[0]
+    batch_totals = liveops.feed_totals(liveops.triage_rows(history.clean, history.cause_plan, models)).collect()[0]
     stream_totals = S.feed_totals_result(spark, totals_log).collect()[0]
     assert stream_totals.asDict() == batch_totals.asDict()
 
 
 def test_accuracy_and_conflicts_streams(spark, sf0001, scratch, history):
     models = published_models(spark, sf0001)
-    predictions = liveops.triage_rows(history.clean, history.planning.cause_plan, models).select("incident_id", "predicted_hours").cache()
+    predictions = liveops.triage_rows(history.clean, history.cause_plan, models).select("incident_id", "predicted_hours").cache()
     outcomes = read_table(spark, sf0001, "outcomes")
     landing = os.path.join(scratch, "outcomes")
     os.makedirs(landing)
@@ -114,3 +114,28 @@ def test_accuracy_and_conflicts_streams(spark, sf0001, scratch, history):
     streamed_conf = S.conflicts_result(spark, clog)
     batch_conf = planning.zone_conflicts(planning.plan_week(bookings, None, history.planning, models))
     assert sorted(map(tuple, streamed_conf.collect())) == sorted(map(tuple, batch_conf.collect()))
+
+
+def test_jobs_resume_and_compaction_keeps_the_store(spark, sf0001, scratch):
+    """A stopped ingest goes on in its folder; snapshots change no result."""
+    raw = read_table(spark, sf0001, "raw_incidents")
+    staged = _spread_files(raw, os.path.join(scratch, "parts"), 4, "ingested_at")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    _stage(staged[:2], landing)
+    stream_jobs.stream_ingest_incidents(spark, sf0001, landing, 1, out)
+    first = stream_jobs.incident_store_compaction(spark, sf0001, landing, out)
+    log = EpochLog(os.path.join(out, "log"))
+    assert log.epochs(spark) == [0, 1] and log.compacted(spark) == 1
+    assert S.incident_store(spark, log).count() == first.count()
+    _stage(staged[2:], landing)
+    expected = latest_versions(raw)
+    resumed = stream_jobs.stream_ingest_incidents(spark, sf0001, landing, 1, out)
+    assert log.epochs(spark) == [0, 1, 2, 3]
+    assert resumed.exceptAll(expected).count() == 0 and resumed.count() == expected.count()
+    versions = raw.where("incident_id is not null").groupBy("incident_id").agg(F.countDistinct("ingested_at").alias("versions"))
+    for _ in range(2):
+        compacted = stream_jobs.incident_store_compaction(spark, sf0001, landing, out)
+        assert compacted.drop("versions").exceptAll(expected).count() == 0
+        assert compacted.select("incident_id", "versions").exceptAll(versions).count() == 0
+        assert compacted.count() == expected.count()
