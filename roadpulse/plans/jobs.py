@@ -24,7 +24,7 @@ from roadpulse.plans import training as TR
 from roadpulse.plans.history import IncidentHistory, keep, published_models
 from roadpulse.session import run_folder
 from roadpulse.sources import export as export_src
-from roadpulse.sources.store import STORE_COLUMNS, apply_deliveries, latest_versions
+from roadpulse.sources.store import LINE_COLUMNS, STORE_COLUMNS, apply_deliveries, latest_versions, merge_export
 from roadpulse.sources.tables import read_table
 
 OUTLOOK_START = dt.date(2024, 5, 6)
@@ -58,10 +58,21 @@ def upsert_incident_store(spark: SparkSession, folder: str, store_dir: str | Non
     return apply_deliveries(deliveries, store_dir or run_folder(spark, "incident_store")).select(*STORE_COLUMNS)
 
 
-def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean incident table, written for reuse by profiles and training."""
+def merge_export_into_store(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Bring the store in ``store_dir`` up to date with the deliveries, then merge the text
+    export into it; unusable lines are quarantined beside the new version."""
+    store_dir = store_dir or run_folder(spark, "incident_store")
+    apply_deliveries(read_table(spark, folder, "raw_incidents"), store_dir)
+    lines, quarantined = export_src.ingest_incident_export(read_table(spark, folder, "incident_export"))
+    return merge_export(lines, quarantined, store_dir).select(*STORE_COLUMNS, *LINE_COLUMNS, "action")
+
+
+def clean_incidents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The clean incident table, written to ``out_dir`` for reuse by profiles and training."""
     cleaned = clean.clean_incidents(latest_versions(read_table(spark, folder, "raw_incidents")))
-    return keep(cleaned.select(*CLEAN_COLUMNS))
+    out = out_dir or run_folder(spark, "clean_incidents")
+    cleaned.select(*CLEAN_COLUMNS).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # ---------------------------------------------------------------- profiles

@@ -58,11 +58,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared checkpoint
     folder and read it back: one job, lineage cut, and later reads keep column
-    pruning and filter pushdown (a checkpointed RDD has neither)."""
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    pruning and filter pushdown (a checkpointed RDD has neither).  The folder
+    goes when the Python process ends."""
+    return Workspace(df.sparkSession, name).save(df, "table")
 
 
 class Workspace:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from roadpulse.operators import planning, profiles, scoring
 from roadpulse.plans import bundle as B
 from roadpulse.plans import jobs
-from roadpulse.sources.store import apply_deliveries, latest_versions
+from roadpulse.sources.store import LINE_COLUMNS, STORE_COLUMNS, apply_deliveries, latest_versions, merge_lines
 from roadpulse.sources.tables import folder_numbers, read_table
+from tests.builders import T0, incident, store
 
 
 def _same(left, right) -> bool:
@@ -29,6 +30,39 @@ def test_store_applies_only_new_batches(spark, sf0001, scratch):
     assert folder_numbers(spark, scratch, "version", "batches/_SUCCESS") == [1, 3]
 
 
+def test_export_lines_replace_stored_incidents(spark):
+    """Made-up incidents and lines: ties, nulls and a repeated merge."""
+    stored = store(spark, [incident(1, zone="N"), incident(2)])
+    later = T0 + dt.timedelta(days=1)
+    lines = [
+        incident(1, corridor="old", source_file="b", line_no=9),
+        incident(1, corridor="new", modified_datetime=later, source_file="a", line_no=2),
+        incident(3, corridor="low", source_file="a", line_no=10),
+        incident(3, corridor="high", source_file="b", line_no=1),
+    ]
+    names = [c for c in [*STORE_COLUMNS, *LINE_COLUMNS] if c != "ingested_at"]
+    types = [f"{f.name} {f.dataType.simpleString()}" for f in stored.schema if f.name != "ingested_at"]
+    typed = spark.createDataFrame([tuple(x.get(n) for n in names) for x in lines], ", ".join([*types, "source_file string, line_no long"]))
+    once = merge_lines(stored, typed)
+    told = ("incident_id", "corridor", "zone", "source_file", "line_no", "action")
+    assert sorted(tuple(r) for r in once.select(*told).collect()) == [
+        (1, "new", None, "a", 2, "replaced"), (2, "A", None, None, None, "kept"), (3, "high", None, "b", 1, "added")
+    ]
+    assert {r.incident_id for r in once.where("ingested_at is null").collect()} == {1, 3}
+    assert _same(merge_lines(once, typed).drop("action"), once.drop("action"))
+
+
+def test_export_merged_into_stored_incidents(spark, sf0001, scratch):
+    once = jobs.merge_export_into_store(spark, sf0001, scratch)
+    assert _same(jobs.merge_export_into_store(spark, sf0001, scratch).drop("action"), once.drop("action"))
+    assert {r.action for r in once.select("action").distinct().collect()} == {"kept", "replaced", "added"}
+    quarantined = spark.read.parquet(f"{scratch}/version=2/quarantine")
+    assert quarantined.count() > 0 and quarantined.columns == ["source_file", "line_no", "reason"]
+    raw = read_table(spark, sf0001, "raw_incidents").limit(5).withColumn("ingested_at", F.lit("2030-01-01").cast("timestamp"))
+    after = apply_deliveries(raw, scratch)
+    assert after.count() == once.count() and after.where("line_no is not null").count() > 0
+
+
 def test_plans_from_a_stored_bundle(spark, sf0001, scratch):
     bundle_dir = os.path.join(scratch, "bundle")
     jobs.build_profile_bundle(spark, sf0001, bundle_dir)
