@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,24 +59,41 @@ class TrigramModel:
         return np.stack(sums, 1) / np.maximum(count, 1)[:, None], count
 
 
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.portions(batches):
+        names = batch["lang"].dictionary_encode()
+        code, row = _trigrams(batch["text"])
+        found, count = np.unique(names.indices.to_numpy()[row] * np.int64(BUCKETS) + code, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [names.dictionary.take(pa.array(found // BUCKETS)), pa.array(found % BUCKETS), pa.array(count)], ["lang", "code", "n"]
+        )
+
+
 def fit_trigrams(
-    labelled: DataFrame, sample_rows: int = 4000, max_chars: int = 20_000, text_col: str = "text", lang_col: str = "lang"
+    labelled: DataFrame, texts_per_language: int = 4000, max_chars: int = 20_000, text_col: str = "text", lang_col: str = "lang"
 ) -> TrigramModel:
-    """Fit on at most ``sample_rows`` labelled rows, drawn by hash from those of up to ``max_chars`` characters."""
+    """Fit on about ``texts_per_language`` distinct texts of each label, or on all if it has no more.
+
+    The texts are drawn by hash and read up to ``max_chars`` characters.  However rare it
+    is, every label is in the model, unless its texts hold no trigrams.
+    """
     rows = (
-        labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-        .where("lang is not null and text is not null")
-        .where(F.char_length("text").between(1, max_chars))
-        .orderBy(F.xxhash64("text"), "lang")
-        .limit(sample_rows)
+        labelled.select(F.substring(F.col(text_col), 1, max_chars).alias("text"), F.col(lang_col).alias("lang"))
+        .where("lang is not null and text != ''")
+        .withColumn("key", F.xxhash64("text"))
+    )
+    sizes = Workspace(labelled.sparkSession, "trigrams").save(rows.groupBy("lang").agg(F.count_distinct("key").alias("texts")), "sizes")
+    drawn = rows.join(sizes, "lang").where(F.pmod("key", F.lit(1 << 31)) / float(1 << 31) * F.col("texts") < texts_per_language)
+    counts = (
+        drawn.dropDuplicates(["lang", "key"]).select("lang", "text")
+        .mapInArrow(_count_trigrams, "lang string, code long, n long")
+        .groupBy("lang", "code").agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    names = np.array(rows["lang"].to_pylist(), dtype=object)
-    languages = sorted(set(names))
+    languages = sorted(counts["lang"].unique().to_pylist())
     table = np.full((len(languages), BUCKETS), 0.05)
-    for i, language in enumerate(languages):
-        code, _ = _trigrams(rows["text"].filter(pa.array(names == language)))
-        table[i] += np.bincount(code, minlength=BUCKETS)
+    place = pc.index_in(counts["lang"], pa.array(languages, counts["lang"].type)).to_numpy()
+    table[place, counts["code"].to_numpy()] += counts["n"].to_numpy()
     return TrigramModel(languages, np.log(table / table.sum(1, keepdims=True)))
 
 

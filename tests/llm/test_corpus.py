@@ -205,6 +205,16 @@ def test_languages_on_held_out_rows(spark, sf001):
     assert {r.id: r.accepted for r in language_id.identify_languages(odd, model).collect()} == {1: False, 2: False, 3: False, 4: True}
 
 
+def test_rare_languages_are_known(spark):
+    # Made-up documents: many in one language, and two languages with one document each.
+    rare = [(-1, "Сегодня утром на главной дороге было много машин и снега", "ru"), (-2, "η κίνηση στον δρόμο ήταν μεγάλη " * 700, "el")]
+    common = spark.range(20_000).select("id", F.concat(F.lit("the road was closed this morning near exit "), F.hex("id")), F.lit("en"))
+    docs = common.union(spark.createDataFrame(rare, "id long, text string, lang string")).toDF("doc_id", "text", "lang")
+    assert language_id.fit_trigrams(docs).languages == ["el", "en", "ru"]
+    kept = corpus_pipeline.keep_readable(spark, docs.withColumn("source", F.lit("s")), "").where("doc_id < 0")
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(-1, "ru"), (-2, "el")}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for job in (exact_dedup.exact_duplicates, mixing.mixture_shares, line_dedup.drop_boilerplate, language_model.score_texts,
