@@ -23,8 +23,8 @@ from roadpulse.llm import arrays
 from roadpulse.llm.components import components
 from roadpulse.session import Workspace
 
-#: A set's coarse sketch keeps so many bits of each bin's hash, for 64 times so many bins.
-DEPTH, COARSE = 4, 8
+#: Bits of a set's parity sketch: each says whether an odd number of shingles fell on it.
+PARITY = 2048
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +83,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int
         some = np.flatnonzero(sizes)
         sums = np.zeros((2, len(batch)), np.uint64)
         keys = np.zeros((len(some), bands), np.uint64)
-        coarse = np.zeros((len(some), DEPTH, COARSE), np.uint64)
+        parity = np.zeros((len(some), PARITY // 64), np.uint64)
         if len(some):
             sums[0, some] = np.add.reduceat(arrays.mix(shingles), bounds[some])
             sums[1, some] = np.add.reduceat(arrays.mix(~shingles), bounds[some])
@@ -95,15 +95,16 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int
                 for r in range(rows):
                     band = arrays.pair(band, drawn[:, r::rows])
                 keys[a : a + 1000] = band
-                mixed = arrays.mix(drawn[:, : 64 * COARSE])
-                for bit in range(DEPTH):
-                    coarse[a : a + 1000, bit] = np.packbits((mixed >> np.uint64(bit) & np.uint64(1)).astype(bool), axis=1).view(np.uint64)
+                cell = np.repeat(np.arange(len(drawn)) * PARITY, np.diff(part))
+                cell += (shingles[part[0] : part[-1]] % np.uint64(PARITY)).astype(np.int64)
+                odd = np.bincount(cell, minlength=len(drawn) * PARITY) & 1
+                parity[a : a + 1000] = np.packbits(odd.astype(bool)).view(np.uint64).reshape(len(drawn), -1)
         lists = np.append(0, np.cumsum(np.where(sizes > 0, 1, 0)))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes), arrays.as_long(sums[0]), arrays.as_long(sums[1]),
              pa.ListArray.from_arrays(pa.array((lists * bands).astype(np.int32)), arrays.as_long(keys.ravel())),
-             pa.ListArray.from_arrays(pa.array((lists * DEPTH * COARSE).astype(np.int32)), arrays.as_long(coarse.ravel()))],
-            ["doc_id", "n", "set_a", "set_b", "bands", "coarse"],
+             pa.ListArray.from_arrays(pa.array((lists * parity.shape[1]).astype(np.int32)), arrays.as_long(parity.ravel()))],
+            ["doc_id", "n", "set_a", "set_b", "bands", "parity"],
         )
 
 
@@ -137,15 +138,14 @@ def near_duplicates(
     100 * intersection >= ``percent`` * union; ``component_id`` is the least id reachable
     over links.  Null and blank texts have no shingles, are linked with nothing and stay.
     Ids must be unique.  At a similarity of 0.8, a pair shares none of the 64 bands of 8
-    with a chance of about 1 in 130,000; at 0.85, of 1 in a billion.  ``bands * rows`` must be
-    at least 512.
+    with a chance of about 1 in 130,000; at 0.85, of 1 in a billion.
     """
     space = Workspace(docs.sparkSession, "near-dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = space.save(
         texts.mapInArrow(
             lambda x: _sketch(x, words, bands, rows),
-            "doc_id long, n long, set_a long, set_b long, bands array<long>, coarse array<long>",
+            "doc_id long, n long, set_a long, set_b long, bands array<long>, parity array<long>",
         ),
         "sketches",
     )
@@ -153,7 +153,7 @@ def near_duplicates(
     # Written before the join, so that Spark can split a class that many documents belong to.
     classes = space.save(some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("lead")), "classes")
     members = space.save(some.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("doc_id", "lead"), "members")
-    leads = sketches.join(members.where("doc_id = lead").select("doc_id"), "doc_id").select("doc_id", "n", "bands", "coarse")
+    leads = sketches.join(members.where("doc_id = lead").select("doc_id"), "doc_id").select("doc_id", "n", "bands", "parity")
     buckets = leads.select("doc_id", F.explode("bands").alias("key"))
     hubs = space.save(
         buckets.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1").select("key", "hub"),
@@ -182,25 +182,21 @@ def near_duplicates(
     )
     mixed = space.save(
         labelled.join(split.where("low != high").select("key", "main"), "key").join(
-            leads.select("doc_id", "n", "bands", "coarse"), "doc_id"
+            leads.select("doc_id", "n", "bands", "parity"), "doc_id"
         ),
         "mixed",
     )
-    outside = mixed.where("component != main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "bands", "coarse")])
-    # Bins of sets at the threshold differ in a share of 1 - similarity, and one in 2**DEPTH
-    # of those looks alike; five standard deviations more rule a pair out before its texts
-    # are fetched.
-    share, size = (100 - percent) / 100 * (1 - 0.5**DEPTH), 64 * COARSE
-    most = int(size * share + 5 * (size * share * (1 - share)) ** 0.5) + 1
-    differ = F.lit(0)
-    for i in range(COARSE):
-        places = range(i, DEPTH * COARSE, COARSE)
-        differ = differ + F.bit_count(reduce(Column.bitwiseOR, [F.col("coarse")[j].bitwiseXOR(F.col("coarse_a")[j]) for j in places]))
+    outside = mixed.where("component != main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "bands", "parity")])
+    # Each shingle that only one of two sets has turns one bit of parity, so the sets differ
+    # in no fewer shingles than bits.  That rules out pairs before their texts are fetched,
+    # and never one that is near enough.
+    differ = reduce(Column.__add__, [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_a")[i])) for i in range(PARITY // 64)])
+    near = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("n_a"))
     across = (
         outside.join(mixed, "key")
         .where((F.col("component") != F.col("component_a")) & (F.col("doc_id") != F.col("hub")))
         .where((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_a")))
-        .where((100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & (differ <= most))
+        .where((100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & near)
         .where(F.array_intersect("bands", "bands_a")[0] == F.col("key"))
         .select(F.greatest("doc_id_a", "doc_id").alias("a"), F.least("doc_id_a", "doc_id").alias("b"))
         .distinct()

@@ -113,6 +113,17 @@ def test_near_duplicates(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), parent[i]) for i in sets}
 
 
+def test_short_near_duplicates_apart_from_the_hub(spark):
+    # Pairs of four and five words, among made-up texts that share their buckets but aren't near.
+    longer = ["w99480 w32388 w23286 w54737 w55283", "w98452 w85242 w48330 w9153 w73699",
+              "w57146 w64168 w56199 w96119 w23501", "w89013 w14518 w44780 w96141 w43123"]
+    shorter = [t.rsplit(" ", 1)[0] for t in longer]
+    hubs = [f"{t} x{i} y{i}" for t in shorter for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(hubs + shorter + longer)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, words=1, percent=80).collect()}
+    assert found == {i: i - 4 if i >= len(hubs) + 4 else i for i in found}
+
+
 def test_mixture_meets_targets(docs, rows):
     found = mixing.mixture_shares(docs, block_words=50).collect()
     sizes = defaultdict(int)
