@@ -57,8 +57,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the weighted mixture takes, with their ``size`` and the words ``taken``."""
-    taken = mixing.mixture_shares(docs).where("taken > 0").select("doc_id", "size", "taken", "first_slot")
+    """Documents that the weighted mixture takes, one row each, with their ``size``, the words
+    ``taken`` and the ``pieces`` that make up the mixture, repeats and cuts included.
+
+    ``mixing.mixture_shares`` says how to lay out the mixture from them.
+    """
+    taken = mixing.mixture_shares(docs).where("taken > 0").select("doc_id", "size", "taken", "first_slot", "pieces")
     return docs.join(Workspace(spark, "mixing-stage").save(taken, "taken"), "doc_id")
 
 

@@ -93,8 +93,9 @@ def mix_sources(
 
     The first table has ``doc_id``, ``size``, ``source``, ``source_size``, ``target``
     and ``place`` (position in the shuffled source); the second has one row per piece
-    of a document in a slot: ``ordinal``, ``place``, ``slot`` (null after the schedule's
-    end), ``start`` (offset in the slot) and ``words``.  A source's last block is cut
+    of a document in a slot: ``ordinal``, ``place``, ``block`` (of the source), ``slot`` (null
+    after the schedule's end), ``start`` (offset in the slot), ``offset`` (in the document)
+    and ``words``.  A source's last block is cut
     where its target is reached.  Null and blank texts have size 0 and no pieces; a
     null source counts as a source of its own; an empty table gives two empty ones.
     The same rows and seed give the same mixture.
@@ -130,19 +131,29 @@ def mix_sources(
     begin = F.greatest(F.col("from"), F.col("block") * block_words)
     pieces = pieces.select(
         "ordinal", "place", "block", (begin - F.col("block") * block_words).alias("start"),
-        (F.least(F.col("to"), (F.col("block") + 1) * block_words) - begin).alias("words"),
+        (begin - F.col("from")).alias("offset"), (F.least(F.col("to"), (F.col("block") + 1) * block_words) - begin).alias("words"),
     )
-    mixture = pieces.join(slot_schedule(targets, block_words), ["ordinal", "block"], "left").drop("block")
+    mixture = pieces.join(slot_schedule(targets, block_words), ["ordinal", "block"], "left")
     return placed, mixture
 
 
 def mixture_shares(docs: DataFrame, **settings) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (words the
-    mixture takes, repeats counted), ``source`` and ``first_slot``."""
+    mixture takes, repeats counted), ``source``, ``first_slot`` and ``pieces``.
+
+    ``pieces`` lists every stretch of the document in the mixture: ``block``, ``start``,
+    ``slot``, ``offset`` and ``words``.  To lay out the mixture, explode it, order by ``slot``
+    (nulls last), ``source``, ``block`` and ``start``, and take ``words`` words of each text,
+    after its first ``offset``.
+    """
     placed, mixture = mix_sources(docs, **settings)
-    taken = mixture.groupBy("ordinal", "place").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    taken = mixture.groupBy("ordinal", "place").agg(
+        F.sum("words").alias("taken"), F.min("slot").alias("first_slot"),
+        F.sort_array(F.collect_list(F.struct("block", "start", "slot", "offset", "words"))).alias("pieces"),
+    )
     return placed.join(taken, ["ordinal", "place"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_slot"
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_slot",
+        F.coalesce("pieces", F.array()).alias("pieces"),
     )
 
 

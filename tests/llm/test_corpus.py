@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,21 @@ def test_mixture_meets_targets(docs, rows):
     assert sorted(found) == sorted(mixing.mixture_shares(docs.repartition(3), block_words=50).collect())
 
 
+def test_mixture_can_be_laid_out(docs):
+    found = mixing.mixture_shares(docs, block_words=50).collect()
+    assert all(r.taken == sum(p.words for p in r.pieces) for r in found)
+    pieces = sorted(((r.source is None, r.source or ""), p.block, p.start, r.doc_id, r.size, p) for r in found for p in r.pieces)
+    slots = defaultdict(set)
+    for source, own in groupby(pieces, key=lambda x: x[0]):
+        at, last, left = 0, None, 0
+        for _, block, start, doc, size, piece in own:
+            assert block * 50 + start == at
+            assert (doc, piece.offset) == (last, size - left) if left else piece.offset == 0
+            at, last, left = at + piece.words, doc, size - piece.offset - piece.words
+            slots[piece.slot].add((source, block))
+    assert all(len(blocks) == 1 for slot, blocks in slots.items() if slot is not None)
+
+
 def test_shared_lines_go(docs, rows):
     found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs, min_sites=5).collect()}
     for i, text, *_ in rows:
