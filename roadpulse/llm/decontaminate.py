@@ -3,11 +3,13 @@
 An item with at most k edits, cut into k + 1 pieces, keeps at least one piece
 untouched.  Documents are searched for all pieces at once; each hit is verified by
 the edit distance of the whole item to the text around it, computed for all of the
-item's characters at once in the bits of one integer.
+item's characters at once in the bits of one integer.  Short items must stand in the
+document unchanged and as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.session import Workspace
 
+#: Blanks, and letters of scripts written without blanks (Thai to Tibetan, Burmese, Khmer,
+#: Japanese, Chinese): a word may begin or end on either side of them.
+BREAKS = re.compile("[ \u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def plain(text: Column) -> Column:
     """Lower-cased letters and digits, with one blank for whatever stands between."""
@@ -60,8 +66,15 @@ class Pattern:
         return best, end
 
 
-def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], rate: float) -> Iterator[pa.RecordBatch]:
-    patterns = [(item, Pattern(text), int(len(text) * rate)) for item, text in items]
+def whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether no word of ``text`` is cut at ``begin`` or ``end``."""
+    return all(at in (0, len(text)) or BREAKS.search(text, at - 1, at + 1) for at in (begin, end))
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], rate: float, min_chars: int
+) -> Iterator[pa.RecordBatch]:
+    patterns = [(item, Pattern(text), int(len(text) * rate) if len(text) >= min_chars else 0) for item, text in items]
     spots = defaultdict(list)
     for i, (_, pattern, errors) in enumerate(patterns):
         for begin, end in pieces(len(pattern.text), errors):
@@ -77,7 +90,8 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], rat
             starts = defaultdict(set)
             for last, where in finder.iter(text):
                 for i, end in where:
-                    starts[i].add(last + 1 - end)
+                    if len(patterns[i][1].text) >= min_chars or whole_words(text, last + 1 - end, last + 1):
+                        starts[i].add(last + 1 - end)
             for i, found in starts.items():
                 item, pattern, errors = patterns[i]
                 size, best, done = len(pattern.text), (errors + 1, 0), -1
@@ -113,14 +127,15 @@ def find_items(
 
     Both sides are compared as lower-case letters and digits with single blanks.  An
     item may have ``error_rate`` times its length in edits.  Items under ``min_chars``
-    plain characters say too little to mark a document and are not searched; nor are
-    null ones.  Items are sent to the tasks in blocks of about ``block_chars``
+    plain characters are found only unchanged and as whole words, so an item of one common
+    word marks every document with that word.  Items without letters or digits, and null
+    ones, are not searched.  Items are sent to the tasks in blocks of about ``block_chars``
     characters, with one pass over the documents for each.  No items give no rows.
     """
     space = Workspace(docs.sparkSession, "decontaminate")
     wanted = space.save(
         items.select(F.col(item_col).cast("long").alias("item_id"), plain(F.col(item_text_col)).alias("text"))
-        .where(F.char_length("text") >= min_chars)
+        .where("text != ''")
         .distinct(),
         "items",
     )
@@ -131,7 +146,7 @@ def find_items(
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         some = [tuple(x) for x in wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
-        found = found.unionByName(texts.mapInArrow(lambda x, some=some: _search(x, some, error_rate), schema))
+        found = found.unionByName(texts.mapInArrow(lambda x, some=some: _search(x, some, error_rate, min_chars), schema))
     return found
 
 

@@ -179,6 +179,14 @@ def test_edited_items_are_found(spark):
     assert decontaminate.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Well: who wrote Hamlet? He did.", "who wrote hamlets", "他问今天天气怎么样呢", "今天天气", "Who, wrote -- HAMLET"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "今天天气怎么样？"), (3, "?!")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.distance, r.start) for r in decontaminate.find_items(docs, items).collect()}
+    assert found == {(0, 1, 0, 5), (2, 2, 0, 2), (4, 1, 0, 0)}
+
+
 def test_edit_distance_matches_table():
     rng = random.Random(3)
     for _ in range(200):
