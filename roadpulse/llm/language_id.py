@@ -70,15 +70,15 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_trigrams(
-    labelled: DataFrame, texts_per_language: int = 4000, max_chars: int = 20_000, text_col: str = "text", lang_col: str = "lang"
+    labelled: DataFrame, texts_per_language: int = 4000, text_col: str = "text", lang_col: str = "lang"
 ) -> TrigramModel:
     """Fit on about ``texts_per_language`` distinct texts of each label, or on all if it has no more.
 
-    The texts are drawn by hash and read up to ``max_chars`` characters.  However rare it
-    is, every label is in the model, unless its texts hold no trigrams.
+    The texts are drawn by hash and read whole.  However rare it is, every label is in the
+    model, unless its texts hold no trigrams.
     """
     rows = (
-        labelled.select(F.substring(F.col(text_col), 1, max_chars).alias("text"), F.col(lang_col).alias("lang"))
+        labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
         .where("lang is not null and text != ''")
         .withColumn("key", F.xxhash64("text"))
     )

@@ -263,3 +263,21 @@ def test_pipeline(spark, sf0001):
     out = corpus_pipeline.run(spark, sf0001)
     assert set(docs.columns) <= set(out.columns)
     assert 0 < out.count() <= docs.count() and out.select("doc_id").distinct().count() == out.count()
+
+
+def test_pipeline_keeps_an_unlabelled_corpus_and_survives_clashing_columns(spark, tmp_path, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    extra = {name: F.lit("clash") for name in ("found", "accepted", "size", "taken", "id", "told", "a.b")}
+    labelled = corpus_pipeline.keep_readable(spark, docs.withColumns(extra), sf0001)
+    assert labelled.columns == docs.withColumns(extra).columns and labelled.count() > 0.9 * docs.count()
+    spark.read.parquet(f"{sf0001}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.withColumns(extra).withColumn("lang", F.lit(None).cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert {"found", "accepted", "size", "taken", "a.b"} <= set(out.columns)
+    assert out.count() > 0.5 * docs.count()
+
+
+def test_pipeline_of_an_empty_corpus(spark, tmp_path, sf0001):
+    for table in ("documents", "benchmark"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
