@@ -18,26 +18,27 @@ def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """``docs`` without the ids in ``dropped``.  The ids are written first, so that Spark
     joins by their real size: few enough go to every task, more are shuffled."""
     ids = Workspace(docs.sparkSession, name).save(dropped.select("doc_id").distinct(), "dropped")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(ids, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language from its text, declared language and source; drop
-    documents whose text is in no known language."""
+    documents whose text is in no known language.
+
+    Without a single labelled text no language is known, and every document stays as it is.
+    """
     model = language_id.fit_trigrams(docs)
+    if not model.languages:
+        return docs
     found = language_id.identify_languages(docs, model, declared=F.col("lang"), host=F.col("source"))
-    space = Workspace(spark, "language-stage")
     told = docs.select(F.col("doc_id").alias("id"), F.lower("lang").alias("told"))
-    changed = space.save(
-        found.join(told, "id").where("not accepted or not (lang <=> told)").select("id", F.col("lang").alias("found"), "accepted"),
-        "changed",
-    )
-    return (
-        docs.join(changed, docs["doc_id"] == changed["id"], "left")
-        .where("accepted is null or accepted")
-        .withColumn("lang", F.coalesce("found", "lang"))
-        .select(docs.columns)
+    changed = Workspace(spark, "language-stage").save(
+        found.join(told, "id").where("not accepted or not (lang <=> told)").select("id", "lang", "accepted"), "changed"
     )
+    joined = docs.alias("docs").join(changed.alias("found"), F.col("docs.doc_id") == F.col("found.id"), "left")
+    lang = F.coalesce("found.lang", "docs.lang").alias("lang")
+    kept = joined.where("found.accepted is null or found.accepted")
+    return kept.select(*[lang if name == "lang" else F.col(f"docs.`{name}`") for name in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +61,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weighted mixture takes, one row each, with their ``size``, the words
     ``taken`` and the ``pieces`` that make up the mixture, repeats and cuts included.
 
-    ``mixing.mixture_shares`` says how to lay out the mixture from them.
+    ``mixing.mixture_shares`` says how to lay out the mixture from them.  These columns replace
+    the documents' own of the same names.
     """
-    taken = mixing.mixture_shares(docs).where("taken > 0").select("doc_id", "size", "taken", "first_slot", "pieces")
-    return docs.join(Workspace(spark, "mixing-stage").save(taken, "taken"), "doc_id")
+    added = ["size", "taken", "first_slot", "pieces"]
+    taken = mixing.mixture_shares(docs).where("taken > 0").select("doc_id", *added)
+    return docs.drop(*added).join(Workspace(spark, "mixing-stage").save(taken, "taken"), "doc_id")
 
 
 STAGES = [
