@@ -81,6 +81,8 @@ OUTCOMES = _struct(
     ("submitted_at", TS),
 )
 
+ROAD_LINKS = _struct(("link_id", L), ("from_node", L), ("to_node", L), ("corridor", S), ("length_m", L))
+
 MODEL_WEIGHTS = _struct(("model", S), ("feature", S), ("category", S), ("value", D))
 
 TABLES = {
@@ -90,5 +92,6 @@ TABLES = {
     "planned_events": PLANNED_EVENTS,
     "planned_removals": PLANNED_REMOVALS,
     "outcomes": OUTCOMES,
+    "road_links": ROAD_LINKS,
     "model_weights": MODEL_WEIGHTS,
 }
