@@ -152,6 +152,25 @@ def plan_week(
     )
 
 
+def compare_plans(
+    bookings: DataFrame, old: PlanningBundle, new: PlanningBundle, models: LinearModels | None
+) -> DataFrame:
+    """Band and personnel of every dated booking as planned from two bundles, and whether they differ.
+
+    A booking whose cause a bundle doesn't know has no band or personnel there.
+    """
+    out = bookings.where("date is not null").select("request_id", "date", "corridor")
+    for name, bundle in (("old", old), ("new", new)):
+        plan = score_bookings(bookings, bundle, models)
+        out = out.join(
+            plan.select("request_id", F.col("band").alias(f"{name}_band"), F.col("personnel").alias(f"{name}_personnel")), "request_id", "left"
+        )
+    same = F.col("old_band").eqNullSafe(F.col("new_band")) & F.col("old_personnel").eqNullSafe(F.col("new_personnel"))
+    return out.select(
+        "request_id", "date", "corridor", "old_band", "new_band", "old_personnel", "new_personnel", (~same).alias("changed")
+    )
+
+
 def week_summary(plan: DataFrame) -> DataFrame:
     """One row: events, personnel and the date with most personnel (earliest on a tie)."""
     per_date = plan.groupBy("date").agg(F.count(F.lit(1)).alias("_n"), F.sum("personnel").alias("_p"))

@@ -1,7 +1,10 @@
 """The profile bundle on disk: tidy Parquet tables plus JSON documents.
 
-``write_profiles`` overwrites the profile tables and leaves model tables alone;
-``attach_models`` overwrites only the model tables.  The JSON exports are built
+Tables that belong together are replaced together: each part of a bundle (profiles,
+models, feed) is a series of ``version=<n>`` folders, and a version counts once its list
+of contents is written.  Readers take the newest whole version, so they never see a mix
+of old and new tables, and plans made from an earlier version can still be compared.
+One writer at a time may publish a part.  The JSON exports are built
 by Spark from the stored tables (each table becomes one sorted array) and
 written as a single text document.  ``load_bundle`` and ``tables_from_json``
 read either form back, and ``planning_bundle`` and ``bundle_models`` turn the
@@ -15,7 +18,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
-from pyspark.sql.utils import AnalysisException
 
 from roadpulse.functions.features import HOUR_BINS
 from roadpulse.operators.scoring import (
@@ -25,6 +27,7 @@ from roadpulse.operators.scoring import (
     corridor_plan_table,
     load_models,
 )
+from roadpulse.sources.tables import folder_numbers
 
 PROFILE_TABLES = [
     "kpis",
@@ -48,6 +51,8 @@ PROFILE_TABLES = [
     "feed",
 ]
 MODEL_TABLES = ["models", "coefficients", "metrics", "importances"]
+#: What a bundle consists of; a table of a later part stands in for one of an earlier part.
+PARTS = ("profiles", "models", "feed")
 
 # Order of each table's rows in exported arrays: rank where a table has one, else its key.
 EXPORT_ORDER = {
@@ -79,32 +84,41 @@ SUMMARY_TABLES = ["monthly_trend", "hour_histogram", "top_corridors", "top_cause
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def table_dir(bundle_dir: str, name: str) -> str:
-    return f"{bundle_dir.rstrip('/')}/{name}"
+def versions(spark: SparkSession, bundle_dir: str, part: str = "profiles") -> list[int]:
+    """Numbers of the whole versions of a part, ascending."""
+    return folder_numbers(spark, f"{bundle_dir.rstrip('/')}/{part}", "version", "contents/_SUCCESS")
 
 
-def write_table(df: DataFrame, bundle_dir: str, name: str) -> DataFrame:
-    path = table_dir(bundle_dir, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def publish(tables: dict[str, DataFrame], bundle_dir: str, part: str) -> DataFrame:
+    """Write a new version of a part; return its contents (table_name, rows).
 
+    Earlier versions stay as they are, and so does the current one if the run stops midway.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    folder = f"{bundle_dir.rstrip('/')}/{part}"
+    target = f"{folder}/version={max(folder_numbers(spark, folder, 'version'), default=0) + 1}"
+    counts = []
+    for name, table in tables.items():
+        table.write.parquet(f"{target}/{name}")
+        counts.append((name, spark.read.parquet(f"{target}/{name}").count()))
+    spark.createDataFrame(counts, "table_name string, rows bigint").coalesce(1).write.parquet(f"{target}/contents")
+    return spark.read.parquet(f"{target}/contents")
 
-def read_bundle_table(spark: SparkSession, bundle_dir: str, name: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir(bundle_dir, name))
-    except AnalysisException:
-        return None
+
+def read_part(spark: SparkSession, bundle_dir: str, part: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The tables of a part's newest or given version, by name; none if there is no whole version."""
+    found = versions(spark, bundle_dir, part)
+    if version is not None and version not in found:
+        raise ValueError(f"{bundle_dir} has no whole version {version} of its {part}")
+    if not found:
+        return {}
+    target = f"{bundle_dir.rstrip('/')}/{part}/version={version or found[-1]}"
+    return {r["table_name"]: spark.read.parquet(f"{target}/{r['table_name']}") for r in spark.read.parquet(f"{target}/contents").collect()}
 
 
 def write_profiles(tables: dict[str, DataFrame], bundle_dir: str) -> DataFrame:
-    """Write every profile table (overwriting) and return (table_name, rows)."""
-    counts = []
-    spark = None
-    for name in PROFILE_TABLES:
-        stored = write_table(tables[name], bundle_dir, name)
-        spark = stored.sparkSession
-        counts.append((name, stored.count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    """Publish every profile table together and return (table_name, rows)."""
+    return publish({name: tables[name] for name in PROFILE_TABLES}, bundle_dir, "profiles")
 
 
 def models_table(spark: SparkSession, closure: dict, duration: dict, trained: dict) -> DataFrame:
@@ -126,15 +140,12 @@ def attach_models(
     metrics: DataFrame | None = None,
     importances: DataFrame | None = None,
 ) -> DataFrame:
-    """Overwrite only the model tables of a bundle; the hour-bin names are
-    recorded with the models."""
-    stored = write_table(models.withColumn("hour_bins", F.array(*[F.lit(b) for b in HOUR_BINS])), bundle_dir, "models")
-    write_table(coefficients, bundle_dir, "coefficients")
-    if metrics is not None:
-        write_table(metrics, bundle_dir, "metrics")
-    if importances is not None:
-        write_table(importances, bundle_dir, "importances")
-    return stored.drop("hour_bins")
+    """Publish the model tables of a bundle, leaving its profiles alone; the hour-bin
+    names are recorded with the models."""
+    named = models.withColumn("hour_bins", F.array(*[F.lit(b) for b in HOUR_BINS]))
+    tables = {"models": named, "coefficients": coefficients, "metrics": metrics, "importances": importances}
+    publish({name: table for name, table in tables.items() if table is not None}, bundle_dir, "models")
+    return read_part(models.sparkSession, bundle_dir, "models")["models"].drop("hour_bins")
 
 
 def _array_json(df: DataFrame, order: list[str]) -> DataFrame:
@@ -172,14 +183,7 @@ def _document(parts: list[tuple[str, DataFrame]], generated: str | None) -> Data
 
 def export_bundle_json(spark: SparkSession, bundle_dir: str, out_path: str | None = None) -> DataFrame:
     """One JSON document with every stored bundle table plus a provenance string."""
-    parts = []
-    for name in PROFILE_TABLES + MODEL_TABLES:
-        df = read_bundle_table(spark, bundle_dir, name)
-        if df is None:
-            continue
-        if name == "models" and "hour_bins" in df.columns:
-            df = df.drop("hour_bins")
-        parts.append((name, _array_json(df, EXPORT_ORDER[name])))
+    parts = [(name, _array_json(df, EXPORT_ORDER[name])) for name, df in load_bundle(spark, bundle_dir).items()]
     stamp = f"profile bundle exported {dt.datetime.now(dt.timezone.utc).isoformat(timespec='seconds')}"
     doc = _document(parts, stamp)
     if out_path:
@@ -190,9 +194,9 @@ def export_bundle_json(spark: SparkSession, bundle_dir: str, out_path: str | Non
 
 def export_summary_json(spark: SparkSession, bundle_dir: str, out_path: str | None = None) -> DataFrame:
     """The smaller document: headline figures, the four chart series, cause profiles."""
-    parts = [("kpis", _object_json(spark.read.parquet(table_dir(bundle_dir, "kpis"))))]
-    for name in SUMMARY_TABLES:
-        parts.append((name, _array_json(spark.read.parquet(table_dir(bundle_dir, name)), EXPORT_ORDER[name])))
+    tables = load_bundle(spark, bundle_dir)
+    parts = [("kpis", _object_json(tables["kpis"]))]
+    parts += [(name, _array_json(tables[name], EXPORT_ORDER[name])) for name in SUMMARY_TABLES]
     doc = _document(parts, None)
     if out_path:
         doc.coalesce(1).write.mode("overwrite").text(out_path)
@@ -200,13 +204,13 @@ def export_summary_json(spark: SparkSession, bundle_dir: str, out_path: str | No
     return doc
 
 
-def load_bundle(spark: SparkSession, bundle_dir: str) -> dict[str, DataFrame]:
-    """Every stored table of a bundle, by name; model tables are optional."""
-    tables = {}
-    for name in PROFILE_TABLES + MODEL_TABLES:
-        df = read_bundle_table(spark, bundle_dir, name)
-        if df is not None:
-            tables[name] = df.drop("hour_bins") if name == "models" else df
+def load_bundle(spark: SparkSession, bundle_dir: str, profiles_version: int | None = None) -> dict[str, DataFrame]:
+    """Every table of a stored bundle, by name: of the newest versions, or of an earlier one of the profiles."""
+    tables: dict[str, DataFrame] = {}
+    for part in PARTS:
+        tables |= read_part(spark, bundle_dir, part, profiles_version if part == "profiles" else None)
+    if "models" in tables:
+        tables["models"] = tables["models"].drop("hour_bins")
     return tables
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.rounding import round_half_even, round_half_even_py
-from roadpulse.operators import audit, clean, liveops, planning, profiles, scoring, spatial
+from roadpulse.operators import audit, backtest, clean, learning, liveops, planning, profiles, routing, scoring, spatial
 from roadpulse.operators import models as M
 from roadpulse.operators.clean import CLEAN_COLUMNS
 from roadpulse.plans import bundle as B
@@ -39,6 +39,12 @@ def _models(spark: SparkSession, folder: str, with_models: bool = True):
     return published_models(spark, folder) if with_models else None
 
 
+def _write(result: DataFrame, path: str) -> DataFrame:
+    """Write a job's result, replacing an earlier one, and read it back."""
+    result.write.mode("overwrite").parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -178,7 +184,9 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_feed(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
     """Draw the demonstration feed and write it into the bundle."""
-    return B.write_table(_history(spark, folder).feed, bundle_dir or run_folder(spark, "bundle"), "feed")
+    bundle_dir = bundle_dir or run_folder(spark, "bundle")
+    B.publish({"feed": _history(spark, folder).feed}, bundle_dir, "feed")
+    return B.read_part(spark, bundle_dir, "feed")["feed"]
 
 
 def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,15 +196,17 @@ def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- bundle jobs
 
 
+def _write_profiles(history: IncidentHistory, bundle_dir: str) -> DataFrame:
+    B.publish({"clean_incidents": history.clean.select(*CLEAN_COLUMNS)}, bundle_dir, "history")
+    counts = B.write_profiles(history.profile_tables(), bundle_dir)
+    B.export_summary_json(history.spark, bundle_dir, f"{bundle_dir}/_summary_json")
+    return counts
+
+
 def build_profile_bundle(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
     """Clean the history, write the clean table, every profile table and the
     summary document; model tables are left as they are."""
-    bundle_dir = bundle_dir or run_folder(spark, "bundle")
-    history = _history(spark, folder)
-    history.clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{bundle_dir}/_clean_incidents")
-    counts = B.write_profiles(history.profile_tables(), bundle_dir)
-    B.export_summary_json(spark, bundle_dir, f"{bundle_dir}/_summary_json")
-    return counts
+    return _write_profiles(_history(spark, folder), bundle_dir or run_folder(spark, "bundle"))
 
 
 def _published_model_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -209,17 +219,19 @@ def _published_model_tables(spark: SparkSession, folder: str) -> tuple[DataFrame
     return table, coefficients
 
 
-def export_bundle_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the profile bundle, attach the published models, export one document."""
-    bundle_dir = run_folder(spark, "bundle")
+def export_bundle_json(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
+    """Build the profile bundle, attach the published models, and export both as one
+    document, which replaces the bundle's previous one."""
+    bundle_dir = bundle_dir or run_folder(spark, "bundle")
     build_profile_bundle(spark, folder, bundle_dir)
     models, coefficients = _published_model_tables(spark, folder)
     B.attach_models(bundle_dir, models, coefficients)
     return B.export_bundle_json(spark, bundle_dir, f"{bundle_dir}/_bundle_json")
 
 
-def export_summary_json(spark: SparkSession, folder: str) -> DataFrame:
-    bundle_dir = run_folder(spark, "bundle")
+def export_summary_json(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
+    """Build the profile bundle with its summary document, which replaces the previous one."""
+    bundle_dir = bundle_dir or run_folder(spark, "bundle")
     build_profile_bundle(spark, folder, bundle_dir)
     return spark.read.text(f"{bundle_dir}/_summary_json").select(F.col("value").alias("document"))
 
@@ -231,7 +243,9 @@ def _training(spark: SparkSession, folder: str, trees: int) -> TR.TrainingResult
 def _write_training(spark: SparkSession, result: TR.TrainingResult, bundle_dir: str) -> DataFrame:
     coefficients = spark.createDataFrame(
         result.coefficient_rows(), "model string, feature string, category string, weight double"
-    ).select("model", "feature", "category", round_half_even(F.col("weight"), 5).alias("weight"))
+    )
+    decimals = F.when(F.col("feature") == "residual_std", round_half_even(F.col("weight"), 4)).otherwise(round_half_even(F.col("weight"), 5))
+    coefficients = coefficients.select("model", "feature", "category", decimals.alias("weight"))
     closure = {"intercept": round_half_even_py(result.closure.intercept, 5)}
     duration = {
         "intercept": round_half_even_py(result.duration.intercept, 5),
@@ -243,13 +257,14 @@ def _write_training(spark: SparkSession, result: TR.TrainingResult, bundle_dir:
     return B.attach_models(bundle_dir, models, coefficients, result.report, result.importances)
 
 
-def train_validate_models(spark: SparkSession, folder: str, trees: int = M.FOREST_TREES) -> DataFrame:
+def train_validate_models(
+    spark: SparkSession, folder: str, trees: int = M.FOREST_TREES, bundle_dir: str | None = None
+) -> DataFrame:
     """Train, validate and compare both models, refit on all rows, write the
     coefficient, metric and importance tables; return the validation report."""
-    bundle_dir = run_folder(spark, "models")
-    result = _training(spark, folder, trees)
-    _write_training(spark, result, bundle_dir)
-    return spark.read.parquet(B.table_dir(bundle_dir, "metrics"))
+    bundle_dir = bundle_dir or run_folder(spark, "models")
+    _write_training(spark, _training(spark, folder, trees), bundle_dir)
+    return B.read_part(spark, bundle_dir, "models")["metrics"]
 
 
 def attach_models_to_bundle(
@@ -288,8 +303,9 @@ def _write_fit(coefficients: DataFrame, model: str, trained_on_n: int, model_dir
     """Write a model's coefficients and the number of rows it was trained on."""
     spark = coefficients.sparkSession
     out = model_dir or run_folder(spark, f"{model}_model")
-    B.write_table(spark.createDataFrame([(model, trained_on_n)], "model string, trained_on_n bigint"), out, "trained_on")
-    return B.write_table(coefficients, out, "coefficients")
+    trained_on = spark.createDataFrame([(model, trained_on_n)], "model string, trained_on_n bigint")
+    trained_on.write.mode("overwrite").parquet(f"{out}/trained_on")
+    return _write(coefficients, f"{out}/coefficients")
 
 
 def fit_closure_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
@@ -400,14 +416,12 @@ def explain_deployments(spark: SparkSession, folder: str, bundle_dir: str | None
 
 
 def plan_deployments(
-    spark: SparkSession, folder: str, with_models: bool = True, bundle_dir: str | None = None
+    spark: SparkSession, folder: str, with_models: bool = True, bundle_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Flagship: a deployment plan for every forecast request."""
+    """Flagship: a deployment plan for every forecast request, written to ``out_dir``."""
     bundle, models = _planning(spark, folder, bundle_dir, with_models)
     plan = scoring.plan_deployments(_normalized(spark, folder, bundle), bundle, models)
-    out = run_folder(spark, "deployment_plans")
-    plan.select("request_id", *scoring.PLAN_COLUMNS).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _write(plan.select("request_id", *scoring.PLAN_COLUMNS), out_dir or run_folder(spark, "deployment_plans"))
 
 
 def staging_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,31 +450,66 @@ def daily_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return _outlook(_history(spark, folder))
 
 
-def project_outlook(spark: SparkSession, folder: str, with_models: bool = True) -> DataFrame:
+def project_outlook(spark: SparkSession, folder: str, with_models: bool = True, out_dir: str | None = None) -> DataFrame:
+    """The coming week's daily picks with a plan for each, written to ``out_dir``."""
     h = _history(spark, folder)
     result = planning.project_outlook(_outlook(h), h.planning, _models(spark, folder, with_models), OUTLOOK_START, OUTLOOK_DAYS)
-    out = run_folder(spark, "outlook")
-    result.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _write(result, out_dir or run_folder(spark, "outlook"))
 
 
-def plan_week(spark: SparkSession, folder: str, with_models: bool = True, bundle_dir: str | None = None) -> DataFrame:
-    """Plan every booked event that was not withdrawn."""
+def plan_week(
+    spark: SparkSession, folder: str, with_models: bool = True, bundle_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Plan every booked event that was not withdrawn, and write the plan to ``out_dir``."""
     bundle, models = _planning(spark, folder, bundle_dir, with_models)
     bookings = read_table(spark, folder, "planned_events")
     removals = read_table(spark, folder, "planned_removals")
     plan = planning.plan_week(bookings, removals, bundle, models)
-    out = run_folder(spark, "week_plan")
-    plan.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _write(plan, out_dir or run_folder(spark, "week_plan"))
+
+
+def _week_plan(spark: SparkSession, folder: str, plan_dir: str | None) -> DataFrame:
+    return spark.read.parquet(plan_dir) if plan_dir else plan_week(spark, folder)
 
 
-def week_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.week_summary(plan_week(spark, folder))
+def week_summary(spark: SparkSession, folder: str, plan_dir: str | None = None) -> DataFrame:
+    """Totals of the week plan stored in ``plan_dir``, or of a new one."""
+    return planning.week_summary(_week_plan(spark, folder, plan_dir))
 
 
-def zone_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.zone_conflicts(plan_week(spark, folder))
+def zone_conflicts(spark: SparkSession, folder: str, plan_dir: str | None = None) -> DataFrame:
+    """Dates and zones with several urgent events in the week plan stored in ``plan_dir``, or in a new one."""
+    return planning.zone_conflicts(_week_plan(spark, folder, plan_dir))
+
+
+def backtest_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly outlook tested on every past week."""
+    return backtest.backtest_outlook(_history(spark, folder).clean)
+
+
+def replan_after_refresh(
+    spark: SparkSession, folder: str, store_dir: str | None = None, bundle_dir: str | None = None
+) -> DataFrame:
+    """Take the text export into the incident store, publish new profiles, and show which
+    booked events they plan differently.
+
+    The profiles that ``bundle_dir`` holds count as the old ones; without any, those of the
+    store before the export are published first.  Both versions stay in the bundle.
+    """
+    store_dir, bundle_dir = store_dir or run_folder(spark, "incident_store"), bundle_dir or run_folder(spark, "bundle")
+    if not B.versions(spark, bundle_dir):
+        _write_profiles(IncidentHistory.from_store(spark, upsert_incident_store(spark, folder, store_dir)), bundle_dir)
+    before = B.versions(spark, bundle_dir)[-1]
+    merged = merge_export_into_store(spark, folder, store_dir)
+    _write_profiles(IncidentHistory.from_store(spark, merged.select(*STORE_COLUMNS)), bundle_dir)
+    old, new = (B.planning_bundle(B.load_bundle(spark, bundle_dir, v)) for v in (before, None))
+    bookings = planning.without_removed(read_table(spark, folder, "planned_events"), read_table(spark, folder, "planned_removals"))
+    return planning.compare_plans(bookings, old, new, published_models(spark, folder))
+
+
+def closure_detours(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest way round every stretch of every corridor when that corridor is closed."""
+    return routing.closure_detours(read_table(spark, folder, "road_links"))
 
 
 def peak_staffing(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
@@ -507,3 +556,18 @@ def outcome_errors(spark: SparkSession, folder: str, predictions_dir: str | None
 
 def track_forecast_accuracy(spark: SparkSession, folder: str, predictions_dir: str | None = None) -> DataFrame:
     return liveops.track_forecast_accuracy(outcome_errors(spark, folder, predictions_dir))
+
+
+def relearn_from_outcomes(spark: SparkSession, folder: str, bundle_dir: str | None = None) -> DataFrame:
+    """Refit the duration model on reported outcomes and test it and the published one on later ones.
+
+    Both sets of weights go into the bundle as candidates; the models in use stay as they are.
+    """
+    reports = learning.outcome_reports(read_table(spark, folder, "outcomes"), _history(spark, folder).features)
+    published = read_table(spark, folder, "model_weights")
+    relearned, errors = learning.relearn_durations(reports, published)
+    both = published.where("model = 'duration'").select(F.lit("published").alias("source"), *published.columns[1:]).unionByName(
+        relearned.select(F.lit("relearned").alias("source"), *published.columns[1:])
+    )
+    B.publish({"coefficients": both, "errors": errors}, bundle_dir or run_folder(spark, "models"), "candidates")
+    return errors
