@@ -16,7 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.rounding import round_half_even, round_half_even_py
-from roadpulse.operators import audit, backtest, clean, learning, liveops, planning, profiles, routing, scoring, spatial
+from roadpulse.operators import (
+    audit,
+    backtest,
+    clean,
+    crews,
+    learning,
+    liveops,
+    planning,
+    profiles,
+    routing,
+    scoring,
+    secondary,
+    spatial,
+    survival,
+)
 from roadpulse.operators import models as M
 from roadpulse.operators.clean import CLEAN_COLUMNS
 from roadpulse.plans import bundle as B
@@ -523,6 +537,21 @@ def peak_staffing(spark: SparkSession, folder: str, bundle_dir: str | None = Non
 # ---------------------------------------------------------------- live operations
 
 
+def crew_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations in the order in which crews there bring the most incidents within reach."""
+    return crews.place_crews(_history(spark, folder).clean)
+
+
+def secondary_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that began near one that was still open."""
+    return secondary.secondary_incidents(_history(spark, folder).clean)
+
+
+def open_incident_time_left(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """How much longer every open incident will probably last."""
+    return survival.open_incident_time_left(_history(spark, folder).clean, as_of)
+
+
 def _triage(spark: SparkSession, folder: str, h: IncidentHistory, as_of_hour: int | None = None) -> DataFrame:
     return liveops.triage_rows(h.clean, h.cause_plan, published_models(spark, folder), as_of_hour)
 
