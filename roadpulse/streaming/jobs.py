@@ -18,6 +18,7 @@ from roadpulse.plans.history import IncidentHistory, keep, published_models
 from roadpulse.session import run_folder
 from roadpulse.sources.tables import stream_table, table_path
 from roadpulse.streaming import operators as S
+from roadpulse.streaming.bursts import BurstState, start_burst_alerts
 from roadpulse.streaming.sinks import EpochLog
 
 
@@ -91,3 +92,12 @@ def stream_conflicts(spark: SparkSession, folder: str, source: str | None = None
     return S.conflicts_result(spark, log)
 
 
+
+
+def corridor_burst_alerts(spark: SparkSession, folder: str, source: str | None = None, max_files: int | None = None, out: str | None = None) -> DataFrame:
+    """Alert while a corridor has far more incidents than usual for the hour."""
+    out = out or run_folder(spark, "burst_alerts")
+    state = BurstState(f"{out}/state")
+    stream = stream_table(spark, source or table_path(folder, "raw_incidents"), "raw_incidents", max_files)
+    _run(start_burst_alerts(stream, state, f"{out}/checkpoint"))
+    return state.alerts(spark)
