@@ -10,9 +10,14 @@ from the optimum, so both models here are solved exactly:
 
 Rows are first aggregated by their feature combination (count, label sums and
 weights), a table bounded by the vocabulary, not by the history.  Each pass
-then accumulates the gradient and the p x p Gram or Hessian matrix in Spark by
+then accumulates the gradient and the Gram or Hessian matrix in Spark by
 exploding each group's few active slots into slot pairs and summing per pair;
-only those p x p sums reach the driver, where the small system is solved.
+only those sums reach the driver, where the system is solved.
+
+No row has two levels of one feature, so the block of the feature with the most
+levels (road names, typed by hand) is diagonal.  It is eliminated first, and the
+dense system that is left has only the other features' levels.  Memory grows with
+the number of road names, not with its square.
 """
 
 from __future__ import annotations
@@ -20,6 +25,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +47,41 @@ class Design:
     def size(self) -> int:
         return len(self.slots)
 
+    @property
+    def widest(self) -> range:
+        """The slots of the feature with the most levels, which lie together."""
+        places: dict[str, list[int]] = {}
+        for i, (feature, category) in enumerate(self.slots):
+            if category is not None:
+                places.setdefault(feature, []).append(i)
+        most = max(places.values(), key=len, default=[])
+        return range(most[0], most[-1] + 1) if most else range(0)
+
+
+class Normal:
+    """A symmetric matrix over the slots whose ``block`` is diagonal.
+
+    ``rows``, ``columns`` and ``values`` list its entries; ``add`` is added to its diagonal."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, add: np.ndarray, block: range):
+        p, m = len(add), len(block)
+        self.inside = np.zeros(p, bool)
+        self.inside[block.start : block.stop] = True
+        place = np.where(self.inside, np.arange(p) - block.start, np.cumsum(~self.inside) - 1)
+        a, b = self.inside[rows], self.inside[columns]
+        self.dense, self.cross = np.diag(add[~self.inside]), np.zeros((p - m, m))
+        self.diagonal = add[self.inside].copy()
+        np.add.at(self.dense, (place[rows[~a & ~b]], place[columns[~a & ~b]]), values[~a & ~b])
+        np.add.at(self.cross, (place[rows[~a & b]], place[columns[~a & b]]), values[~a & b])
+        np.add.at(self.diagonal, place[rows[a & b]], values[a & b])
+
+    def solve(self, right: np.ndarray) -> np.ndarray:
+        out = np.empty(len(right))
+        scaled = self.cross / self.diagonal
+        out[~self.inside] = np.linalg.solve(self.dense - scaled @ self.cross.T, right[~self.inside] - scaled @ right[self.inside])
+        out[self.inside] = (right[self.inside] - self.cross.T @ out[~self.inside]) / self.diagonal
+        return out
+
 
 def build_design(rows: DataFrame, flags: tuple[str, ...] = ()) -> Design:
     """Vocabulary of the categorical features seen in ``rows``."""
@@ -77,9 +119,23 @@ def with_slots(groups: DataFrame, design: Design, flags: tuple[str, ...] = ()) -
     return df.withColumn("_slots", F.concat(*parts)).drop(*[f"_slot_{f}" for f in CATEGORICAL_FEATURES])
 
 
-def _moments(df: DataFrame, pair_weight: Column, slot_value: Column, p: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: sum of pair_weight * x x^T and sum of slot_value * x over rows
-    given by their active ``_slots``."""
+def _penalty(p: int, weight: float = 1.0) -> np.ndarray:
+    """The penalty on each slot; the intercept has none."""
+    return np.where(np.arange(p) == 0, 0.0, weight)
+
+
+def _split_sums(sums: pa.Table, penalty: np.ndarray, block: range) -> tuple[Normal, np.ndarray]:
+    """Matrix and vector from sums per slot pair; the vector's entries have column -1."""
+    i, j, value = (sums[name].to_numpy() for name in ("_i", "_j", "_s"))
+    vector = np.zeros(len(penalty))
+    vector[i[j < 0]] = value[j < 0]
+    pairs = j >= 0
+    return Normal(i[pairs], j[pairs], value[pairs], penalty, block), vector
+
+
+def _moments(df: DataFrame, pair_weight: Column, slot_value: Column, penalty: np.ndarray, block: range) -> tuple[Normal, np.ndarray]:
+    """One pass: sum of pair_weight * x x^T, with the penalty, and sum of slot_value * x
+    over rows given by their active ``_slots``."""
     marked = F.concat(F.col("_slots"), F.array(F.lit(-1)))
     sums = (
         df.select(pair_weight.alias("_pw"), slot_value.alias("_sv"), F.explode("_slots").alias("_i"), marked.alias("_js"))
@@ -87,24 +143,16 @@ def _moments(df: DataFrame, pair_weight: Column, slot_value: Column, p: int) ->
         .groupBy("_i", "_j")
         .agg(F.sum(F.when(F.col("_j") < 0, F.col("_sv")).otherwise(F.col("_pw"))).alias("_s"))
     )
-    matrix, vector = np.zeros((p, p)), np.zeros(p)
-    for r in sums.collect():
-        if r["_j"] < 0:
-            vector[r["_i"]] = r["_s"]
-        else:
-            matrix[r["_i"], r["_j"]] = r["_s"]
-    return matrix, vector
+    return _split_sums(sums.toArrow(), penalty, block)
 
 
-def ridge_normal_equations(groups: DataFrame, p: int, alpha: float) -> np.ndarray:
+def ridge_normal_equations(groups: DataFrame, p: int, alpha: float, block: range = range(0)) -> np.ndarray:
     """Minimise sum_i (y_i - b - x_i.w)^2 + alpha |w|^2, b unpenalised.
 
     ``groups`` has ``_slots``, ``_n`` (rows) and ``_sy`` (sum of y).  Returns
     coefficients with the intercept at index 0."""
-    gram, xty = _moments(groups, F.col("_n").cast("double"), F.col("_sy"), p)
-    penalty = np.eye(p) * alpha
-    penalty[0, 0] = 0.0
-    return np.linalg.solve(gram + penalty, xty)
+    gram, xty = _moments(groups, F.col("_n").cast("double"), F.col("_sy"), _penalty(p, alpha), block)
+    return gram.solve(xty)
 
 
 def linear_predictor(beta: np.ndarray) -> Column:
@@ -113,15 +161,15 @@ def linear_predictor(beta: np.ndarray) -> Column:
     return F.aggregate(F.transform("_slots", lambda i: F.element_at(weights, i + 1)), F.lit(0.0), lambda a, x: a + x)
 
 
-def logistic_newton(groups: DataFrame, p: int, c: float = 1.0, tol: float = 1e-7, max_iter: int = 100) -> np.ndarray:
+def logistic_newton(
+    groups: DataFrame, p: int, c: float = 1.0, tol: float = 1e-7, max_iter: int = 100, block: range = range(0)
+) -> np.ndarray:
     """Minimise 0.5 |w|^2 + C sum_i s_i logloss_i, intercept unpenalised.
 
     ``groups`` has ``_slots``, ``_w1`` (summed weights of positive rows) and
     ``_w0`` (of negative rows).  Newton steps; gradient and Hessian are summed
     in Spark in one pass per step."""
-    beta = np.zeros(p)
-    penalty = np.eye(p)
-    penalty[0, 0] = 0.0
+    beta, penalty = np.zeros(p), _penalty(p)
     data = groups.select("_slots", "_w0", "_w1")
     for _ in range(max_iter):
         prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_predictor(beta)))
@@ -129,8 +177,8 @@ def logistic_newton(groups: DataFrame, p: int, c: float = 1.0, tol: float = 1e-7
         scored = data.withColumn("_p", prob)
         resid = F.lit(c) * (total * F.col("_p") - F.col("_w1"))
         curvature = F.lit(c) * total * F.col("_p") * (F.lit(1.0) - F.col("_p"))
-        hess, grad = _moments(scored, curvature, resid, p)
-        step = np.linalg.solve(hess + penalty, grad + penalty @ beta)
+        hess, grad = _moments(scored, curvature, resid, penalty, block)
+        step = hess.solve(grad + penalty * beta)
         beta = beta - step
         if np.max(np.abs(step)) < tol:
             return beta
@@ -144,6 +192,7 @@ def logistic_newton_folds(
     c: float = 1.0,
     tol: float = 1e-7,
     max_iter: int = 100,
+    block: range = range(0),
 ) -> dict[int, np.ndarray]:
     """Fit one weighted logistic model per fold, each on the other folds' rows.
 
@@ -155,8 +204,7 @@ def logistic_newton_folds(
     folds cost one job per step, not k."""
     folds = sorted(class_weights)
     betas = {g: np.zeros(p) for g in folds}
-    penalty = np.eye(p)
-    penalty[0, 0] = 0.0
+    penalty = _penalty(p)
     active = list(folds)
     total0 = F.aggregate("_c0s", F.lit(0).cast("long"), lambda a, x: a + x)
     total1 = F.aggregate("_c1s", F.lit(0).cast("long"), lambda a, x: a + x)
@@ -188,18 +236,12 @@ def logistic_newton_folds(
             .select("_m", "_pw", "_sv", "_i", F.explode("_js").alias("_j"))
             .groupBy("_m", "_i", "_j")
             .agg(F.sum(F.when(F.col("_j") < 0, F.col("_sv")).otherwise(F.col("_pw"))).alias("_s"))
-            .collect()
+            .toArrow()
         )
-        hess = {g: np.zeros((p, p)) for g in active}
-        grad = {g: np.zeros(p) for g in active}
-        for r in sums:
-            if r["_j"] < 0:
-                grad[r["_m"]][r["_i"]] = r["_s"]
-            else:
-                hess[r["_m"]][r["_i"], r["_j"]] = r["_s"]
         still = []
         for g in active:
-            step = np.linalg.solve(hess[g] + penalty, grad[g] + penalty @ betas[g])
+            hess, grad = _split_sums(sums.filter(pc.equal(sums["_m"], g)), penalty, block)
+            step = hess.solve(grad + penalty * betas[g])
             betas[g] = betas[g] - step
             if np.max(np.abs(step)) >= tol:
                 still.append(g)

@@ -254,7 +254,7 @@ def fit_closure(groups: DataFrame, c: float = 1.0) -> FittedClosure:
     )
     design = linear.build_design(pos)
     rows = materialize(linear.with_slots(pos, design), "closure-design")
-    beta = linear.logistic_newton(rows, design.size, c=c)
+    beta = linear.logistic_newton(rows, design.size, c=c, block=design.widest)
     return FittedClosure(design.slots, [float(b) for b in beta], int(total))
 
 
@@ -286,7 +286,7 @@ def fit_closure_folds(groups: DataFrame, k: int, c: float = 1.0) -> dict[int, Fi
             for col in ("_c0", "_c1")
         ]
     )
-    betas = linear.logistic_newton_folds(materialize(combined, "fold-combos"), design.size, weights, c=c)
+    betas = linear.logistic_newton_folds(materialize(combined, "fold-combos"), design.size, weights, c=c, block=design.widest)
     fits = {
         g: FittedClosure(design.slots, [float(b) for b in betas[g]], int(sum(v for (f, _), v in counts.items() if f != g)))
         for g in betas
@@ -426,7 +426,7 @@ def fit_duration(rows: DataFrame, alpha: float = 2.0) -> FittedDuration:
         raise ValueError("no rows with a usable duration to fit the duration model")
     design = linear.build_design(groups, flags=("closure",))
     slotted = materialize(linear.with_slots(groups, design, flags=("closure",)), "duration-design")
-    beta = linear.ridge_normal_equations(slotted, design.size, alpha)
+    beta = linear.ridge_normal_equations(slotted, design.size, alpha, design.widest)
     return FittedDuration(design.slots, [float(b) for b in beta], int(n))
 
 

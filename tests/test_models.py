@@ -109,3 +109,21 @@ def test_vocabulary_positions(features):
     flag = [r for r in vocab if r["model"] == "duration" and r["feature"] == "closure"]
     assert len(flag) == 1 and flag[0]["category"] is None and flag[0]["position"] == 0
     assert {r["feature"] for r in vocab} == set(CATEGORICAL_FEATURES) | {"closure"}
+
+
+def test_fits_with_very_many_road_names(spark):
+    """A square matrix over 50,000 names would take 20 GB."""
+    names = F.concat(F.lit("Road "), (F.col("id") % 50_000).cast("string"))
+    rows = spark.range(150_000).select(
+        F.col("id").alias("incident_id"), F.concat(F.lit("c"), F.col("id") % 7).alias("cause"), names.alias("corridor"),
+        F.lit("morning").alias("hour_bin"), F.lit("unplanned").alias("event_type"), F.when(F.xxhash64("id") % 4 == 0, 1).otherwise(0).alias("closure"),
+        F.log1p((F.col("id") % 7) + 1.0).alias("log_duration"),
+    )
+    fitted = M.fit_duration(rows)
+    weights = {(f, c): w for f, c, w in fitted.coefficient_rows()}
+    assert len(weights) == 50_000 + 7 + 2 + 2
+    # Level weights of a feature sum to 0 where all its levels are equally frequent, since only the penalty fixes their height.
+    assert abs(sum(w for (f, _), w in weights.items() if f == "corridor")) < 1e-6
+    causes = [weights["cause", f"c{i}"] for i in range(7)]
+    assert causes == sorted(causes) and causes[-1] - causes[0] == pytest.approx(np.log(8 / 2), rel=0.01)
+    assert len(M.fit_closure(M.closure_groups(rows)).beta) == 50_000 + 7 + 2 + 1
