@@ -130,13 +130,12 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     with their ``shares``.  The row whose ``whole`` is true describes all documents together.
     """
     counts = docs.select("lang", "text").mapInArrow(lambda x: _count(x, rules), "lang string, kind string, code long, n long")
-    counts = Workspace(docs.sparkSession, "language-references").save(
-        counts.groupBy("lang", "kind", "code").agg(F.sum("n").alias("n")), "counts"
-    )
+    space = Workspace(docs.sparkSession, "language-references")
+    counts = space.save(counts.groupBy("lang", "kind", "code").agg(F.sum("n").alias("n")), "counts")
     levels = counts.select(F.lit(False).alias("whole"), "*").unionByName(
         counts.groupBy("kind", "code").agg(F.sum("n").alias("n")).select(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("lang"), "*")
     )
-    documents = levels.where("kind = 'documents' and n > 0").select("whole", "lang", F.col("n").alias("documents"))
+    documents = space.save(levels.where("kind = 'documents' and n > 0").select("whole", "lang", F.col("n").alias("documents")), "documents")
     same = (F.col("l.whole") == F.col("d.whole")) & F.col("l.lang").eqNullSafe(F.col("d.lang"))
     shares = levels.alias("l").join(documents.alias("d"), same).select(
         "d.whole", "d.lang", "documents", "kind", "code", (F.col("n") / F.col("documents") / UNIT).alias("share")
