@@ -64,11 +64,18 @@ def _write(result: DataFrame, path: str) -> DataFrame:
 
 def ingest_incident_export(spark: SparkSession, folder: str) -> DataFrame:
     """Type and validate the text export; write accepted and quarantined lines."""
-    accepted, quarantined = export_src.ingest_incident_export(read_table(spark, folder, "incident_export"))
-    out = run_folder(spark, "incident_export")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    accepted.write.mode("overwrite").parquet(f"{out}/incidents")
-    return spark.read.parquet(f"{out}/incidents")
+    return _write_export(read_table(spark, folder, "incident_export"), run_folder(spark, "incident_export"))
+
+
+def _write_export(lines: DataFrame, out: str) -> DataFrame:
+    accepted, quarantined = export_src.ingest_incident_export(lines)
+    _write(quarantined, f"{out}/quarantine")
+    return _write(accepted, f"{out}/incidents")
+
+
+def ingest_incident_csv(spark: SparkSession, path: str, out_dir: str | None = None, multiline: bool = False) -> DataFrame:
+    """Type and validate CSV files as the control room exports them; write accepted and quarantined lines."""
+    return _write_export(export_src.read_incident_csv(spark, path, multiline), out_dir or run_folder(spark, "incident_csv"))
 
 
 def upsert_incident_store(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:

@@ -89,20 +89,24 @@ def ingest_incident_export(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantined
 
 
-def read_incident_csv(spark: SparkSession, path: str, multiline: bool = False, max_columns: int = 64) -> DataFrame:
+def read_incident_csv(spark: SparkSession, path: str, multiline: bool = False, columns: int | None = None) -> DataFrame:
     """Read headered incident CSV files as text, selecting columns by name.
 
     Each file's own first line names its columns, so files may order them
-    differently.  ``source_file`` and ``line_no`` identify each line (the line
+    differently.  No file may have more than ``columns``; if it isn't given, one more
+    than the commas of the fullest line, which takes a pass over the text.  ``source_file`` and ``line_no`` identify each line (the line
     number counts data lines from 1 within a file).  Multi-line records are
     opt-in because they stop Spark from splitting files."""
+    if columns is None:
+        commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+        columns = (spark.read.text(path).agg(F.max(commas)).first()[0] or 0) + 1
     raw = (
-        spark.read.schema(", ".join(f"_c{i} string" for i in range(max_columns)))
+        spark.read.schema(", ".join(f"_c{i} string" for i in range(columns)))
         .option("escape", '"')
         .option("multiLine", multiline)
         .csv(path)
         .select(
-            F.array(*[f"_c{i}" for i in range(max_columns)]).alias("_values"),
+            F.array(*[f"_c{i}" for i in range(columns)]).alias("_values"),
             F.input_file_name().alias("source_file"),
             F.monotonically_increasing_id().alias("_mid"),
         )

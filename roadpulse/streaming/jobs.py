@@ -53,6 +53,7 @@ def stream_triage(spark: SparkSession, folder: str, source: str | None = None, m
     log = EpochLog(f"{out}/log")
     stream = stream_table(spark, source or table_path(folder, "raw_incidents"), "raw_incidents", max_files)
     _run(S.start_triage(stream, history.cause_plan, published_models(spark, folder), log, f"{out}/checkpoint"))
+    log.fold(spark, ["incident_id"], ["ingested_at"])
     return S.triage_result(spark, log)
 
 
@@ -63,6 +64,7 @@ def stream_feed_totals(spark: SparkSession, folder: str, source: str | None = No
     log = EpochLog(f"{out}/log")
     stream = stream_table(spark, source or table_path(folder, "raw_incidents"), "raw_incidents", max_files)
     _run(S.start_triage(stream, history.cause_plan, published_models(spark, folder), log, f"{out}/checkpoint"))
+    log.fold(spark, ["incident_id"], ["ingested_at"])
     return S.feed_totals_result(spark, log)
 
 
@@ -78,6 +80,7 @@ def stream_accuracy(spark: SparkSession, folder: str, source: str | None = None,
     log = EpochLog(f"{out}/log")
     stream = stream_table(spark, source or table_path(folder, "outcomes"), "outcomes", max_files)
     _run(S.start_accuracy(S.session_accuracy_stream(stream, predictions), log, f"{out}/checkpoint"))
+    log.fold(spark, ["session_id"], [])
     return S.accuracy_result(spark, log)
 
 
@@ -89,6 +92,7 @@ def stream_conflicts(spark: SparkSession, folder: str, source: str | None = None
     stream = stream_table(spark, source or table_path(folder, "planned_events"), "planned_events", max_files)
     per_zone = S.conflict_stream(stream, history.planning, published_models(spark, folder))
     _run(S.start_conflicts(per_zone, log, f"{out}/checkpoint"))
+    log.fold(spark, ["date", "zone"], [])
     return S.conflicts_result(spark, log)
 
 

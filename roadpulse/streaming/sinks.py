@@ -64,15 +64,36 @@ class EpochLog:
         runs = folder_numbers(spark, f"{self.path}-snapshots", "run")
         return f"{self.path}-snapshots/run={max(runs, default=0) + 1}/epoch={epoch_id}"
 
-    def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-        """Per key, the row that is greatest by ``order`` (then by epoch)."""
-        log = self.read(spark)
+    def _latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str], last: int | None = None) -> DataFrame | None:
+        """The greatest row per key with its epoch, from the last fold and the epochs after it."""
+        folds = folder_numbers(spark, f"{self.path}-folded", "epoch", "_SUCCESS")
+        log = self.read(spark, after=folds[-1] if folds else -1)
         if log is None:
             return None
+        if last is not None:
+            log = log.where(F.col("epoch") <= last)
+        if folds:
+            log = log.unionByName(spark.read.parquet(f"{self.path}-folded/epoch={folds[-1]}").withColumnRenamed("of_epoch", "epoch"))
         payload = [c for c in log.columns if c not in keys]
         ranked = F.struct(*[F.col(c) for c in order], F.col("epoch"))
         return (
             log.groupBy(*keys)
             .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), ranked).alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload if c != "epoch"])
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
         )
+
+    def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+        """Per key, the row that is greatest by ``order`` (then by epoch)."""
+        rows = self._latest(spark, keys, order)
+        return None if rows is None else rows.drop("epoch")
+
+    def fold(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str], every: int = 50) -> None:
+        """Once ``every`` epochs have come since the last fold, write the latest row per key,
+        so that readers scan one row per key and the few epochs after it.
+
+        Use the keys and order of ``latest``.  Folded epochs stay on disk, unread; remove them with the storage's own rules.
+        """
+        folds, epochs = folder_numbers(spark, f"{self.path}-folded", "epoch", "_SUCCESS"), self.epochs(spark)
+        if len([e for e in epochs if not folds or e > folds[-1]]) >= every:
+            rows = self._latest(spark, keys, order, epochs[-1])
+            rows.withColumnRenamed("epoch", "of_epoch").write.mode("overwrite").parquet(f"{self.path}-folded/epoch={epochs[-1]}")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from roadpulse.schema import INCIDENT_EXPORT
+from roadpulse.plans import jobs
 from roadpulse.sources.export import ingest_incident_export, read_incident_csv
 from roadpulse.sources.store import latest_versions
 from tests.builders import T0, incident, store
@@ -79,3 +80,13 @@ def test_csv_files_with_other_column_orders(spark, scratch):
     assert [(r.incident_id, r.event_cause, r.corridor, r.line_no, r.zone) for r in rows] == [
         ("1", "debris", "Ring, North", 1, None), ("2", None, "Hill", 2, None), ("3", "accident", "Lake", 1, None)
     ]
+
+
+def test_csv_with_very_many_columns(spark, scratch):
+    path, out = os.path.join(scratch, "wide"), os.path.join(scratch, "out")
+    os.makedirs(path)
+    with open(f"{path}/wide.csv", "w") as f:
+        f.write(",".join(f"extra{i}" for i in range(90)) + ",incident_id,event_cause\n")
+        f.write("x," * 90 + "7,debris\n" + "x," * 90 + "none,fog\n")
+    assert [(r.incident_id, r.event_cause) for r in jobs.ingest_incident_csv(spark, path, out).collect()] == [(7, "debris")]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [(2, "non-numeric incident_id")]

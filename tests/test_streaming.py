@@ -139,3 +139,18 @@ def test_jobs_resume_and_compaction_keeps_the_store(spark, sf0001, scratch):
         assert compacted.drop("versions").exceptAll(expected).count() == 0
         assert compacted.select("incident_id", "versions").exceptAll(versions).count() == 0
         assert compacted.count() == expected.count()
+
+
+def test_folded_logs_give_the_same_rows(spark, scratch):
+    log = EpochLog(os.path.join(scratch, "log"))
+
+    def latest():
+        return sorted(map(tuple, log.latest(spark, ["key"], ["at"]).collect()))
+
+    for epoch in range(7):
+        rows = [(k, (k * 5 + epoch * 3) % 7, f"{k} in {epoch}") for k in range(epoch % 3, 6)]
+        log.write(spark.createDataFrame(rows, "key long, at long, value string"), epoch)
+        before = latest()
+        log.fold(spark, ["key"], ["at"], every=3)
+        assert latest() == before
+    assert sorted(os.listdir(f"{log.path}-folded")) == ["epoch=2", "epoch=5"]
