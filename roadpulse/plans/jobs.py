@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.rounding import round_half_even, round_half_even_py
 from roadpulse.operators import (
+    arrivals,
     audit,
     backtest,
+    calibration,
     clean,
     crews,
     learning,
@@ -94,6 +96,11 @@ def merge_export_into_store(spark: SparkSession, folder: str, store_dir: str | N
     return merge_export(lines, quarantined, store_dir).select(*STORE_COLUMNS, *LINE_COLUMNS, "action")
 
 
+def batch_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """New, changed and repeated incidents per delivery batch."""
+    return arrivals.batch_arrival_report(read_table(spark, folder, "raw_incidents"))
+
+
 def clean_incidents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The clean incident table, written to ``out_dir`` for reuse by profiles and training."""
     cleaned = clean.clean_incidents(latest_versions(read_table(spark, folder, "raw_incidents")))
@@ -419,6 +426,13 @@ def request_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.request_quality(requests, history.cause_profile, history.corridor_profile)
 
 
+def calibrate_closure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The closure rate that history supports for each request's closure score."""
+    history, models = _history(spark, folder), published_models(spark, folder)
+    predicted = scoring.predict_requests(_normalized(spark, folder, history), history.cause_plan, models)
+    return calibration.calibrate_closures(predicted, *calibration.closure_rates(history.features, models))
+
+
 def closure_support(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
     predicted = scoring.predict_requests(
