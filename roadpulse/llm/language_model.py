@@ -1,14 +1,11 @@
 """Score texts with a word n-gram model learned from part of the corpus.
 
-The model is an automaton: a state for each context seen, an arc for each word seen
-after it, and a failure arc to the shorter context.  With c(h, w) occurrences of word
-w after context h and c(h) of h, an arc weighs (c(h, w) + s * p(w)) / (c(h) + s), p(w)
-being the weight in the shorter context, and the failure arc s / (c(h) + s).  A text
-is read once from left to right, keeping the state and adding up logarithms.
-
-The automaton of a whole corpus fits no machine.  Documents are dealt to blocks of
-bounded size; each block asks for the counts of just the n-grams that occur in it,
-and gets its own slice of the automaton.
+With c(h, w) occurrences of word w after context h and c(h) of h, a word's probability is
+(c(h, w) + s * p(w)) / (c(h) + s), p(w) being its probability after the shorter context.
+The counts for all words of a text are looked up together.
+
+The counts of a whole corpus fit no machine.  Documents are dealt to blocks of
+bounded size, and each block asks for the counts of just the n-grams that occur in it.
 """
 
 from __future__ import annotations
