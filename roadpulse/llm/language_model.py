@@ -2,10 +2,13 @@
 
 With c(h, w) occurrences of word w after context h and c(h) of h, a word's probability is
 (c(h, w) + s * p(w)) / (c(h) + s), p(w) being its probability after the shorter context.
-The counts for all words of a text are looked up together.
+The model is an automaton.  Its states are the contexts that were seen, with an arc for
+each word seen after them; for any other word, a failure arc leads to the shorter
+context at the price of s / (c(h) + s).  A text is read once, from left to right.
 
-The counts of a whole corpus fit no machine.  Documents are dealt to blocks of
-bounded size, and each block asks for the counts of just the n-grams that occur in it.
+The automaton of a whole corpus fits no machine.  Documents are dealt to blocks of
+bounded size, and each block gets the states and arcs that its texts can reach: those
+of the n-grams that occur in it, with their counts over the corpus.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ from roadpulse.llm import arrays
 from roadpulse.session import Workspace
 
 END = np.uint64(0x5851F42D4C957F2D)
+#: Bits that tell longer n-grams apart; single words use all 64.
+GRAM_BITS = ~np.uint64(0xFF)
+#: Long texts are read in runs of so many words, side by side.
+RUN = 256
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +71,7 @@ def _grams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> list[tuple[np.
             longer = np.zeros_like(now)
             longer[1:] = arrays.pair(now[:-1], tokens[1:])
             now = longer
-        out.append((at, now[at]))
+        out.append((at, now[at] & GRAM_BITS if n else now[at]))
     return out
 
 
@@ -114,30 +121,98 @@ def _answer(table: pa.Table) -> pa.Table:
     )
 
 
+class Automaton:
+    """The states and arcs that some texts can reach.
+
+    State 0 has read nothing and has an arc for every word of the texts.  Arcs are sorted by
+    ``keys``, their state times the number of words plus their word; each has a ``target`` and a
+    log10 ``weight``, as has each state's failure arc (``shorter``, ``price``).
+    """
+
+    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], totals: list[np.ndarray], n_tokens: int, size: int, types: int, prior: float):
+        """``totals`` has the counts of each length's distinct n-grams in order of their hashes."""
+        self.depth = len(grams) - 1
+        keys, targets, weights, shorter, prices = [], [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
+        states = 1
+        for n, ((at, hashes), count) in enumerate(zip(grams, totals, strict=True)):
+            _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+            gram = np.zeros(n_tokens, np.int64)
+            gram[at] = place
+            last, seen = at[first], np.flatnonzero(count)
+            if n == 0:
+                self.words, self.known = gram, count > 0
+                chance = (count + 0.1) / (size + 0.1 * (types + 1))
+                arcs, source, suffix = np.arange(len(count)), 0, np.zeros(len(count), np.int64)
+            else:
+                before, after = below[last - 1], below[last]
+                chance = (count + prior * chance_below[after]) / (count_below[before] + prior)
+                arcs, source, suffix = seen, state_below[before[seen]], state_below[after]
+            state = np.zeros(len(count), np.int64)
+            if n < self.depth:
+                state[seen] = states + np.arange(len(seen))
+                states += len(seen)
+                shorter.append(suffix[seen])
+                prices.append(np.log10(prior / (count[seen] + prior)))
+            keys.append(source * len(self.known) + self.words[last[arcs]])
+            targets.append((state if n < self.depth else suffix)[arcs])
+            weights.append(np.log10(chance[arcs]))
+            below, state_below, count_below, chance_below = gram, state, count, chance
+        self.single = weights[0]
+        order = np.argsort(np.concatenate(keys))
+        self.keys = np.append(np.concatenate(keys)[order], np.iinfo(np.int64).max)
+        self.target, self.weight = np.concatenate(targets)[order], np.concatenate(weights)[order]
+        self.shorter, self.price = np.concatenate(shorter), np.concatenate(prices)
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word in each state: the next states and the words' log10 probabilities."""
+        state, gain, rest = state.copy(), np.zeros(len(state)), np.arange(len(state))
+        while len(rest):
+            key = state[rest] * len(self.known) + word[rest]
+            arc = np.searchsorted(self.keys, key)
+            hit = self.keys[arc] == key
+            found, arc, rest = rest[hit], arc[hit], rest[~hit]
+            gain[found] += self.weight[arc]
+            state[found] = self.target[arc]
+            gain[rest] += self.price[state[rest]]
+            state[rest] = self.shorter[state[rest]]
+        return state, gain
+
+    def read(self, bounds: np.ndarray) -> np.ndarray:
+        """Log10 probabilities of the texts between ``bounds``.
+
+        A state depends on the last ``depth`` words only, so a run within a text first
+        reads so many words before it, uncounted.
+        """
+        runs = -(-np.diff(bounds) // RUN)
+        text = np.repeat(np.arange(len(runs)), runs)
+        begin = bounds[text] + RUN * (np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs))
+        lead = np.minimum(self.depth, begin - bounds[text])
+        length = np.minimum(RUN, bounds[text + 1] - begin) + lead
+        order = np.argsort(-length, kind="stable")
+        text, begin, lead, length = text[order], (begin - lead)[order], lead[order], length[order]
+        state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
+        for turn in range(length[0]):
+            live = np.searchsorted(-length, -turn)  # runs that have a word left come first
+            state, gain = self.step(state[:live], self.words[begin[:live] + turn])
+            total[:live] += np.where(turn >= lead[:live], gain, 0)
+        return np.bincount(text, weights=total, minlength=len(runs))
+
+
 def _score(docs: pa.Table, answers: pa.Table, order: int, size: int, types: int, prior: float) -> pa.Table:
-    """Read each document of a block through the block's slice of the automaton."""
+    """Read each document of a block through the block's part of the automaton."""
     docs = _unbundle(docs)
     tokens, bounds = _tokens(docs)
     answers = answers.sort_by([("n", "ascending"), ("part", "ascending")])
     level = np.asarray(answers["n"])
-    chance = context = None
-    for n, (at, grams) in enumerate(_grams(tokens, bounds, order)):
-        replies = answers["totals"].filter(pa.array(level == n))
-        totals = np.concatenate([_unpack(x, np.int64) for x in replies] or [np.zeros(0, np.int64)])
-        seen = np.zeros(len(tokens), np.int64)
-        if len(at):
-            seen[at] = totals[np.unique(grams, return_inverse=True)[1]]
-        if n == 0:
-            known = seen > 0
-            chance = (seen + 0.1) / (size + 0.1 * (types + 1))
-            base = np.log10(chance)
-        else:
-            chance[at] = (seen[at] + prior * chance[at]) / (context[at - 1] + prior)
-        context = seen
+    totals = [
+        np.concatenate([np.zeros(0, np.int64), *[_unpack(x, np.int64) for x in answers["totals"].filter(pa.array(level == n))]])
+        for n in range(order)
+    ]
+    model = Automaton(_grams(tokens, bounds, order), totals, len(tokens), size, types, prior)
     first = bounds[:-1]
     return pa.table(
-        [docs["doc_id"], docs["held_out"], pa.array(np.diff(bounds)), pa.array(np.add.reduceat(known.astype(np.int64), first)),
-         pa.array(np.full(len(docs), size)), pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(np.log10(chance), first))],
+        [docs["doc_id"], docs["held_out"], pa.array(np.diff(bounds)), pa.array(np.add.reduceat(model.known[model.words].astype(np.int64), first)),
+         pa.array(np.full(len(docs), size)), pa.array(np.add.reduceat(model.single[model.words], first)), pa.array(model.read(bounds))],
         ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
     )
 
@@ -145,9 +220,9 @@ def _score(docs: pa.Table, answers: pa.Table, order: int, size: int, types: int,
 def score_texts(
     docs: DataFrame,
     held_out: str = "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0",
-    order: int = 2,
-    prior: float = 20.0,
-    block_bytes: int = 8 << 20,
+    order: int = 3,
+    prior: float = 5.0,
+    block_bytes: int = 5 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:

@@ -203,16 +203,22 @@ def test_edit_distance_matches_table():
 
 def test_language_model(docs, rows):
     held = "doc_id % 10 = 0"
-    tokens = {i: [*t.lower().split(), None] for i, t in encoded(rows).items()}
+    tokens = {i: (*t.lower().split(), None) for i, t in encoded(rows).items()}
     learned = [t for i, t in tokens.items() if i % 10]
-    one, two = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:], strict=False))
-    size = sum(one.values())
-    p = {w: (one[w] + 0.1) / (size + 0.1 * (len(one) + 1)) for t in tokens.values() for w in t}
-    for r in language_model.score_texts(docs, held, block_bytes=2000).collect():
+    seen = Counter(t[i : i + n] for t in learned for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    size, types = sum(map(len, learned)), sum(len(x) == 1 for x in seen)
+
+    def chance(context, word):
+        if not context:
+            return (seen[word,] + 0.1) / (size + 0.1 * (types + 1))
+        return (seen[*context, word] + 4 * chance(context[1:], word)) / (seen[context] + 4)
+
+    assert max(map(len, tokens.values())) > 2 * language_model.RUN
+    for r in language_model.score_texts(docs, held, prior=4, block_bytes=2000).collect():
         t = tokens[r.doc_id]
-        score = math.log10(p[t[0]]) + sum(math.log10((two[a, b] + 20 * p[b]) / (one[a] + 20)) for a, b in zip(t, t[1:], strict=False))
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(one[w] > 0 for w in t), size)
-        assert (r.base_score, r.score) == pytest.approx((sum(math.log10(p[w]) for w in t), score))
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(seen[w,] > 0 for w in t), size)
+        assert r.base_score == pytest.approx(sum(math.log10(chance((), w)) for w in t))
+        assert r.score == pytest.approx(sum(math.log10(chance(t[max(0, i - 2) : i], w)) for i, w in enumerate(t)))
 
 
 def test_url_rules_and_list(spark):
