@@ -3,6 +3,9 @@
 The list is a sorted array of 64-bit digests, mapped into memory from a file that
 each task writes in its own temporary folder.  Hosts are looked up by binary search,
 a batch at once, and a hit counts only if the stored string is the same.
+
+A short list goes whole to every task.  A long one is dealt into parts by digest, and the
+distinct domains of the pages go to the part that could hold them.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.session import Workspace
+
 #: Verdict, host and path prefix.  The longest rule that fits decides.
 RULES = (
     ("allow", "org", "/"),
@@ -79,11 +84,50 @@ def _probe(batches: Iterator[pa.RecordBatch], listed: DigestArray) -> Iterator[p
             yield batch.append_column("listed", pa.array(bad[np.asarray(coded.indices)]))
 
 
+def _probe_part(domains: pa.Table, listed: pa.Table) -> pa.Table:
+    """Those of one part's domains that are in its share of the list."""
+    domains = domains.select(["domain"])
+    if not len(domains) or not len(listed):
+        return domains.slice(0, 0)
+    array = DigestArray(listed["domain"].to_pylist())
+    with tempfile.NamedTemporaryFile() as file:
+        array.open(file)
+        return domains.filter(pa.array(array.holds(domains["domain"].to_pylist())))
+
+
+def _list_size(listed: DataFrame) -> tuple[int, int]:
+    """Bytes that the array of a ``domain`` column takes, and the most labels of a domain."""
+    size, labels = listed.agg(F.sum(F.octet_length("domain") + 16), F.max(F.size(F.split("domain", "[.]")))).first()
+    return size or 0, labels or 0
+
+
+def _blocked_among(hosts: DataFrame, listed: DataFrame, labels: int, part_bytes: int) -> DataFrame:
+    """Distinct ``host`` values that are in ``listed``, or whose parent domain is."""
+    space = Workspace(hosts.sparkSession, "url-filter")
+    parents = f"transform(sequence(1, least(size(split(host, '[.]')), {labels})), n -> substring_index(host, '.', -n))"
+    pairs = space.save(hosts.distinct().select("host", F.explode(F.expr(parents)).alias("domain")), "domains")
+    domains = space.save(pairs.select("domain").distinct(), "distinct")
+    parts = 1 + (_list_size(domains)[0] + _list_size(listed)[0]) // part_bytes
+    dealt = [x.select("domain", F.pmod(F.xxhash64("domain"), F.lit(parts)).alias("part")).groupBy("part") for x in (domains, listed)]
+    found = space.save(dealt[0].cogroup(dealt[1]).applyInArrow(_probe_part, "domain string"), "found")
+    return space.save(pairs.join(found, "domain").select("host").distinct(), "blocked")
+
+
+def read_hosts(spark: SparkSession, path: str) -> DataFrame:
+    """The hosts of a text file, or a folder of them, as column ``host``.
+
+    A line holds one host, after an address if there is one, as in a hosts file; what
+    follows a ``#`` is a comment.
+    """
+    line = F.trim(F.regexp_replace(F.regexp_replace("value", "#.*", ""), r"\s+", " "))
+    return spark.read.text(path).select(F.element_at(F.split(line, " "), -1).alias("host")).where("host != ''")
+
+
 def judge_urls(
     pages: DataFrame,
-    blocked: Sequence[str] = BLOCKED_HOSTS,
+    blocked: Sequence[str] | DataFrame = BLOCKED_HOSTS,
     rules: Sequence[tuple[str, str, str]] = RULES,
-    max_list_bytes: int = 64 << 20,
+    max_list_bytes: int = 16 << 20,
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
@@ -91,11 +135,16 @@ def judge_urls(
 
     The host stands after the first ``://`` and is lower-cased (A-Z); a null URL or one
     without ``://`` has neither host nor path, fits no rule and is allowed.  Where no
-    rule fits, a host is blocked if it or a parent domain is in ``blocked``.  The list
-    goes to every task, so one of more than ``max_list_bytes`` is refused.
+    rule fits, a host is blocked if it or a parent domain is in ``blocked``: some names, or
+    a table with a column ``host``, of any size.  Case (A-Z), blanks, nulls and repeats in it
+    don't matter.  Up to ``max_list_bytes`` it goes to every task; a longer one is dealt into
+    parts of that size.  Repeated pages are judged each.
     """
-    if sum(map(len, blocked)) + 16 * len(blocked) > max_list_bytes:
-        raise ValueError(f"the list of blocked hosts exceeds {max_list_bytes} bytes")
+    spark = pages.sparkSession
+    if not isinstance(blocked, DataFrame):
+        blocked = spark.createDataFrame(pa.table({"host": pa.array(list(blocked), pa.string())}))
+    listed = blocked.select(F.translate(F.trim("host"), UPPER, LOWER).alias("domain")).where("domain != ''").distinct()
+    size, labels = _list_size(listed)
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce(F.col(url_col), F.lit(""))
     rows = pages.select(
@@ -110,17 +159,20 @@ def judge_urls(
     ordered = sorted(rules, key=lambda x: -len(x[1] + x[2]))
     rule = F.coalesce(*[F.when(fits(host, path), host + path) for _, host, path in ordered], F.lit(None).cast("string"))
     verdict = F.coalesce(*[F.when(fits(host, path), said) for said, host, path in ordered], F.lit(None).cast("string"))
-    listed = DigestArray(blocked)
-    if listed.size:
-        rows = rows.mapInArrow(lambda x: _probe(x, listed), "page_id long, host string, path string, listed boolean")
-    else:
+    if not size:
         rows = rows.withColumn("listed", F.lit(False))
+    elif size <= max_list_bytes:
+        array = DigestArray([x.domain for x in listed.collect()])
+        rows = rows.mapInArrow(lambda x: _probe(x, array), "page_id long, host string, path string, listed boolean")
+    else:
+        found = _blocked_among(rows.select("host"), listed, labels, max_list_bytes)
+        rows = rows.join(found.withColumn("listed", F.lit(True)), "host", "left")
     return rows.select(
         "page_id", "host", "path", rule.alias("rule"),
         F.coalesce(verdict, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"),
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every page's URL in ``folder``."""
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+def url_verdicts(spark: SparkSession, folder: str, blocklist: str | None = None) -> DataFrame:
+    """The verdict on every page's URL in ``folder``, by the hosts in the text file ``blocklist`` if given."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), read_hosts(spark, blocklist) if blocklist else BLOCKED_HOSTS)

@@ -237,6 +237,27 @@ def test_url_rules_and_list(spark):
     assert [tuple(r)[1:] for r in found] == list(cases.values())
 
 
+def test_long_host_lists(spark, tmp_path):
+    # Made-up hosts, on a list that is dealt into many parts.
+    rng = random.Random(4)
+    names = [".".join(rng.choice(("a", "b", "cc", "d-e", "é")) + str(rng.randint(0, 9)) for _ in range(rng.randint(1, 4))) for _ in range(3000)]
+    listed = names[:600]
+    (tmp_path / "hosts.txt").write_text("# a comment\n\n" + "".join(f"0.0.0.0\t{x.upper() if x.isascii() else x} # why\n" for x in listed + listed[:9]))
+    blocked = url_filter.read_hosts(spark, str(tmp_path / "hosts.txt"))
+    urls = [None, "", "http://", "http://...", "no host", "http://" + "x." * 5000 + listed[0]] + [f"http://{x}/p" for x in names + names[:50]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("domain", F.lit("clash"))
+    want = set()
+    for i, url in enumerate(urls):
+        parts = (url or "").removeprefix("http://").removesuffix("/p").split(".")
+        if {".".join(parts[n:]) for n in range(max(0, len(parts) - 5), len(parts))} & set(listed):
+            want.add(i)
+    for most in (2000, 1 << 20):
+        found = url_filter.judge_urls(pages, blocked, rules=[("allow", "none.invalid", "/")], max_list_bytes=most).collect()
+        assert len(found) == len(urls) and {r.page_id for r in found if r.verdict == "block"} == want
+    assert url_filter.judge_urls(pages, blocked.limit(0)).where("verdict = 'block'").count() == 0
+    assert url_filter.judge_urls(pages.limit(0), blocked, max_list_bytes=2000).count() == 0
+
+
 def test_languages_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language_id.fit_trigrams(docs.where("doc_id % 2 = 0"))
