@@ -14,6 +14,7 @@ of the n-grams that occur in it, with their counts over the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from roadpulse.llm import arrays
 from roadpulse.session import Workspace
 
 END = np.uint64(0x5851F42D4C957F2D)
-#: Bits that tell longer n-grams apart; single words use all 64.
-GRAM_BITS = ~np.uint64(0xFF)
+#: Longer n-grams are told apart by 48 bits, single words by all 64.  Among 10^12 distinct
+#: n-grams, 1 in 280 that the corpus lacks is taken for one that it has.
+GRAM_BITS = ~np.uint64(0xFFFF)
 #: Long texts are read in runs of so many words, side by side.
 RUN = 256
 
@@ -61,39 +63,54 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return out, rows + np.arange(len(rows))
 
 
-def _grams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per length, the positions of n-grams' last tokens and the n-grams' hashes."""
+class Grams(NamedTuple):
+    """The distinct n-grams of one length in some texts, in order of their hashes."""
+
+    hashes: np.ndarray
+    last: np.ndarray  #: position of the last token, where the n-gram occurs first
+    learned: np.ndarray  #: occurrences in training rows
+    at: np.ndarray  #: positions that end an n-gram
+    which: np.ndarray  #: the n-gram that ends there
+
+
+def _grams(tokens: np.ndarray, bounds: np.ndarray, held_out: np.ndarray, order: int) -> Iterator[Grams]:
+    """The n-grams of each length up to ``order``, one length at a time."""
     room = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    out, now = [], arrays.mix(tokens)
+    learned = np.repeat(~held_out, np.diff(bounds))
+    now = arrays.mix(tokens)
     for n in range(order):
-        at = np.flatnonzero(room >= n)
         if n:
-            longer = np.zeros_like(now)
-            longer[1:] = arrays.pair(now[:-1], tokens[1:])
-            now = longer
-        out.append((at, now[at] & GRAM_BITS if n else now[at]))
-    return out
+            now = np.append(np.uint64(0), arrays.pair(now[:-1], tokens[1:]))
+        at = np.flatnonzero(room >= n).astype(np.int32)
+        hashes, first, which = np.unique(now[at] & GRAM_BITS if n else now, return_index=True, return_inverse=True)
+        which = which.astype(np.int32)
+        yield Grams(hashes, at[first], np.bincount(which[learned[at]], minlength=len(hashes)), at, which)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """First bytes, then second bytes and so on: Spark's codec shortens those that are mostly zero."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """First bytes, then second bytes and so on, without those that are zero in all values."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    used = planes.any(axis=1)
+    used[0] = True
+    return np.packbits(used).tobytes() + planes[used].tobytes()
 
 
 def _unpack(packed: pa.Scalar, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    data, width = np.frombuffer(packed.as_buffer(), np.uint8), np.dtype(kind).itemsize
+    used = np.unpackbits(data[:1], count=width).astype(bool)
+    planes = data[1:].reshape(np.count_nonzero(used), -1)
+    out = np.zeros((planes.shape[1], width), np.uint8)
+    out[:, used] = planes.T
+    return out.view(kind).ravel()
 
 
 def _ask(table: pa.Table, order: int, bits: int) -> pa.Table:
     """A block's distinct n-grams with their counts in training rows, by range of hashes."""
     block, table = table["block"][0].as_py(), _unbundle(table)
     tokens, bounds = _tokens(table)
-    learned = np.repeat(~np.asarray(table["held_out"]), np.diff(bounds))
     out = []
-    for n, (at, grams) in enumerate(_grams(tokens, bounds, order)):
-        known, place = np.unique(grams, return_inverse=True)
-        counts = np.bincount(place, weights=learned[at], minlength=len(known)).astype(np.int32)
+    for n, grams in enumerate(_grams(tokens, bounds, np.asarray(table["held_out"]), order)):
+        known, counts = grams.hashes, grams.learned.astype(np.int32)
         cuts = np.searchsorted(known >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
         for part in np.flatnonzero(np.diff(cuts)):
             some = slice(cuts[part], cuts[part + 1])
@@ -105,19 +122,20 @@ def _ask(table: pa.Table, order: int, bits: int) -> pa.Table:
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Total counts of one range of n-grams, for each block that asked; with the range's
-    number of distinct n-grams and of all in training rows on its first row."""
+    """For each block that asked, how often one range of n-grams occurs in other blocks; with the
+    range's number of distinct n-grams and of all in training rows on its first row."""
     grams = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in table["grams"]]
     known, place = np.unique(np.concatenate(grams), return_inverse=True)
     counts = np.concatenate([_unpack(x, np.int32) for x in table["counts"]])
     totals = np.bincount(place, weights=counts, minlength=len(known)).astype(np.int64)
     cuts = np.cumsum([0] + [len(x) for x in grams])
-    replies = [_pack(totals[place[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    others = totals[place] - counts
+    replies = [_pack(others[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     first = np.arange(len(table)) == 0
     return pa.table(
         [table["n"], table["part"], table["block"], pa.array(replies, pa.binary()),
          pa.array(np.where(first, np.count_nonzero(totals), 0)), pa.array(np.where(first, totals.sum(), 0))],
-        ["n", "part", "block", "totals", "types", "tokens"],
+        ["n", "part", "block", "others", "types", "tokens"],
     )
 
 
@@ -129,37 +147,38 @@ class Automaton:
     log10 ``weight``, as has each state's failure arc (``shorter``, ``price``).
     """
 
-    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], totals: list[np.ndarray], n_tokens: int, size: int, types: int, prior: float):
-        """``totals`` has the counts of each length's distinct n-grams in order of their hashes."""
-        self.depth = len(grams) - 1
-        keys, targets, weights, shorter, prices = [], [], [], [np.zeros(1, np.int64)], [np.zeros(1)]
+    def __init__(self, levels: Iterator[Grams], others: list[np.ndarray], n_tokens: int, size: int, types: int, prior: float):
+        """``others`` has what each length's n-grams count besides those learned here."""
+        self.depth = len(others) - 1
+        keys, targets, weights, shorter, prices = [], [], [], [np.zeros(1, np.int32)], [np.zeros(1)]
         states = 1
-        for n, ((at, hashes), count) in enumerate(zip(grams, totals, strict=True)):
-            _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-            gram = np.zeros(n_tokens, np.int64)
-            gram[at] = place
-            last, seen = at[first], np.flatnonzero(count)
+        for n, (grams, more) in enumerate(zip(levels, others, strict=True)):
+            count = grams.learned + more
+            seen = np.flatnonzero(count)
             if n == 0:
-                self.words, self.known = gram, count > 0
+                self.words, self.known = grams.which, count > 0
                 chance = (count + 0.1) / (size + 0.1 * (types + 1))
-                arcs, source, suffix = np.arange(len(count)), 0, np.zeros(len(count), np.int64)
+                arcs, source, suffix = np.arange(len(count)), 0, np.zeros(len(count), np.int32)
             else:
-                before, after = below[last - 1], below[last]
+                before, after = below[grams.last - 1], below[grams.last]
                 chance = (count + prior * chance_below[after]) / (count_below[before] + prior)
-                arcs, source, suffix = seen, state_below[before[seen]], state_below[after]
-            state = np.zeros(len(count), np.int64)
+                arcs, source, suffix = seen, state_below[before[seen]].astype(np.int64), state_below[after]
+            state = np.zeros(len(count), np.int32)
             if n < self.depth:
                 state[seen] = states + np.arange(len(seen))
                 states += len(seen)
                 shorter.append(suffix[seen])
                 prices.append(np.log10(prior / (count[seen] + prior)))
-            keys.append(source * len(self.known) + self.words[last[arcs]])
+            keys.append(source * len(self.known) + self.words[grams.last[arcs]])
             targets.append((state if n < self.depth else suffix)[arcs])
             weights.append(np.log10(chance[arcs]))
-            below, state_below, count_below, chance_below = gram, state, count, chance
+            below = np.zeros(n_tokens, np.int32)
+            below[grams.at] = grams.which
+            state_below, count_below, chance_below = state, count, chance
         self.single = weights[0]
-        order = np.argsort(np.concatenate(keys))
-        self.keys = np.append(np.concatenate(keys)[order], np.iinfo(np.int64).max)
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.target, self.weight = np.concatenate(targets)[order], np.concatenate(weights)[order]
         self.shorter, self.price = np.concatenate(shorter), np.concatenate(prices)
 
@@ -167,7 +186,7 @@ class Automaton:
         """Read one word in each state: the next states and the words' log10 probabilities."""
         state, gain, rest = state.copy(), np.zeros(len(state)), np.arange(len(state))
         while len(rest):
-            key = state[rest] * len(self.known) + word[rest]
+            key = state[rest].astype(np.int64) * len(self.known) + word[rest]
             arc = np.searchsorted(self.keys, key)
             hit = self.keys[arc] == key
             found, arc, rest = rest[hit], arc[hit], rest[~hit]
@@ -190,7 +209,7 @@ class Automaton:
         length = np.minimum(RUN, bounds[text + 1] - begin) + lead
         order = np.argsort(-length, kind="stable")
         text, begin, lead, length = text[order], (begin - lead)[order], lead[order], length[order]
-        state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
+        state, total = np.zeros(len(text), np.int32), np.zeros(len(text))
         for turn in range(length[0]):
             live = np.searchsorted(-length, -turn)  # runs that have a word left come first
             state, gain = self.step(state[:live], self.words[begin[:live] + turn])
@@ -202,13 +221,15 @@ def _score(docs: pa.Table, answers: pa.Table, order: int, size: int, types: int,
     """Read each document of a block through the block's part of the automaton."""
     docs = _unbundle(docs)
     tokens, bounds = _tokens(docs)
+    docs = docs.drop_columns("text")
     answers = answers.sort_by([("n", "ascending"), ("part", "ascending")])
     level = np.asarray(answers["n"])
-    totals = [
-        np.concatenate([np.zeros(0, np.int64), *[_unpack(x, np.int64) for x in answers["totals"].filter(pa.array(level == n))]])
+    others = [
+        np.concatenate([np.zeros(0, np.int64), *[_unpack(x, np.int64) for x in answers["others"].filter(pa.array(level == n))]])
         for n in range(order)
     ]
-    model = Automaton(_grams(tokens, bounds, order), totals, len(tokens), size, types, prior)
+    grams = _grams(tokens, bounds, np.asarray(docs["held_out"]), order)
+    model = Automaton(grams, others, len(tokens), size, types, prior)
     first = bounds[:-1]
     return pa.table(
         [docs["doc_id"], docs["held_out"], pa.array(np.diff(bounds)), pa.array(np.add.reduceat(model.known[model.words].astype(np.int64), first)),
@@ -222,7 +243,7 @@ def score_texts(
     held_out: str = "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0",
     order: int = 3,
     prior: float = 5.0,
-    block_bytes: int = 5 << 20,
+    block_bytes: int = 3 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -247,12 +268,12 @@ def score_texts(
         lambda x: _ask(x, order, bits), "n int, part int, block long, grams binary, counts binary"
     )
     answers = space.save(
-        asked.groupBy("n", "part").applyInArrow(_answer, "n int, part int, block long, totals binary, types long, tokens long"), "answers"
+        asked.groupBy("n", "part").applyInArrow(_answer, "n int, part int, block long, others binary, types long, tokens long"), "answers"
     )
     types, size = (x or 0 for x in answers.where("n = 0").agg(F.sum("types"), F.sum("tokens")).first())
     return (
         dealt.groupBy("block")
-        .cogroup(answers.select("n", "part", "block", "totals").groupBy("block"))
+        .cogroup(answers.select("n", "part", "block", "others").groupBy("block"))
         .applyInArrow(
             lambda a, b: _score(a, b, order, size, types, prior),
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
