@@ -4,9 +4,12 @@ Documents with one set of shingles form a class, and one row stands for it.  A
 sketch with one permutation puts each shingle into a bin and keeps the bin's least
 hash; an empty bin copies a full one chosen by hashing.  Classes that agree in a
 whole band of bins share a bucket, and each is compared with the bucket's least
-member only: a star, not all pairs.  Comparisons use the full sets.  Where a bucket
-still falls into several components, members outside the hub's component are
-compared with the others too, so no link between different texts depends on the hub.
+member only: a star, not all pairs.  Comparisons use the full sets.
+
+A link between two texts must not depend on the hub.  So documents of buckets that still
+fall into several components meet again by their rarest shingles: two sets that overlap
+enough share one of them.  Documents of one template that differ too much have their
+own words as rarest shingles, and never meet, however many there are.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import arrays
 from roadpulse.llm.components import components
+from roadpulse.llm.ids import one_text_per_id
 from roadpulse.session import Workspace
 
 #: Bits of a set's parity sketch: each says whether an odd number of shingles fell on it.
-PARITY = 2048
+PARITY = 512
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +112,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int
         )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.portions(batches):
+        shingles, bounds = shingle_sets(batch["text"], words)
+        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), arrays.as_long(shingles))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "shingles"])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets overlap enough."""
     for batch in arrays.portions(arrays.portions(batches, "text_a"), "text_b"):
@@ -122,6 +133,51 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
+def _across(texts: DataFrame, docs: DataFrame, words: int, percent: int, space: Workspace) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``docs`` in different components that may overlap enough; none that does is left out.
+
+    Shingles are put in one order for all sets, rarest first.  The overlap of two sets is at
+    most what follows their first common shingle, so that one stands near the front of both:
+    nearer in the smaller set, where the union is larger than the set itself.
+    """
+    sets = space.save(
+        texts.join(docs.select("doc_id"), "doc_id").mapInArrow(lambda x: _shingles(x, words), "doc_id long, shingles array<long>"),
+        "sets",
+    )
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    # Shingles of one document only come first in the order, and no two sets share them.
+    common = space.save(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1"), "common")
+    ranked = each.join(common, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("order"))
+    front = (
+        ranked.join(docs, "doc_id")
+        .withColumn("own", F.col("n") - F.size("order"))
+        .withColumn("order", F.expr(f"slice(order, 1, cast(greatest(0, n * {100 - percent} div 100 + 1 - own) as int))"))
+        .select("doc_id", "component", "n", "parity", "own", F.posexplode("order").alias("place", "at"))
+        .select("doc_id", "component", "n", "parity", "at.shingle", (F.col("n") - F.col("own") - F.col("place")).alias("rest"))
+    )
+    front = space.save(front, "front")
+    # Most members of a group are often linked already: only the others look for partners.
+    main = (
+        front.groupBy("shingle", "component").count().groupBy("shingle")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+        .where("components > 1").select("shingle", "main")
+    )
+    groups = space.save(front.join(space.save(main, "groups"), "shingle").withColumn("outside", F.col("component") != F.col("main")).drop("main"), "grouped")
+    small = groups.where(f"{100 + percent} * rest >= {2 * percent} * n")
+    large = groups.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "parity", "rest", "outside")])
+    # Each shingle that only one of two sets has turns one bit of parity, so the sets differ in
+    # no fewer shingles than bits.  That rules out pairs before their texts are fetched.
+    differ = reduce(Column.__add__, [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY // 64)])
+    met = small.where("outside").join(large, "shingle").unionByName(small.where("not outside").join(large.where("outside_b"), "shingle"))
+    return (
+        met.where("component != component_b and (n < n_b or n = n_b and doc_id < doc_id_b)")
+        .where(f"{100 + percent} * least(rest, rest_b) >= {percent} * (n + n_b)")
+        .where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("n_b")))
+        .select(F.greatest("doc_id", "doc_id_b").alias("a"), F.least("doc_id", "doc_id_b").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     words: int = 5,
@@ -137,11 +193,13 @@ def near_duplicates(
     fewer than ``words`` words is one shingle.  Documents are linked when
     100 * intersection >= ``percent`` * union; ``component_id`` is the least id reachable
     over links.  Null and blank texts have no shingles, are linked with nothing and stay.
-    Ids must be unique.  At a similarity of 0.8, a pair shares none of the 64 bands of 8
+    Rows that repeat an id count as one document, with the greatest of their texts; rows
+    without an id all stay.  At a similarity of 0.8, a pair shares none of the 64 bands of 8
     with a chance of about 1 in 130,000; at 0.85, of 1 in a billion.
     """
     space = Workspace(docs.sparkSession, "near-dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = one_text_per_id(texts, space)
     sketches = space.save(
         texts.mapInArrow(
             lambda x: _sketch(x, words, bands, rows),
@@ -171,36 +229,13 @@ def near_duplicates(
     links = confirmed(stars, "links")
     found = space.save(components(links, space, "first"), "found")
 
-    # Buckets that still hold several components: compare across them, each pair in the
-    # first bucket that it shares.
+    # Buckets that still hold several components: links across them may be missing.
     labelled = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    split = labelled.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("component"))).alias("main"),
-    )
-    mixed = space.save(
-        labelled.join(split.where("low != high").select("key", "main"), "key").join(
-            leads.select("doc_id", "n", "bands", "parity"), "doc_id"
-        ),
-        "mixed",
-    )
-    outside = mixed.where("component != main").select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "n", "bands", "parity")])
-    # Each shingle that only one of two sets has turns one bit of parity, so the sets differ
-    # in no fewer shingles than bits.  That rules out pairs before their texts are fetched,
-    # and never one that is near enough.
-    differ = reduce(Column.__add__, [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_a")[i])) for i in range(PARITY // 64)])
-    near = (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("n_a"))
-    across = (
-        outside.join(mixed, "key")
-        .where((F.col("component") != F.col("component_a")) & (F.col("doc_id") != F.col("hub")))
-        .where((F.col("component") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_a")))
-        .where((100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & near)
-        .where(F.array_intersect("bands", "bands_a")[0] == F.col("key"))
-        .select(F.greatest("doc_id_a", "doc_id").alias("a"), F.least("doc_id_a", "doc_id").alias("b"))
-        .distinct()
-    )
+    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    mixed = space.save(labelled.join(split, "key").select("doc_id", "component").distinct(), "mixed")
+    across = _across(texts, mixed.join(leads.select("doc_id", "n", "parity"), "doc_id"), words, percent, space)
     more = confirmed(across, "more")
     if not more.isEmpty():
         found = space.save(components(links.unionByName(more), space, "second"), "refound")
@@ -209,7 +244,7 @@ def near_duplicates(
         .join(members, "doc_id", "left")
         .join(found.withColumnRenamed("node", "lead"), "lead", "left")
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "lead", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
 

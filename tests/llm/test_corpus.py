@@ -125,6 +125,31 @@ def test_short_near_duplicates_apart_from_the_hub(spark):
     assert found == {i: i - 4 if i >= len(hubs) + 4 else i for i in found}
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Made-up notices: one template with two words of its own in each, too far apart to be
+    # linked, and for some of them a copy with one more word changed, which is linked.
+    rng = random.Random(3)
+    template, texts = words(rng, 60), []
+    for i in range(3000):
+        text = list(template)
+        for at in (rng.randrange(3, 28), rng.randrange(32, 57)):
+            text[at] = f"own{i}x{at}"
+        texts.append((i, " ".join(text)))
+        if i % 100 == 7:
+            text[-1] = f"more{i}"
+            texts.append((10_000 + i, " ".join(text)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 10_000 for i, _ in texts}
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(1, text), (1, text), (1, None), (2, text), (3, "a"), (3, text), (None, text), (None, "b")], "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in found if r.doc_id) == [(1, 1, True), (2, 1, False), (3, 1, False)]
+    assert [r.kept for r in found if r.doc_id is None] == [True, True]
+
+
 def test_mixture_meets_targets(docs, rows):
     found = mixing.mixture_shares(docs, block_words=50).collect()
     sizes = defaultdict(int)
