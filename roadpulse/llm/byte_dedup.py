@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import arrays, repeats
+from roadpulse.llm.ids import one_text_per_id
 from roadpulse.session import Workspace
 
 
@@ -41,11 +42,14 @@ def remove_repeated_bytes(
 
     Every byte covered by a ``width``-byte string that also starts anywhere else in
     the corpus goes, whichever copy it is.  Strings never cross documents; overlaps
-    count.  Null and empty texts have no bytes.  Ids must be unique.
+    count.  Null and empty texts have no bytes.
+    Rows that repeat an id count as one document, with the greatest of their texts; rows
+    without an id are left whole.
     """
     space = Workspace(docs.sparkSession, "byte-dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    found = repeats.repeated_windows(texts, "byte", width, [width // 6, width * 4 // 5], space)
+    texts = one_text_per_id(texts, space, "id")
+    found = repeats.repeated_windows(texts.where("id is not null"), "byte", width, [width // 6, width * 4 // 5], space)
     runs = space.save(found.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("runs")), "found")
     return (
         texts.join(runs, "id", "left")
