@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import arrays, repeats
-from roadpulse.llm.ids import one_text_per_id
 from roadpulse.session import Workspace
 
 
@@ -42,14 +41,12 @@ def remove_repeated_passages(
     that stay, joined by one space, as text).
 
     Every word covered by ``width`` consecutive words that also start anywhere else in
-    the corpus goes, whichever copy it is.  Null and blank texts have no words.
-    Rows that repeat an id count as one document, with the greatest of their texts; rows
-    without an id are left whole.
+    the corpus goes, whichever copy it is.  Null and blank texts have no words.  Ids
+    must be unique.
     """
     space = Workspace(docs.sparkSession, "passage-dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    texts = one_text_per_id(texts, space, "id")
-    found = repeats.repeated_windows(texts.where("id is not null"), "word", width, [max(1, width // 4)], space)
+    found = repeats.repeated_windows(texts, "word", width, [max(1, width // 4)], space)
     runs = space.save(found.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("runs")), "found")
     return (
         texts.join(runs, "id", "left")

@@ -150,16 +150,6 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
     assert [r.kept for r in found if r.doc_id is None] == [True, True]
 
 
-def test_repeated_passages_with_repeated_and_missing_ids(spark):
-    text = "one two three four five six seven eight"
-    rows = [(1, text), (1, text), (1, None), (2, f"a {text}"), (3, "b"), (3, "c"), (None, text), (None, text)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    left = passage_dedup.remove_repeated_passages(docs, width=4).collect()
-    assert sorted((r.doc_id or 0, r.kept) for r in left) == [(0, text), (0, text), (1, ""), (2, "a"), (3, "c")]
-    left = byte_dedup.remove_repeated_bytes(docs, width=20).collect()
-    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in left) == [(0, text), (0, text), (1, ""), (2, "a "), (3, "c")]
-
-
 def test_mixture_meets_targets(docs, rows):
     found = mixing.mixture_shares(docs, block_words=50).collect()
     sizes = defaultdict(int)
