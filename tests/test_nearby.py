@@ -139,3 +139,21 @@ def test_time_left_by_hand(spark):
     got = {r.incident_id: (r.open_hours, r.left_hours) for r in open_incident_time_left(spark.createDataFrame(rows, SCHEMA), now).collect()}
     assert got == {3: (1.0, 3.0), 4: (3.0, 1.0), 5: (50.0, None)}
     assert open_incident_time_left(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_secondary_incidents_of_a_crowded_district(spark):
+    # Two million made-up pairs in one cell: they are counted in blocks where they meet, not joined as rows.
+    rng = random.Random(4)
+    rows = []
+    for i in range(1500):
+        start = T0 + dt.timedelta(seconds=rng.randrange(40_000))
+        rows.append((i, "a", None, 12.9 + rng.uniform(0, 0.01), 77.6 + rng.uniform(0, 0.01), start, start + dt.timedelta(hours=2), 2.0, True))
+    counts, first = {}, {}
+    for b in rows:
+        near = [(a[5], a[0]) for a in rows if a[5] < b[5] < a[6] and metres(a[3:5], b[3:5]) <= 500]
+        if near:
+            counts[b[0]], first[b[0]] = len(near), min(near)[1]
+    found = secondary_incidents(spark.createDataFrame(rows, SCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "later_part" in line]
+    assert {r.incident_id: (r.open_nearby, r.primary_id) for r in found.collect()} == {i: (n, first[i]) for i, n in counts.items()}
