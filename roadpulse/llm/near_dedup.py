@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import arrays
-from roadpulse.llm.components import components
+from roadpulse.operators.components import components
 from roadpulse.llm.ids import one_text_per_id
 from roadpulse.session import Workspace
 

@@ -6,6 +6,10 @@ Each round all searches move one link further, by a join with the links and one
 aggregation, so no task ever holds the network.  A way round is rarely longer than a few
 blocks, and a search goes no further than half of the best way found so far; what all
 searches hold together grows with the number of links, not with its square.
+
+Where a closed corridor divides the network there is no way round, and a search would go
+through a whole part of it to find out.  Searches that have found nothing after some
+rounds are therefore checked against the network's connected components.
 """
 
 from __future__ import annotations
@@ -13,12 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from roadpulse.operators.components import components
 from roadpulse.session import Workspace
 
 #: Distance from an end, the round that found it, and the link and junction before.
 LABEL = "struct<dist: bigint, round: int, link: bigint, before: bigint>"
 #: Steps of a route that one job follows back.
 STEPS_PER_JOB = 6
+#: Rounds after which searches without any way so far are checked for one.
+ROUNDS_BEFORE_CHECK = 12
 
 
 def _label(dist: Column, found: int, link: Column, before: Column) -> Column:
@@ -74,6 +81,33 @@ def _progress(state: DataFrame, number: int) -> DataFrame:
     )
 
 
+def _divided(searches: DataFrame, steps: DataFrame, space: Workspace) -> DataFrame:
+    """Those of ``searches`` (``search``, ``corridor`` and its ends ``a`` and ``b``) without any way round.
+
+    Links that stay open in all searches are joined into parts first.  What is left to
+    look at per closed corridor are the other corridors' links between such parts.
+    """
+    closed = space.save(searches.select("corridor").distinct(), "closed")
+    once = steps.where("node < next").select("on", F.col("node").alias("a"), F.col("next").alias("b"))
+    on_closed = F.col("on") == F.col("corridor")
+    parts = components(once.join(closed, on_closed, "left_anti"), space, "parts")
+
+    def by_part(rows: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            part = parts.select(F.col("node").alias(end), "component")
+            rows = rows.join(part, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        return rows
+
+    between = space.save(by_part(once.join(closed, on_closed, "left_semi")).where("a != b").distinct(), "between")
+    # A part is a node of its own for every closed corridor.  Equal hashes could only join nodes, and such a search goes on.
+    own = [F.xxhash64("corridor", end).alias(end) for end in ("a", "b")]
+    reach = components(closed.join(between, F.col("corridor") != F.col("on")).select(*own), space, "reach")
+    ends = by_part(searches).select("search", *own)
+    for end in ("a", "b"):
+        ends = ends.join(reach.select(F.col("node").alias(end), F.col("component").alias(f"{end}_reach")), end, "left")
+    return ends.where(F.coalesce("a_reach", "a") != F.coalesce("b_reach", "b")).select("search")
+
+
 def _follow(found: DataFrame, labels: DataFrame, space: Workspace) -> DataFrame:
     """The links of each route, followed from where its halves meet back to both ends."""
     sides = [F.struct(F.lit(side).alias("side"), F.col(f"{side}.link").alias("link"), F.col(f"{side}.before").alias("before")) for side in ("head", "tail")]
@@ -117,7 +151,15 @@ def closure_detours(links: DataFrame) -> DataFrame:
         number += 1
         state = space.save(_advance(state, steps, best, number), f"labels/at={number}")
         seen = Observation()
-        progress = space.save(_progress(state, number).observe(seen, F.count_if("open").alias("left")), f"progress/at={number}")
+        progress = _progress(state, number)
+        if number == ROUNDS_BEFORE_CHECK:
+            progress = space.save(progress, "before-check")
+            ends = named.select(F.col("link_id").alias("search"), "corridor", F.col("from_node").alias("a"), F.col("to_node").alias("b"))
+            divided = _divided(space.save(progress.where("open and best is null").select("search").join(ends, "search"), "unsettled"), steps, space)
+            progress = progress.join(divided.withColumn("divided", F.lit(True)), "search", "left").select(
+                "search", "best", "node", "steps", (F.col("open") & F.col("divided").isNull()).alias("open")
+            )
+        progress = space.save(progress.observe(seen, F.count_if("open").alias("left")), f"progress/at={number}")
         best, left = progress.where("open").select("search", "best"), seen.get.get("left", 0)
     found = links.sparkSession.read.parquet(f"{space.path}/progress").where("not open")
     labels = links.sparkSession.read.parquet(f"{space.path}/labels").join(found.select("search", "at"), ["search", "at"])

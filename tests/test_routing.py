@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from roadpulse.operators import routing
 from roadpulse.operators.routing import closure_detours
 
 LINKS = "link_id long, from_node long, to_node long, corridor string, length_m long"
@@ -76,3 +77,15 @@ def test_no_named_corridor(spark):
 def test_network_of_a_city(spark, sf001):
     table = spark.read.parquet(f"{sf001}/road_links.parquet").select("link_id", "from_node", "to_node", "corridor", "length_m")
     check([tuple(r) for r in table.collect()], closure_detours(table).collect())
+
+
+def test_a_bridge_between_long_roads(spark, monkeypatch):
+    # Two roads of 40 links, joined by a bridge and, at their other ends, by a ferry or not at all.
+    roads = [(100 * k + i, 100 * k + i, 100 * k + i + 1, "Mole" if i == 20 else None, 1) for k in (0, 1) for i in range(40)]
+    bridge, ferry = (500, 0, 100, "Bridge", 1), (501, 40, 140, "Ferry", 3)
+    rounds, advance = [], routing._advance
+    monkeypatch.setattr(routing, "_advance", lambda *a: rounds.append(1) or advance(*a))
+    check([*roads, bridge], closure_detours(spark.createDataFrame([*roads, bridge], LINKS)).collect())
+    assert len(rounds) == routing.ROUNDS_BEFORE_CHECK
+    monkeypatch.setattr(routing, "ROUNDS_BEFORE_CHECK", 2)
+    check([*roads, bridge, ferry], closure_detours(spark.createDataFrame([*roads, bridge, ferry], LINKS)).collect())
