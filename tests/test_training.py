@@ -38,3 +38,16 @@ def test_training_report(spark, sf0001):
     assert {r["model"] for r in importance} == {"closure", "duration"}
     for model in ("closure", "duration"):
         assert abs(sum(r["importance"] for r in importance if r["model"] == model) - 1.0) < 1e-3
+
+
+def test_fit_of_aggregated_durations(spark):
+    # Made-up rows; a missing corridor and repeated combinations must count like any other row.
+    rows = [("ab"[i % 2], [None, "R1", "R2"][i % 3], "am", "unplanned", i % 4 // 3, 0.1 + (i * 7 % 11) / 5) for i in range(60)]
+    table = spark.createDataFrame(rows, "cause string, corridor string, hour_bin string, event_type string, closure int, log_duration double")
+    fitted = M.fit_duration(table)
+    by_row = M.regression_metrics(M.predict_duration(fitted, table))
+    by_group = M.log_fit(M.predict_duration(fitted, M.duration_groups(table)))
+    assert by_group["n"] == by_row["n"] == 60 and abs(by_group["r2"] - by_row["r2"]) < 1e-9
+    assert M.log_fit(M.predict_duration(fitted, M.duration_groups(table.limit(0)))) == {"n": 0, "r2": None}
+    metrics, _, _ = M.forest_duration(table, table, trees=3, depth=2)
+    assert metrics["n"] == 60
