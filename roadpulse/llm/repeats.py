@@ -105,6 +105,20 @@ def _cut(batches: Iterator[pa.RecordBatch], unit: str, width: int) -> Iterator[p
             )
 
 
+def spread(texts: DataFrame) -> DataFrame:
+    """``texts`` dealt out over all cores if one part holds far more rows than its share.
+
+    Spark can't split a row group, so a file written as a single one is read by one task,
+    which would then hash every window alone.  Tables in many parts aren't moved.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    parts = texts.groupBy(F.spark_partition_id().alias("part")).count()
+    most, rows = parts.agg(F.max("count"), F.sum("count")).first()
+    if most is None or most * cores <= 2 * rows:
+        return texts
+    return texts.repartition(2 * cores, "id")
+
+
 def repeated_windows(texts: DataFrame, unit: str, width: int, grams: Sequence[int], space: Workspace) -> DataFrame:
     """Windows of ``width`` units (``byte`` or ``word``) that start anywhere else too.
 
@@ -112,7 +126,7 @@ def repeated_windows(texts: DataFrame, unit: str, width: int, grams: Sequence[in
     ``id``, ``at`` (first start) and ``n`` (number of starts).  ``grams`` are the
     growing gram lengths of the levels before the last.
     """
-    pieces = texts.select("id", F.lit(0).cast("long").alias("base"), "text", F.lit(1).cast("long").alias("copies"))
+    pieces = spread(texts).select("id", F.lit(0).cast("long").alias("base"), "text", F.lit(1).cast("long").alias("copies"))
     decided = []
     for level, gram in enumerate([*grams, width]):
         runs = space.save(

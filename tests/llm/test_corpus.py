@@ -23,6 +23,7 @@ from roadpulse.llm import (
     mixing,
     near_dedup,
     passage_dedup,
+    repeats,
     url_filter,
 )
 
@@ -97,6 +98,16 @@ def test_repeated_bytes(docs, rows):
         assert (r.n_removed, r.n_spans) == (sum(mask), sum(g and not (i and mask[i - 1]) for i, g in enumerate(mask)))
 
 
+def test_texts_of_a_single_part_are_dealt_out(spark):
+    texts = spark.range(400, numPartitions=1).selectExpr("id", "cast(repeat(cast(id as string), 9) as binary) as text")
+    dealt = repeats.spread(texts)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 400
+    assert sorted(dealt.collect()) == sorted(texts.collect())
+    even = texts.repartition(4 * spark.sparkContext.defaultParallelism)
+    assert repeats.spread(even) is even and repeats.spread(texts.limit(0)).count() == 0
+
+
 def test_near_duplicates(docs, rows):
     sets = {}
     for i, text in encoded(rows).items():
