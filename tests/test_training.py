@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from roadpulse.operators import models as M
+from roadpulse.plans import jobs
 from roadpulse.plans import training as TR
 from roadpulse.plans.history import IncidentHistory
 
@@ -51,3 +52,20 @@ def test_fit_of_aggregated_durations(spark):
     assert M.log_fit(M.predict_duration(fitted, M.duration_groups(table.limit(0)))) == {"n": 0, "r2": None}
     metrics, _, _ = M.forest_duration(table, table, trees=3, depth=2)
     assert metrics["n"] == 60
+
+
+def test_profiles_and_models_share_one_history(spark, sf0001, monkeypatch):
+    cleaned, read = [], jobs._history
+    monkeypatch.setattr(jobs, "_history", lambda *a: cleaned.append(read(*a)) or cleaned[-1])
+    monkeypatch.setattr(jobs, "_write_profiles", lambda history, folder: cleaned.append(history))
+    monkeypatch.setattr(jobs, "_write_training", lambda spark, result, folder: result)
+    monkeypatch.setattr(TR, "train_validate", lambda features, trees: features)
+    features = jobs.attach_models_to_bundle(spark, sf0001)
+    assert len(cleaned) == 2 and cleaned[0] is cleaned[1] and features is cleaned[0].features
+
+
+def test_median_baseline_takes_known_holdout_figures(spark, sf0001):
+    features = IncidentHistory.from_folder(spark, sf0001).features
+    split = TR._duration_split(features)
+    holdout = TR.duration_holdout_metrics(features, split)
+    assert TR.median_baseline(features, split, holdout)[1] == TR.median_baseline(features)[1]
